@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 # Order statuses the retail tables allow, spelled exactly.
 VALID_STATUSES = ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED")
 
-# An email address: a local part of characters other than "@" and white space,
-# one "@", then a domain of such characters with a dot that has a character on
-# each side. \A and \z anchor at the ends of the whole text.
-EMAIL_PATTERN = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
+# An email address: a local part of characters other than "@" and white space
+# (space, tab, line feed, vertical tab, form feed, carriage return), one "@",
+# then a domain of such characters with a dot that has a character on each
+# side. \A and \z anchor at the ends of the whole text.
+EMAIL_PATTERN = r"\A[^@ \t\n\x0B\f\r]+@[^@ \t\n\x0B\f\r]+\.[^@ \t\n\x0B\f\r]+\z"
 
 # Order dates after this moment are in the future for the rule checks.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)

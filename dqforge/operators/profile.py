@@ -78,7 +78,9 @@ def summary(frame: DataFrame, columns: Sequence[str] | None = None, bounds: bool
         c = _ref(f.name)
         aggs.append(F.count(c).alias(f"__nn{i}"))
         if bounds and has_bounds(f.dataType):
-            aggs += [F.min(c).alias(f"__min{i}"), F.max(c).alias(f"__max{i}")]
+            # -0.0 and 0.0 are equal; normalising makes the reported text independent of row order.
+            value, _ = groupable(c, f.dataType)
+            aggs += [F.min(value).alias(f"__min{i}"), F.max(value).alias(f"__max{i}")]
     wide = frame.agg(*aggs)
     entries = []
     for i, f in enumerate(fields):

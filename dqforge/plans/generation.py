@@ -84,3 +84,45 @@ def generate_and_store(
 def generate_clean_dataset(spark: SparkSession, folder: str, namespace: str = "dq_clean", fmt: str = "parquet") -> DataFrame:
     """Generate clean tables sized like the folder's tables, store them in ``namespace`` and check them."""
     return generate_and_store(spark, sizes_from_folder(spark, folder), namespace, fmt)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered under their names).
+# ---------------------------------------------------------------------------
+
+_DAY = "(TIMESTAMP '2024-01-01 00:00:00' + to_days(CAST(i % 730 AS INTEGER)))"
+
+GENERATED_CUSTOMERS_SQL = (
+    "SELECT i AS customer_id, 'customer' || CAST(i AS VARCHAR) || '@example.com' AS email, "
+    "['IN', 'US', 'GB', 'DE', 'AU', 'SG'][CAST((i - 1) % 6 AS INTEGER) + 1] AS country, "
+    f"{_DAY} AS created_at FROM range(1, (SELECT count(*) FROM customers) + 1) r(i)"
+)
+
+GENERATED_ORDERS_SQL = (
+    "SELECT i AS order_id, (i - 1) % (SELECT count(*) FROM customers) + 1 AS customer_id, "
+    f"{_DAY} AS order_date, "
+    f"CASE WHEN (i - 1) % 4 IN (1, 2) THEN {_DAY} + to_days(CAST(i % 7 + 1 AS INTEGER)) END AS shipped_date, "
+    "['PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED'][CAST((i - 1) % 4 AS INTEGER) + 1] AS status, "
+    f"{_DAY} + INTERVAL 12 HOUR AS load_ts FROM range(1, (SELECT count(*) FROM shop_orders) + 1) r(i)"
+)
+
+GENERATED_ORDER_ITEMS_SQL = (
+    "SELECT (i - 1) % (SELECT count(*) FROM shop_orders) + 1 AS order_id, (i - 1) % 500 + 1 AS product_id, "
+    "CAST(i % 5 + 1 AS INTEGER) AS quantity, CAST(1000 + (13 * i) % 9900 AS DOUBLE) / CAST(100 AS DOUBLE) AS unit_price "
+    "FROM range(1, (SELECT count(*) FROM order_items) + 1) r(i)"
+)
+
+GENERATED_PAYMENTS_SQL = (
+    "SELECT i AS payment_id, (i - 1) % (SELECT count(*) FROM shop_orders) + 1 AS order_id, "
+    "CAST(5000 + (17 * i) % 9950 AS DOUBLE) / CAST(100 AS DOUBLE) AS amount, "
+    "['CARD', 'UPI', 'NET_BANKING', 'WALLET'][CAST((i - 1) % 4 AS INTEGER) + 1] AS method, "
+    f"{_DAY} + INTERVAL 14 HOUR AS paid_at FROM range(1, (SELECT count(*) FROM payments) + 1) r(i)"
+)
+
+# Generated tables hold as many rows as the like-named tables and never an orphan.
+GENERATED_DATASET_COUNTS_SQL = (
+    "SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(0 AS BIGINT) AS orphan_count FROM customers "
+    "UNION ALL SELECT 'orders', CAST(count(*) AS BIGINT), CAST(0 AS BIGINT) FROM shop_orders "
+    "UNION ALL SELECT 'order_items', CAST(count(*) AS BIGINT), CAST(0 AS BIGINT) FROM order_items "
+    "UNION ALL SELECT 'payments', CAST(count(*) AS BIGINT), CAST(0 AS BIGINT) FROM payments"
+)

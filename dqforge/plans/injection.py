@@ -162,3 +162,137 @@ def null_injection_profile_slice(spark: SparkSession, folder: str, seed: int = S
     targets = D.choose_targets({"orders": orders}, [spec], seed)
     changed = D.apply_defects({"orders": orders}, [spec], targets)["orders"]
     return P.summary(changed, bounds=False).select("column_name", "data_type", "total_rows", "null_count", "null_percentage")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered under their names).
+# ---------------------------------------------------------------------------
+
+
+def _targets_sql(table_name: str, key: str, offset: int, count: int = 100) -> str:
+    return (
+        f"SELECT {key} FROM (SELECT DISTINCT {key} FROM {table_name} WHERE {key} IS NOT NULL) "
+        f"ORDER BY {key} LIMIT {count} OFFSET {offset}"
+    )
+
+
+_ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "shipped_date", "status", "load_ts"]
+
+
+def _orders_with(replacements: dict[str, str], targets: str = "t") -> str:
+    hit = f"order_id IN (SELECT order_id FROM {targets})"
+    cols = [f"CASE WHEN {hit} THEN {replacements[c]} ELSE {c} END AS {c}" if c in replacements else c for c in _ORDER_COLUMNS]
+    return f"SELECT {', '.join(cols)} FROM shop_orders"
+
+
+SLICE_KEYS_SQL = (
+    "SELECT order_id, CAST(row_number() OVER (ORDER BY order_id) - 1 AS INTEGER) AS position "
+    f"FROM ({_targets_sql('shop_orders', 'order_id', 2)})"
+)
+
+NULL_CUSTOMER_ORDERS_SQL = f"WITH t AS ({_targets_sql('shop_orders', 'order_id', 2)}) " + _orders_with({"customer_id": "CAST(NULL AS BIGINT)"})
+
+NEGATIVE_QUANTITY_ITEMS_SQL = (
+    f"WITH t AS ({_targets_sql('order_items', 'order_id', 22)}) "
+    "SELECT order_id, product_id, CASE WHEN order_id IN (SELECT order_id FROM t) THEN CAST(-1 AS INTEGER) ELSE quantity END AS quantity, "
+    "unit_price FROM order_items"
+)
+
+DUPLICATED_ORDERS_SQL = (
+    f"WITH t AS ({_targets_sql('shop_orders', 'order_id', 202)}) "
+    "SELECT * FROM shop_orders UNION ALL SELECT * FROM shop_orders WHERE order_id IN (SELECT order_id FROM t)"
+)
+
+SHIPPED_BEFORE_ORDER_SQL = f"WITH t AS ({_targets_sql('shop_orders', 'order_id', 402)}) " + _orders_with(
+    {"shipped_date": "order_date - INTERVAL 1 DAY"}
+)
+
+INVALID_STATUS_ORDERS_SQL = f"WITH t AS ({_targets_sql('shop_orders', 'order_id', 602)}) " + _orders_with({"status": "'INVALID_STATUS'"})
+
+ORPHAN_CUSTOMER_ORDERS_SQL = f"WITH t AS ({_targets_sql('shop_orders', 'order_id', 802)}) " + _orders_with(
+    {"customer_id": "CAST(999999999 AS BIGINT)"}
+)
+
+MALFORMED_EMAIL_CUSTOMERS_SQL = (
+    f"WITH t AS ({_targets_sql('customers', 'customer_id', 102)}) "
+    "SELECT customer_id, CASE WHEN customer_id IN (SELECT customer_id FROM t) THEN 'invalid-email' ELSE email END AS email, "
+    "country, created_at FROM customers"
+)
+
+FUTURE_ORDER_DATE_SQL = f"WITH t AS ({_targets_sql('shop_orders', 'order_id', 1002)}) " + _orders_with(
+    {"order_date": "TIMESTAMP '2099-01-01 00:00:00'"}
+)
+
+# All eight defects, targets from the clean tables, applied in order.
+DEFECT_SUITE_CTES = (
+    f"t1 AS ({_targets_sql('shop_orders', 'order_id', 2)}), "
+    f"t3 AS ({_targets_sql('shop_orders', 'order_id', 202)}), "
+    f"t4 AS ({_targets_sql('shop_orders', 'order_id', 402)}), "
+    f"t5 AS ({_targets_sql('shop_orders', 'order_id', 602)}), "
+    f"t6 AS ({_targets_sql('shop_orders', 'order_id', 802)}), "
+    f"t8 AS ({_targets_sql('shop_orders', 'order_id', 1002)}), "
+    f"t2 AS ({_targets_sql('order_items', 'order_id', 22)}), "
+    f"t7 AS ({_targets_sql('customers', 'customer_id', 102)}), "
+    "orders_d AS ("
+    "SELECT order_id, "
+    "CASE WHEN order_id IN (SELECT order_id FROM t6) THEN CAST(999999999 AS BIGINT) "
+    "WHEN order_id IN (SELECT order_id FROM t1) THEN CAST(NULL AS BIGINT) ELSE customer_id END AS customer_id, "
+    "CASE WHEN order_id IN (SELECT order_id FROM t8) THEN TIMESTAMP '2099-01-01 00:00:00' ELSE order_date END AS order_date, "
+    "CASE WHEN order_id IN (SELECT order_id FROM t4) THEN order_date - INTERVAL 1 DAY ELSE shipped_date END AS shipped_date, "
+    "CASE WHEN order_id IN (SELECT order_id FROM t5) THEN 'INVALID_STATUS' ELSE status END AS status, load_ts "
+    "FROM (SELECT * FROM shop_orders UNION ALL SELECT * FROM shop_orders WHERE order_id IN (SELECT order_id FROM t3))), "
+    "items_d AS (SELECT order_id, product_id, "
+    "CASE WHEN order_id IN (SELECT order_id FROM t2) THEN CAST(-1 AS INTEGER) ELSE quantity END AS quantity, unit_price FROM order_items), "
+    "customers_d AS (SELECT customer_id, "
+    "CASE WHEN customer_id IN (SELECT customer_id FROM t7) THEN 'invalid-email' ELSE email END AS email, country, created_at FROM customers)"
+)
+
+DEFECTIVE_ORDERS_SQL = f"WITH {DEFECT_SUITE_CTES} SELECT * FROM orders_d"
+
+_SEED_DEFECTS = "('defect_001','so',0),('defect_002','oi',20),('defect_003','so',200),('defect_004','so',400),('defect_005','so',600),('defect_006','so',800),('defect_007','cu',100),('defect_008','so',1000)"
+
+SEED_LAYOUT_SQL = (
+    "WITH ranked AS ("
+    "SELECT 'so' AS tbl, order_id AS k, row_number() OVER (ORDER BY order_id) - 1 AS pos FROM (SELECT DISTINCT order_id FROM shop_orders WHERE order_id IS NOT NULL) "
+    "UNION ALL SELECT 'oi', order_id, row_number() OVER (ORDER BY order_id) - 1 FROM (SELECT DISTINCT order_id FROM order_items WHERE order_id IS NOT NULL) "
+    "UNION ALL SELECT 'cu', customer_id, row_number() OVER (ORDER BY customer_id) - 1 FROM (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL)), "
+    f"defs(defect_id, tbl, base) AS (VALUES {_SEED_DEFECTS}), "
+    "grid AS (SELECT CAST(r.range AS INTEGER) AS seed_residue, defs.* FROM range(10) r, defs) "
+    "SELECT seed_residue, defect_id, CAST(count(k) AS BIGINT) AS key_count, min(k) AS first_key, max(k) AS last_key "
+    "FROM grid LEFT JOIN ranked ON ranked.tbl = grid.tbl AND ranked.pos BETWEEN grid.base + grid.seed_residue AND grid.base + grid.seed_residue + 99 "
+    "GROUP BY seed_residue, defect_id"
+)
+
+BULK_NULL_CUSTOMER_SQL = (
+    "WITH d AS (SELECT order_id AS k, row_number() OVER (ORDER BY order_id) - 1 AS pos FROM (SELECT DISTINCT order_id FROM shop_orders WHERE order_id IS NOT NULL)), "
+    "n AS (SELECT count(*) // 10 AS k FROM d), "
+    "t AS (SELECT d.k AS order_id FROM d, n WHERE d.pos >= 2 AND d.pos < 2 + n.k) "
+) + _orders_with({"customer_id": "CAST(NULL AS BIGINT)"})
+
+NEGATIVE_QUANTITY_LINEITEM_SQL = (
+    f"WITH t AS ({_targets_sql('lineitem', 'l_orderkey', 22)}) "
+    "SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, "
+    "CASE WHEN l_orderkey IN (SELECT l_orderkey FROM t) THEN CAST(-1.0 AS DOUBLE) ELSE l_quantity END AS l_quantity, "
+    "l_extendedprice, l_discount, l_tax, l_returnflag, l_linestatus, l_shipdate FROM lineitem"
+)
+
+_SHARED_ORDER_TYPES = [
+    ("o_orderkey", "bigint"),
+    ("o_custkey", "bigint"),
+    ("o_orderstatus", "string"),
+    ("o_totalprice", "double"),
+    ("o_orderdate", "timestamp_ntz"),
+    ("o_orderpriority", "string"),
+]
+
+NULL_SLICE_PROFILE_SQL = (
+    f"WITH t AS ({_targets_sql('orders', 'o_orderkey', 2)}), "
+    "o AS (SELECT o_orderkey, CASE WHEN o_orderkey IN (SELECT o_orderkey FROM t) THEN CAST(NULL AS BIGINT) ELSE o_custkey END AS o_custkey, "
+    "o_orderstatus, o_totalprice, o_orderdate, o_orderpriority FROM orders) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(count(*) AS BIGINT) AS total_rows, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+        f"coalesce(CAST(count(*) - count({c}) AS DOUBLE) / nullif(CAST(count(*) AS DOUBLE), 0) * 100.0, 0.0) AS null_percentage FROM o"
+        for c, t in _SHARED_ORDER_TYPES
+    )
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dqforge.operators import defects as D
 from dqforge.operators import profile as P
 from dqforge.plans.common import retail_tables, table, union_all
+from dqforge.plans.injection import DEFECT_SUITE_CTES
 
 SEED = 42
 
@@ -107,3 +108,115 @@ def profile_diff_clean_vs_defective(spark: SparkSession, folder: str, seed: int
             )
         )
     return union_all(parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered under their names).
+# ---------------------------------------------------------------------------
+
+_RETAIL_COLUMNS = {
+    "customers": [("customer_id", "bigint"), ("email", "string"), ("country", "string"), ("created_at", "timestamp_ntz")],
+    "shop_orders": [
+        ("order_id", "bigint"),
+        ("customer_id", "bigint"),
+        ("order_date", "timestamp_ntz"),
+        ("shipped_date", "timestamp_ntz"),
+        ("status", "string"),
+        ("load_ts", "timestamp_ntz"),
+    ],
+    "order_items": [("order_id", "bigint"), ("product_id", "bigint"), ("quantity", "int"), ("unit_price", "double")],
+    "payments": [("payment_id", "bigint"), ("order_id", "bigint"), ("amount", "double"), ("method", "string"), ("paid_at", "timestamp_ntz")],
+}
+
+
+def java_double_text_sql(x: str) -> str:
+    """DuckDB expression rendering a double the way Spark casts it to text.
+
+    Plain shortest digits between 1e-3 and 1e7, otherwise ``d.dddE[-]n``.
+    """
+    a = f"abs({x})"
+    s = f"CAST({a} AS VARCHAR)"
+    sign = f"(CASE WHEN {x} < 0 OR (({x}) = 0 AND CAST({x} AS VARCHAR) LIKE '-%') THEN '-' ELSE '' END)"
+    exp = f"CAST(floor(log10({a})) AS INTEGER)"
+    digits = f"rtrim(ltrim(replace(split_part(CASE WHEN {s} LIKE '%e%' THEN split_part({s}, 'e', 1) ELSE {s} END, 'e', 1), '.', ''), '0'), '0')"
+    sci_exp = f"(CASE WHEN {s} LIKE '%e%' THEN CAST(split_part({s}, 'e', 2) AS INTEGER) ELSE {exp} END)"
+    mantissa = f"(substr({digits}, 1, 1) || '.' || CASE WHEN length({digits}) > 1 THEN substr({digits}, 2) ELSE '0' END)"
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'NaN' "
+        f"WHEN isinf({x}) THEN (CASE WHEN {x} > 0 THEN 'Infinity' ELSE '-Infinity' END) "
+        f"WHEN {x} = 0 THEN {sign} || '0.0' "
+        f"WHEN {a} >= 0.001 AND {a} < 10000000 THEN {sign} || {s} "
+        f"ELSE {sign} || {mantissa} || 'E' || CAST({sci_exp} AS VARCHAR) END)"
+    )
+
+
+def _text_sql(column: str, kind: str) -> str:
+    if kind == "double":
+        return java_double_text_sql(column)
+    return f"CAST({column} AS VARCHAR)"
+
+
+def _per_column(build) -> str:
+    return " UNION ALL ".join(build(t, c, k) for t, cols in _RETAIL_COLUMNS.items() for c, k in cols)
+
+
+SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{k}' AS data_type, CAST(count(*) AS BIGINT) AS total_rows FROM shop_orders"
+    for c, k in _RETAIL_COLUMNS["shop_orders"]
+)
+
+NULL_COUNTS_SQL = _per_column(
+    lambda t, c, k: f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"coalesce(CAST(count(*) - count({c}) AS DOUBLE) / nullif(CAST(count(*) AS DOUBLE), 0) * 100.0, 0.0) AS null_percentage FROM {t}"
+)
+
+DISTINCT_COUNTS_SQL = _per_column(
+    lambda t, c, k: f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count FROM {t}"
+)
+
+def _bounds_sql(t: str, c: str, k: str) -> str:
+    head = f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    if k == "string":
+        return head + "CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value"
+    if k == "double":
+        # NaN ranks above every number; -0.0 counts as 0.0.
+        number = f"({c} + 0.0)"
+        low = f"CASE WHEN count(*) FILTER (WHERE NOT isnan({c})) > 0 THEN min({number}) FILTER (WHERE NOT isnan({c})) WHEN count({c}) > 0 THEN 'NaN'::DOUBLE END"
+        high = f"CASE WHEN count(*) FILTER (WHERE isnan({c})) > 0 THEN 'NaN'::DOUBLE ELSE max({number}) END"
+        return head + f"{_text_sql(f'({low})', k)} AS min_value, {_text_sql(f'({high})', k)} AS max_value FROM {t}"
+    return head + f"{_text_sql(f'min({c})', k)} AS min_value, {_text_sql(f'max({c})', k)} AS max_value FROM {t}"
+
+
+BOUNDS_SQL = _per_column(_bounds_sql)
+
+
+def _top_values_sql(t: str, c: str, k: str) -> str:
+    value = "(CASE WHEN {0} IS NULL THEN NULL WHEN isnan({0}) THEN 'NaN'::DOUBLE ELSE {0} + 0.0 END)".format(c) if k == "double" else c
+    return (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        "coalesce(list(struct_pack(value := coalesce(txt, '<NULL>'), count := n) ORDER BY n DESC, txt ASC NULLS FIRST) "
+        "FILTER (WHERE rk <= 10), []) AS value_distribution "
+        f"FROM (SELECT txt, n, row_number() OVER (ORDER BY n DESC, txt ASC NULLS FIRST) AS rk FROM ("
+        f"SELECT {_text_sql('v', k)} AS txt, CAST(count(*) AS BIGINT) AS n FROM (SELECT {value} AS v FROM {t}) GROUP BY v))"
+    )
+
+
+TOP_VALUES_SQL = _per_column(_top_values_sql)
+
+
+def _change_sql(t: str, c: str, source_clean: str, source_defective: str) -> str:
+    return (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"(SELECT CAST(count(*) AS BIGINT) FROM {source_clean}) AS rows_clean, (SELECT CAST(count(*) AS BIGINT) FROM {source_defective}) AS rows_defective, "
+        f"(SELECT CAST(count(*) - count({c}) AS BIGINT) FROM {source_clean}) AS nulls_clean, "
+        f"(SELECT CAST(count(*) - count({c}) AS BIGINT) FROM {source_defective}) AS nulls_defective, "
+        f"(SELECT CAST(count(DISTINCT {c}) AS BIGINT) FROM {source_clean}) AS distinct_clean, "
+        f"(SELECT CAST(count(DISTINCT {c}) AS BIGINT) FROM {source_defective}) AS distinct_defective"
+    )
+
+
+_DEFECTIVE_NAMES = {"customers": "customers_d", "shop_orders": "orders_d", "order_items": "items_d", "payments": "payments"}
+
+PROFILE_CHANGE_SQL = f"WITH {DEFECT_SUITE_CTES} " + " UNION ALL ".join(
+    _change_sql(t, c, t, _DEFECTIVE_NAMES[t]) for t, cols in _RETAIL_COLUMNS.items() for c, _ in cols
+)

@@ -139,3 +139,9 @@ def manifest_history(spark: SparkSession, namespace: str, table: str = MANIFEST_
     return spark.table(S.qualified(namespace, table)).select(
         [F.col(f.name).cast(f.dataType) for f in schemas.MANIFEST_STORED.fields]
     )
+
+
+# Reference SQL (DuckDB): a stored copy holds exactly the rows of its source.
+STORED_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in ("customers", "shop_orders", "order_items", "payments")
+)

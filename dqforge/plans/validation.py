@@ -10,6 +10,7 @@ from dqforge.operators import audit as A
 from dqforge.operators import checks as C
 from dqforge.operators import defects as D
 from dqforge.plans.common import retail_tables, table, union_all
+from dqforge.plans.injection import DEFECT_SUITE_CTES
 from dqforge.sources import schemas
 from dqforge.sources.tables import read_declared
 
@@ -155,3 +156,183 @@ def manifest_diff_audit(spark: SparkSession, folder: str, seed: int = SEED) -> D
 def manifest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run id of the stored manifest history: rows, batches, duplicates and time range."""
     return A.manifest_run_summary(table(spark, folder, "injected_defects"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered under their names).
+# ---------------------------------------------------------------------------
+
+
+
+ORPHAN_COUNTS_SQL = (
+    "SELECT 'shop_orders' AS child_table, 'customer_id' AS child_column, 'customers' AS parent_table, 'customer_id' AS parent_column, "
+    "CAST(count(*) AS BIGINT) AS orphan_count FROM shop_orders o WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id) "
+    "UNION ALL SELECT 'order_items', 'order_id', 'shop_orders', 'order_id', CAST(count(*) AS BIGINT) FROM order_items i "
+    "WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id) "
+    "UNION ALL SELECT 'payments', 'order_id', 'shop_orders', 'order_id', CAST(count(*) AS BIGINT) FROM payments p "
+    "WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = p.order_id)"
+)
+
+ORPHAN_KEYS_SQL = (
+    "SELECT 'shop_orders' AS child_table, customer_id AS orphan_key, CAST(count(*) AS BIGINT) AS row_count FROM shop_orders o "
+    "WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id) GROUP BY customer_id "
+    "UNION ALL SELECT 'order_items', order_id, CAST(count(*) AS BIGINT) FROM order_items i "
+    "WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id) GROUP BY order_id "
+    "UNION ALL SELECT 'payments', order_id, CAST(count(*) AS BIGINT) FROM payments p "
+    "WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = p.order_id) GROUP BY order_id"
+)
+
+SHARED_ORPHAN_COUNTS_SQL = (
+    "SELECT 'orders' AS child_table, 'o_custkey' AS child_column, 'customer' AS parent_table, 'c_custkey' AS parent_column, "
+    "CAST(count(*) AS BIGINT) AS orphan_count FROM orders o WHERE NOT EXISTS (SELECT 1 FROM customer c WHERE c.c_custkey = o.o_custkey) "
+    "UNION ALL SELECT 'lineitem', 'l_orderkey', 'orders', 'o_orderkey', CAST(count(*) AS BIGINT) FROM lineitem l "
+    "WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.o_orderkey = l.l_orderkey)"
+)
+
+QUANTITY_RANGE_SQL = (
+    "SELECT 'quantity_not_positive' AS rule_name, 'order_items' AS table_name, 'quantity' AS column_name, "
+    "CAST(count(*) FILTER (WHERE quantity <= 0) AS BIGINT) AS violation_count FROM order_items "
+    "UNION ALL SELECT 'quantity_negative', 'order_items', 'quantity', CAST(count(*) FILTER (WHERE quantity < 0) AS BIGINT) FROM order_items"
+)
+
+# The email shape of the malformed_email rule, with white space spelled out.
+_EMAIL = r"[^@ \t\n\x0B\f\r]+@[^@ \t\n\x0B\f\r]+\.[^@ \t\n\x0B\f\r]+"
+
+
+def _rule_rows_sql(orders: str, items: str, customers: str) -> dict[str, tuple[str, str, str]]:
+    """Per rule: (table label, FROM-and-WHERE clause, key column)."""
+    return {
+        "null_customer_id": ("shop_orders", f"FROM {orders} WHERE customer_id IS NULL", "order_id"),
+        "negative_quantity": ("order_items", f"FROM {items} WHERE quantity < 0", "order_id"),
+        "duplicate_order_id": (
+            "shop_orders",
+            f"FROM {orders} WHERE order_id IN (SELECT order_id FROM {orders} GROUP BY order_id HAVING count(*) > 1)",
+            "order_id",
+        ),
+        "shipped_before_order": ("shop_orders", f"FROM {orders} WHERE shipped_date < order_date", "order_id"),
+        "invalid_status": (
+            "shop_orders",
+            f"FROM {orders} WHERE status IS NOT NULL AND status NOT IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED')",
+            "order_id",
+        ),
+        "orphan_customer_id": (
+            "shop_orders",
+            f"FROM {orders} o WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {customers} c WHERE c.customer_id = o.customer_id)",
+            "order_id",
+        ),
+        "malformed_email": ("customers", f"FROM {customers} WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{_EMAIL}')", "customer_id"),
+        "future_order_date": ("shop_orders", f"FROM {orders} WHERE order_date > TIMESTAMP '2026-01-01 00:00:00'", "order_id"),
+    }
+
+
+def _rule_counts_sql(orders: str, items: str, customers: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{rule}' AS rule_name, '{label}' AS table_name, CAST(count(*) AS BIGINT) AS violation_count {clause}"
+        for rule, (label, clause, _) in _rule_rows_sql(orders, items, customers).items()
+    )
+
+
+RULE_COUNTS_SQL = _rule_counts_sql("shop_orders", "order_items", "customers")
+
+RULE_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{rule}' AS rule_name, '{label}' AS table_name, CAST({key} AS BIGINT) AS row_key {clause}"
+    for rule, (label, clause, key) in _rule_rows_sql("shop_orders", "order_items", "customers").items()
+)
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in ("customers", "shop_orders", "order_items", "payments")
+)
+
+RAW_TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({n} AS INTEGER) AS column_count, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t, n in (("customers", 4), ("shop_orders", 6), ("order_items", 4), ("payments", 5), ("injected_defects", 7))
+)
+
+
+def _figures_sql(orders: str, items: str, customers: str) -> str:
+    return (
+        f"SELECT 'orders_rows' AS check_name, CAST(count(*) AS BIGINT) AS v FROM {orders} "
+        f"UNION ALL SELECT 'orphan_orders', CAST(count(*) AS BIGINT) FROM {orders} o WHERE NOT EXISTS (SELECT 1 FROM {customers} c WHERE c.customer_id = o.customer_id) "
+        f"UNION ALL SELECT 'nonpositive_quantity', CAST(count(*) AS BIGINT) FROM {items} WHERE quantity <= 0 "
+        f"UNION ALL SELECT 'shipped_before_order', CAST(count(*) AS BIGINT) FROM {orders} WHERE shipped_date < order_date"
+    )
+
+
+INJECT_THEN_CHECK_SQL = (
+    f"WITH {DEFECT_SUITE_CTES}, "
+    f"clean AS ({_figures_sql('shop_orders', 'order_items', 'customers')}), "
+    f"defective AS ({_figures_sql('orders_d', 'items_d', 'customers_d')}) "
+    "SELECT clean.check_name, clean.v AS clean_value, defective.v AS defective_value FROM clean JOIN defective USING (check_name)"
+)
+
+
+def _hits_sql(source: str, key: str, targets: str) -> str:
+    return f"SELECT CAST(count(*) AS BIGINT) FROM {source} WHERE {key} IN (SELECT {key} FROM {targets})"
+
+
+_DEFECT_ROWS = [
+    ("defect_001", "null_customer_id", "shop_orders", "order_id", "t1"),
+    ("defect_002", "negative_quantity", "order_items", "order_id", "t2"),
+    ("defect_003", "duplicate_order_id", "shop_orders", "order_id", "t3"),
+    ("defect_004", "shipped_before_order", "shop_orders", "order_id", "t4"),
+    ("defect_005", "invalid_status", "shop_orders", "order_id", "t5"),
+    ("defect_006", "orphan_customer_id", "shop_orders", "order_id", "t6"),
+    ("defect_007", "malformed_email", "customers", "customer_id", "t7"),
+    ("defect_008", "future_order_date", "shop_orders", "order_id", "t8"),
+]
+
+
+def _flagged_targets_sql() -> str:
+    rows = _rule_rows_sql("orders_d", "items_d", "customers_d")
+    parts = []
+    for defect_id, rule, _, key, targets in _DEFECT_ROWS:
+        _, clause, _ = rows[rule]
+        parts.append(
+            f"SELECT '{defect_id}' AS defect_id, CAST(count(*) AS BIGINT) AS flagged_targets FROM (SELECT * {clause}) "
+            f"WHERE {key} IN (SELECT {key} FROM {targets})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+RULE_DETECTION_SQL = (
+    f"WITH {DEFECT_SUITE_CTES}, "
+    "manifest AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{d}' AS defect_id, '{r}' AS defect_type, ({_hits_sql(t, k, tg)}) AS affected_row_count" for d, r, t, k, tg in _DEFECT_ROWS
+    )
+    + "), "
+    f"before AS ({_rule_counts_sql('shop_orders', 'order_items', 'customers')}), "
+    f"after AS ({_rule_counts_sql('orders_d', 'items_d', 'customers_d')}), "
+    f"flagged AS ({_flagged_targets_sql()}) "
+    "SELECT m.defect_id, m.defect_type, m.affected_row_count, b.violation_count AS violations_clean, "
+    "a.violation_count AS violations_defective, f.flagged_targets "
+    "FROM manifest m JOIN before b ON b.rule_name = m.defect_type JOIN after a ON a.rule_name = m.defect_type "
+    "JOIN flagged f ON f.defect_id = m.defect_id"
+)
+
+
+def _multiset_diff_sql(given: str, copy: str) -> str:
+    return (
+        f"(SELECT CAST(count(*) AS BIGINT) FROM (SELECT * FROM {given} EXCEPT ALL SELECT * FROM {copy})) AS rows_removed, "
+        f"(SELECT CAST(count(*) AS BIGINT) FROM (SELECT * FROM {copy} EXCEPT ALL SELECT * FROM {given})) AS rows_added"
+    )
+
+
+MANIFEST_DIFF_SQL = (
+    f"WITH {DEFECT_SUITE_CTES} "
+    f"SELECT 'customers' AS table_name, {_multiset_diff_sql('customers', 'customers_d')}, ({_hits_sql('customers', 'customer_id', 't7')}) AS manifest_rows "
+    f"UNION ALL SELECT 'shop_orders', {_multiset_diff_sql('shop_orders', 'orders_d')}, "
+    f"({_hits_sql('shop_orders', 'order_id', 't1')}) + ({_hits_sql('shop_orders', 'order_id', 't3')}) + ({_hits_sql('shop_orders', 'order_id', 't4')}) + "
+    f"({_hits_sql('shop_orders', 'order_id', 't5')}) + ({_hits_sql('shop_orders', 'order_id', 't6')}) + ({_hits_sql('shop_orders', 'order_id', 't8')}) "
+    f"UNION ALL SELECT 'order_items', {_multiset_diff_sql('order_items', 'items_d')}, ({_hits_sql('order_items', 'order_id', 't2')}) "
+    f"UNION ALL SELECT 'payments', {_multiset_diff_sql('payments', 'payments')}, CAST(0 AS BIGINT)"
+)
+
+MANIFEST_RUN_SUMMARY_SQL = (
+    "WITH g AS (SELECT defect_id, table_name, column_name, defect_type, affected_row_count, injection_run_id, injected_at, count(*) AS copies "
+    "FROM injected_defects GROUP BY ALL) "
+    "SELECT injection_run_id, CAST(sum(copies) AS BIGINT) AS run_rows, CAST(count(DISTINCT injected_at) AS BIGINT) AS batches, "
+    "CAST(count(DISTINCT defect_id) AS BIGINT) AS distinct_defects, CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_rows, "
+    "CAST(sum(affected_row_count * copies) AS BIGINT) AS total_affected, min(injected_at) AS first_injected_at, max(injected_at) AS last_injected_at "
+    "FROM g GROUP BY injection_run_id"
+)

@@ -248,3 +248,27 @@ def stream_daily_order_quality(spark: SparkSession, folder: str, state_dir: str
     """Per order day, arriving orders, distinct orders and their status and date problems."""
     state_dir = state_dir or scratch_path(spark, "stream-daily")
     return run_daily_order_quality(spark, lambda: arriving_file(spark, folder, "shop_orders"), state_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the streamed figures equal these batch figures.
+# ---------------------------------------------------------------------------
+
+STREAMED_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"coalesce(CAST(count(*) - count({c}) AS DOUBLE) / nullif(CAST(count(*) AS DOUBLE), 0) * 100.0, 0.0) AS null_percentage FROM shop_orders"
+    for c in _NULL_COLUMNS
+)
+
+ORPHANS_BY_LOAD_DAY_SQL = (
+    "SELECT CAST(load_ts AS DATE) AS load_day, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS null_customer_rows, "
+    "CAST(count(*) FILTER (WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)) AS BIGINT) "
+    "AS orphan_customer_rows FROM shop_orders o GROUP BY 1"
+)
+
+DAILY_ORDER_QUALITY_SQL = (
+    "SELECT CAST(order_date AS DATE) AS order_day, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT order_id) AS BIGINT) AS distinct_orders, "
+    "CAST(count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED')) AS BIGINT) AS invalid_status_rows, "
+    "CAST(count(*) FILTER (WHERE shipped_date < order_date) AS BIGINT) AS shipped_before_order_rows FROM shop_orders GROUP BY 1"
+)
