@@ -3,6 +3,9 @@
 Each rule flags the rows that show one defect type. Rules that need another
 table (orphans) or other rows (repeated keys) are built in
 ``dqforge.operators.checks``; the ones here look at a single row.
+
+A predicate is null where its input is null; filters and ``count_if`` treat
+that as not flagged, and the bare comparison can reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -30,23 +33,23 @@ def null_customer(customer_id: Column) -> Column:
 
 
 def negative_quantity(quantity: Column) -> Column:
-    return F.coalesce(quantity < 0, F.lit(False))
+    return quantity < 0
 
 
 def not_positive_quantity(quantity: Column) -> Column:
-    return F.coalesce(quantity <= 0, F.lit(False))
+    return quantity <= 0
 
 
 def shipped_before_order(shipped_date: Column, order_date: Column) -> Column:
-    return F.coalesce(shipped_date < order_date, F.lit(False))
+    return shipped_date < order_date
 
 
 def invalid_status(status: Column) -> Column:
-    return F.coalesce(~status.isin(*VALID_STATUSES), F.lit(False))
+    return ~status.isin(*VALID_STATUSES)
 
 
 def malformed_email(email: Column) -> Column:
-    return F.coalesce(~email.rlike(EMAIL_PATTERN), F.lit(False))
+    return ~email.rlike(EMAIL_PATTERN)
 
 
 def ntz_literal(moment: dt.datetime) -> Column:
@@ -55,4 +58,4 @@ def ntz_literal(moment: dt.datetime) -> Column:
 
 
 def future_date(order_date: Column, as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
-    return F.coalesce(order_date > ntz_literal(as_of), F.lit(False))
+    return order_date > ntz_literal(as_of)

@@ -81,11 +81,14 @@ class KeySlice:
         """True on rows whose key is in the slice; never true for a null key.
 
         Exact on the table the slice was chosen from (see the module notes).
+        A null key gives null, which filters, ``CASE WHEN`` and ``count_if``
+        all treat as not hit; keeping the bare range lets Parquet skip row
+        groups outside it.
         """
         if self.empty:
             return F.lit(False)
         key = F.col(column or self.key)
-        return F.coalesce(key.between(F.lit(self.first_key), F.lit(self.last_key)), F.lit(False))
+        return key.between(F.lit(self.first_key), F.lit(self.last_key))
 
 
 def _key_frame(frame: DataFrame, key: str) -> DataFrame:
