@@ -35,7 +35,7 @@ def test_heavy_hitters_within_bounds(spark, odd):
         for column in frame.columns:
             dist = P.value_counts(frame, [column])
             texts = dist.select(P._value_text(frame.select(column).schema.fields).alias("t"), "__n").collect()
-            exact = Counter({("<NULL>" if r.t is None else r.t): r.__n for r in texts})
+            exact = Counter({("<NULL>" if r["t"] is None else r["t"]): r["__n"] for r in texts})
             for value, count in exact.items():
                 if count > 0.01 * total:
                     assert (column, value) in reported, (name, column, value)
