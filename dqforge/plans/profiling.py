@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqforge.operators import authoring as R
 from dqforge.operators import defects as D
 from dqforge.operators import profile as P
 from dqforge.plans.common import retail_tables, table, union_all
@@ -72,6 +73,11 @@ def top_values_approx(spark: SparkSession, folder: str) -> DataFrame:
     return _per_table(retail_tables(spark, folder), P.heavy_hitters)
 
 
+def author_rules_from_profile(spark: SparkSession, folder: str, profiled_at: dt.datetime | None = None) -> DataFrame:
+    """Rules proposed from profiles of the retail tables, each with the rows it already fails."""
+    return R.author_rules(retail_tables(spark, folder), profiled_at or D.utc_now())
+
+
 def _change_counts(frame: DataFrame) -> DataFrame:
     counts = P.value_counts(frame)
     stats = P.frequency_stats(frame, counts, bounds=False)
