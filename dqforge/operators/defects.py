@@ -19,7 +19,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dqforge.functions.literal import literal_rows
 from dqforge.functions.rules import ntz_literal
 from dqforge.operators import keys as K
 from dqforge.sources import schemas
@@ -235,9 +237,13 @@ def manifest(
 ) -> DataFrame:
     """The run's manifest: one row per defect with its measured affected rows."""
     spark = next(iter(tables.values())).sparkSession
-    described = spark.createDataFrame(
+    described = literal_rows(
+        spark,
         [(s.defect_id, s.table, s.column_label, s.defect_type, s.count) for s in specs],
-        "defect_id string, table_name string, column_name string, defect_type string, requested_key_count bigint",
+        T.StructType(
+            [T.StructField(n, T.StringType()) for n in ("defect_id", "table_name", "column_name", "defect_type")]
+            + [T.StructField("requested_key_count", T.LongType())]
+        ),
     )
     counts = affected_counts(tables, specs, targets)
     return described.join(counts, "defect_id", "left").select(

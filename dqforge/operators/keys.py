@@ -262,7 +262,6 @@ def slice_keys(frame: DataFrame, key: str, chosen: KeySlice) -> DataFrame:
     """
     key_type = frame.schema[key].dataType
     if chosen.empty:
-        spark = frame.sparkSession
-        return spark.createDataFrame([], T.StructType([T.StructField(key, key_type), T.StructField("position", T.IntegerType())]))
+        return frame.select(F.col(key), F.lit(0).alias("position")).where(F.lit(False))
     keys = frame.select(key).where(chosen.hit(key)).distinct()
     return keys.withColumn("position", (F.row_number().over(Window.orderBy(key)) - 1).cast("int"))

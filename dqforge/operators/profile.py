@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqforge.functions.literal import literal_rows
 from dqforge.functions.render import groupable, has_bounds, is_floating, render
 from dqforge.functions.rules import ntz_literal
 from dqforge.sources import schemas
@@ -55,7 +56,10 @@ def column_metadata(frame: DataFrame, columns: Sequence[str] | None = None) -> D
     """``(__col, column_name, data_type)`` for the profiled columns, in table order."""
     fields = _columns(frame, columns)
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
-    return frame.sparkSession.createDataFrame(rows, f"{_IDX} int, column_name string, data_type string")
+    schema = T.StructType(
+        [T.StructField(_IDX, T.IntegerType()), T.StructField("column_name", T.StringType()), T.StructField("data_type", T.StringType())]
+    )
+    return literal_rows(frame.sparkSession, rows, schema)
 
 
 def _percentage(nulls: Column, total: Column) -> Column:

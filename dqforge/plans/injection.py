@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dqforge.functions.literal import literal_rows
 from dqforge.operators import defects as D
 from dqforge.operators import keys as K
 from dqforge.operators import profile as P
@@ -106,9 +108,18 @@ def seed_layout_targets(spark: SparkSession, folder: str) -> DataFrame:
             for (t, key), n in reach.items()
         ]
     )
-    grid = spark.createDataFrame(
+    grid = literal_rows(
+        spark,
         [(r, s.defect_id, s.table, s.base + r, s.base + r + s.count - 1) for r in range(10) for s in specs],
-        "seed_residue int, defect_id string, table string, first_pos int, last_pos int",
+        T.StructType(
+            [
+                T.StructField("seed_residue", T.IntegerType()),
+                T.StructField("defect_id", T.StringType()),
+                T.StructField("table", T.StringType()),
+                T.StructField("first_pos", T.IntegerType()),
+                T.StructField("last_pos", T.IntegerType()),
+            ]
+        ),
     )
     positions = grid.withColumn("position", F.explode(F.sequence("first_pos", "last_pos")))
     joined = positions.join(ranked, ["table", "position"], "left")

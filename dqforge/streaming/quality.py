@@ -24,9 +24,11 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dqforge.functions import rules
+from dqforge.functions.literal import literal_rows
 from dqforge.sources import schemas
 from dqforge.sources.tables import read_table
 from dqforge.session import scratch_path
@@ -79,7 +81,7 @@ def read_partials(spark: SparkSession, state_dir: str, name: str, schema) -> Dat
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def _run(query: StreamingQuery) -> None:
