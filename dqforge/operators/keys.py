@@ -40,6 +40,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Slices reaching past this many keys take the range-partitioned route.
 SMALL_LIMIT = 100_000
+# Upper bound on the number of key ranges of the long route; larger inputs
+# give wider ranges, and a rank inside a wide range is found by recursing.
+MAX_RANGES = 20_000
 
 _KEY = "__key"
 
@@ -102,6 +105,9 @@ def _smallest_per_partition(limit: int):
         kept = None
         for batch in batches:
             values = pc.drop_null(batch.column(0))
+            if kept is not None and len(kept) == limit:
+                # Only values below the largest kept one can still enter.
+                values = values.filter(pc.less(values, pc.max(kept)))
             if len(values) == 0:
                 continue
             values = pc.unique(values)
@@ -116,26 +122,34 @@ def _smallest_per_partition(limit: int):
     return run
 
 
+def _unique_of(parts: list) -> pa.Array:
+    return pc.unique(pa.concat_arrays(parts)) if len(parts) > 1 else parts[0]
+
+
 def _unique_per_partition(batches):
-    """Per partition, its distinct values (drops repeats before a shuffle)."""
-    kept = None
+    """Per partition, its distinct values (drops repeats before a shuffle).
+
+    Each batch is reduced on its own; the partition's reduced batches are
+    merged once at the end, so the work stays linear in the partition size.
+    """
+    parts = []
     for batch in batches:
         values = pc.unique(pc.drop_null(batch.column(0)))
-        kept = values if kept is None else pc.unique(pa.concat_arrays([kept, values]))
-        if len(kept) > 4 * max(len(values), 1) and len(kept) > 1_000_000:
-            yield pa.RecordBatch.from_arrays([kept], [_KEY])
-            kept = None
-    if kept is not None and len(kept):
-        yield pa.RecordBatch.from_arrays([kept], [_KEY])
+        if len(values):
+            parts.append(values)
+    if parts:
+        yield pa.RecordBatch.from_arrays([_unique_of(parts)], [_KEY])
 
 
 def _range_stats(batches):
     """Distinct count and bounds of one range partition."""
-    kept = None
+    parts = []
     for batch in batches:
         values = pc.unique(pc.drop_null(batch.column(0)))
-        kept = values if kept is None else pc.unique(pa.concat_arrays([kept, values]))
-    if kept is not None and len(kept):
+        if len(values):
+            parts.append(values)
+    if parts:
+        kept = _unique_of(parts)
         bounds = pc.min_max(kept)
         yield pa.RecordBatch.from_pydict(
             {"n": [len(kept)], "lo": [bounds["min"].as_py()], "hi": [bounds["max"].as_py()]},
@@ -193,7 +207,10 @@ def range_summary(frame: DataFrame, key: str, ranges: int | None = None) -> list
     schema = T.StructType([T.StructField(_KEY, key_type)])
     local = keys.mapInArrow(_unique_per_partition, schema)
     if ranges is None:
-        ranges = max(64, keys.rdd.getNumPartitions())
+        # Enough ranges that each holds at most about half the short-route limit,
+        # so a rank is then found inside one range in a single pass. The row
+        # count of an unfiltered Parquet scan comes from file footers.
+        ranges = min(MAX_RANGES, max(64, -(-frame.count() // (SMALL_LIMIT // 2))))
     stats_schema = T.StructType(
         [T.StructField("n", T.LongType()), T.StructField("lo", key_type), T.StructField("hi", key_type)]
     )
