@@ -4,8 +4,9 @@ Counting checks pre-aggregate before any join: a child table is first reduced
 to one row per foreign-key value with its row count (partial aggregation
 collapses a key that holds a third of all rows to one record per task), and
 only those per-key counts meet the parent's distinct keys. Listing checks,
-which must return every flagged row, join row-level data and leave hot keys
-to adaptive skew-join splitting.
+which must return every flagged row, first find the offending keys the same
+way and then semi-join the rows against that (usually small) key set; a hot
+key there is left to adaptive skew-join splitting.
 """
 
 from __future__ import annotations
@@ -69,6 +70,16 @@ def orphan_keys(child: DataFrame, child_column: str, parent: DataFrame, parent_c
     return per_key.join(parent_keys, "orphan_key", "left_anti")
 
 
+def unknown_keys(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """``(child_column)``: the non-null child key values that match no parent key.
+
+    Found from per-key aggregates, so a row-level join against it only meets
+    the (usually few) unknown keys instead of the whole parent table.
+    """
+    orphans = orphan_keys(child.where(F.col(child_column).isNotNull()), child_column, parent, parent_column)
+    return orphans.select(F.col("orphan_key").alias(child_column))
+
+
 def orphan_count(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """One row ``(orphan_count)``: child rows whose key is null or matches no parent; 0 when none."""
     return orphan_keys(child, child_column, parent, parent_column).agg(
@@ -159,7 +170,6 @@ def flag_rules(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> dict
     orders = tables[rs.orders]
     items = tables[rs.order_items]
     customers = tables[rs.customers]
-    customer_keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return {
         "null_customer_id": (rs.orders, orders.where(rules.null_customer(F.col("customer_id"))), "order_id"),
         "negative_quantity": (rs.order_items, items.where(rules.negative_quantity(F.col("quantity"))), "order_id"),
@@ -176,7 +186,7 @@ def flag_rules(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> dict
         "invalid_status": (rs.orders, orders.where(rules.invalid_status(F.col("status"))), "order_id"),
         "orphan_customer_id": (
             rs.orders,
-            orders.where(F.col("customer_id").isNotNull()).join(customer_keys, "customer_id", "left_anti"),
+            orders.join(unknown_keys(orders, "customer_id", customers, "customer_id"), "customer_id", "left_semi"),
             "order_id",
         ),
         "malformed_email": (rs.customers, customers.where(rules.malformed_email(F.col("email"))), "customer_id"),

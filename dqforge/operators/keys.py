@@ -271,14 +271,29 @@ def select_slice(frame: DataFrame, key: str, count: int, offset: int = 0, small_
     return _long_slice(frame, key, count, offset)
 
 
-def slice_keys(frame: DataFrame, key: str, chosen: KeySlice) -> DataFrame:
+def slice_keys(frame: DataFrame, key: str, chosen: KeySlice, small_limit: int = SMALL_LIMIT) -> DataFrame:
     """The keys of a slice with their position inside it: ``(key, position)``.
 
-    Meant for short slices; the position comes from one ordered window over
-    the slice's own keys.
+    A short slice is numbered by one ordered window over its own keys. A long
+    one is range-partitioned and each range numbers its sorted keys locally;
+    the ranges' counts (one small row each) give every range its starting
+    position. The numbered keys are checkpointed first, so both steps see the
+    same partitioning even if executors are lost in between.
     """
-    key_type = frame.schema[key].dataType
     if chosen.empty:
         return frame.select(F.col(key), F.lit(0).alias("position")).where(F.lit(False))
     keys = frame.select(key).where(chosen.hit(key)).distinct()
-    return keys.withColumn("position", (F.row_number().over(Window.orderBy(key)) - 1).cast("int"))
+    if chosen.key_count <= small_limit:
+        return keys.withColumn("position", (F.row_number().over(Window.orderBy(key)) - 1).cast("int"))
+    ranges = max(1, -(-chosen.key_count // (small_limit // 2)))
+    numbered = (
+        keys.repartitionByRange(ranges, key)
+        .sortWithinPartitions(key)
+        .withColumn("__range", F.spark_partition_id())
+        .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+        .checkpoint(eager=True)
+    )
+    sizes = numbered.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per range: the prefix sum runs over at most `ranges` rows.
+    starts = sizes.select("__range", (F.sum("__n").over(Window.orderBy("__range")) - F.col("__n")).alias("__start"))
+    return numbered.join(starts, "__range").select(key, (F.col("__start") + F.col("__local")).cast("int").alias("position"))

@@ -114,3 +114,11 @@ def test_hit_is_a_range_predicate_that_reaches_the_scan(spark, sf001):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(order_id" in plan
     assert "Exchange" not in plan
     assert orders.where(chosen.hit()).agg(F.count_distinct("order_id")).first()[0] == 100
+
+
+def test_long_slice_positions_are_numbered_in_ranges(spark):
+    frame, values = _keys_frame(spark, partitions=5)
+    chosen = K.select_slice(frame, "k", 3_000, 1_000)
+    rows = K.slice_keys(frame, "k", chosen, small_limit=400).collect()
+    got = sorted((r.position, r.k) for r in rows)
+    assert got == list(enumerate(_brute(values, 3_000, 1_000)))
