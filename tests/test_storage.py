@@ -83,16 +83,16 @@ def test_resumed_run_ends_as_if_it_ran_once(spark, scratch, odd):
     # A stopped run: one stale copy, the others missing, no manifest rows yet.
     S.write_table_overwrite(spark, tables["shop_orders"], namespace, "shop_orders_defective")
     storage.run_injection(spark, tables, namespace, run_time=RUN_TIME)
-    reference = _namespace(spark, scratch)
-    _stage_history(spark, odd, reference)
-    storage.run_injection(spark, tables, reference, run_time=RUN_TIME)
+    uninterrupted = _namespace(spark, scratch)
+    _stage_history(spark, odd, uninterrupted)
+    storage.run_injection(spark, tables, uninterrupted, run_time=RUN_TIME)
     for name in ("customers", "shop_orders", "order_items", "payments"):
         a = spark.table(f"{namespace}.{name}_defective")
-        b = spark.table(f"{reference}.{name}_defective")
+        b = spark.table(f"{uninterrupted}.{name}_defective")
         assert A.multiset_difference(a, b).first().asDict() == {"rows_removed": 0, "rows_added": 0}
     history = spark.table(f"{namespace}.injected_defects")
     assert history.where(F.col("injected_at") == F.lit("2026-02-03 04:05:06").cast("timestamp_ntz")).count() == 8
-    assert A.multiset_difference(history, spark.table(f"{reference}.injected_defects")).first().asDict() == {
+    assert A.multiset_difference(history, spark.table(f"{uninterrupted}.injected_defects")).first().asDict() == {
         "rows_removed": 0,
         "rows_added": 0,
     }
