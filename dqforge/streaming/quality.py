@@ -55,7 +55,8 @@ def arriving_file(spark: SparkSession, folder: str, name: str, schema=schemas.OR
 
 def _partials_sink(partials: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
+        # A partial has one row per group (a day or a column), so one file per batch suffices.
+        build(batch).coalesce(1).write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
 
     return write
 
