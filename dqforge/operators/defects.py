@@ -137,7 +137,7 @@ def select_slices(
     Every request is checked like ``keys.select_slice``.
     """
     wanted = max(offset + count for count, offset in requests)
-    if wanted > small_limit:
+    if not K.short_route_fits(frame, wanted, small_limit):
         summary = K.range_summary(frame, key)
         total = sum(n for n, _, _ in summary)
         if total == 0:

@@ -40,6 +40,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Slices reaching past this many keys take the range-partitioned route.
 SMALL_LIMIT = 100_000
+# The short route merges up to (input partitions x keys wanted) candidates;
+# beyond this many it takes the long route instead.
+CANDIDATE_BUDGET = 200_000_000
 # Upper bound on the number of key ranges of the long route; larger inputs
 # give wider ranges, and a rank inside a wide range is found by recursing.
 MAX_RANGES = 20_000
@@ -266,11 +269,21 @@ def select_slice(frame: DataFrame, key: str, count: int, offset: int = 0, small_
     """
     if count <= 0 or offset < 0:
         raise ValueError("count must be positive and offset non-negative")
-    if offset + count <= small_limit:
+    if short_route_fits(frame, offset + count, small_limit):
         return _short_slice(frame, key, count, offset)
     return _long_slice(frame, key, count, offset)
 
 
+def short_route_fits(frame: DataFrame, wanted: int, small_limit: int = SMALL_LIMIT) -> bool:
+    """Whether the ``wanted`` smallest keys can be merged from per-partition candidates.
+
+    Planning the input's partitions runs no job.
+    """
+    if wanted > small_limit:
+        return False
+    return wanted * frame.rdd.getNumPartitions() <= CANDIDATE_BUDGET
+
+
 def slice_keys(frame: DataFrame, key: str, chosen: KeySlice, small_limit: int = SMALL_LIMIT) -> DataFrame:
     """The keys of a slice with their position inside it: ``(key, position)``.
 
