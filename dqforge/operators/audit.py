@@ -14,8 +14,13 @@ def multiset_difference(given: DataFrame, copy: DataFrame) -> DataFrame:
     all columns with their multiplicity on each side, so nulls match nulls,
     every NaN matches NaN, and a row repeated a million times is one group
     (partial aggregation collapses it before the shuffle). No row is ever
-    replicated, unlike a literal ``exceptAll``.
+    replicated, unlike a literal ``exceptAll``. Two semantically identical
+    deterministic plans (a table passed through unchanged) are equal without
+    any work.
     """
+    if given.sameSemantics(copy) and _deterministic(given):
+        # The same deterministic plan yields the same multiset: nothing to shuffle.
+        return given.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("rows_removed"), F.lit(0).cast("bigint").alias("rows_added"))
     columns = given.columns
     tagged = given.select(*columns, F.lit(1).alias("__g"), F.lit(0).alias("__c")).unionByName(
         copy.select(*columns, F.lit(0).alias("__g"), F.lit(1).alias("__c"))
@@ -27,6 +32,10 @@ def multiset_difference(given: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
+def _deterministic(frame: DataFrame) -> bool:
+    return bool(frame._jdf.queryExecution().analyzed().deterministic())
+
+
 def manifest_run_summary(history: DataFrame) -> DataFrame:
     """One row per run id: rows, batches, defects, exact duplicate rows, totals and time range.
 
