@@ -141,3 +141,11 @@ def test_summary_is_one_aggregate_without_shuffle_of_values(spark, sf001):
     frame = spark.read.parquet(f"{sf001}/order_items.parquet")
     plan = P.summary(frame)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan
+
+
+def test_frequency_shuffle_is_computed_once(spark, sf001):
+    frame = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    profile = P.profile_table(frame, "shop_orders", RUN_TIME)
+    profile.collect()
+    final = profile._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
