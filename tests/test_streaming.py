@@ -66,3 +66,27 @@ def test_replayed_batch_replaces_its_partial(spark, scratch):
 def test_no_partials_yet_gives_zero_counts(spark, scratch):
     rows = Q.null_profile_result(spark, os.path.join(scratch, "nothing")).collect()
     assert {r.total_rows for r in rows} == {0} and {r.null_percentage for r in rows} == {0.0}
+
+
+def test_crash_after_a_partial_is_written_is_not_counted_twice(spark, scratch, odd):
+    landing = os.path.join(scratch, "landing")
+    state = os.path.join(scratch, "state")
+    _land(spark, odd, landing, 3)
+    partials = os.path.join(state, "null_profile", "partials")
+    checkpoint = os.path.join(state, "null_profile", "checkpoint")
+    write = Q._partials_sink(partials, Q._null_partial)
+
+    def write_then_fail(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated loss after the partial was written")
+
+    stream = Q.arriving_table(spark, landing, "shop_orders", files_per_batch=1)
+    query = stream.writeStream.foreachBatch(write_then_fail).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    restarted = Q.run_null_profile(spark, Q.arriving_table(spark, landing, "shop_orders", files_per_batch=1), state)
+    assert compare(restarted, odd, Q.STREAMED_NULL_COUNTS_SQL) == []
