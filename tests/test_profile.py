@@ -149,3 +149,33 @@ def test_frequency_shuffle_is_computed_once(spark, sf001):
     profile.collect()
     final = profile._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final
+
+
+def test_full_profile_agrees_with_the_separate_measures(spark, sf001, odd):
+    from dqforge.plans import profiling
+
+    for folder in (sf001, odd):
+        full = {(r.table_name, r.column_name): r for r in profiling.profile_tables(spark, folder, RUN_TIME).collect()}
+        nulls = {(r.table_name, r.column_name): r for r in profiling.profile_nulls(spark, folder).collect()}
+        distinct = {(r.table_name, r.column_name): r for r in profiling.profile_distinct(spark, folder).collect()}
+        bounds = {(r.table_name, r.column_name): r for r in profiling.profile_bounds(spark, folder).collect()}
+        top = {(r.table_name, r.column_name): r for r in profiling.profile_top_values(spark, folder).collect()}
+        assert len(full) == 19 and set(full) == set(nulls)
+        for key, r in full.items():
+            assert (r.null_count, r.null_percentage) == (nulls[key].null_count, nulls[key].null_percentage), key
+            assert r.distinct_count == distinct[key].distinct_count, key
+            assert (r.min_value, r.max_value) == (bounds[key].min_value, bounds[key].max_value), key
+            assert r.value_distribution == top[key].value_distribution, key
+            assert r.profiled_at == RUN_TIME
+
+
+def test_events_profile_renders_fractions_and_doubles(spark, sf001):
+    from dqforge.plans import profiling
+
+    rows = {r.column_name: r for r in profiling.profile_events_shared(spark, sf001, RUN_TIME).collect()}
+    assert set(rows) == {"event_id", "ts", "user_id", "event_type", "value", "props"}
+    ts = rows["ts"]
+    assert "." in ts.min_value and not ts.min_value.endswith("0")
+    events = spark.read.parquet(f"{sf001}/events.parquet")
+    assert rows["event_id"].distinct_count == events.select("event_id").distinct().count()
+    assert rows["props"].min_value is None and rows["value"].min_value is not None
