@@ -61,20 +61,33 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def robust_bounds(frame: DataFrame, support: float = DEFAULT_SUPPORT) -> dict[str, tuple[str, str]]:
-    """Per numeric column, its ``1 - support`` and ``support`` quantiles rendered as text (one aggregate)."""
-    fields = [f for f in frame.schema.fields if isinstance(f.dataType, _NUMERIC)]
-    if not fields:
+def robust_bounds(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPPORT) -> dict[tuple[str, str], tuple[str, str]]:
+    """Per numeric column of each table, its ``1 - support`` and ``support`` quantiles as text.
+
+    One aggregate per table, all in one job; NaN is left out of the quantiles.
+    """
+    parts = []
+    for name, frame in tables.items():
+        fields = [f for f in frame.schema.fields if isinstance(f.dataType, _NUMERIC)]
+        if not fields:
+            continue
+        aggs = []
+        for i, f in enumerate(fields):
+            value = F.col(quoted(f.name))
+            if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+                value = F.when(~F.isnan(value), value)
+            q = F.percentile_approx(value, [1 - support, support], 10_000)
+            aggs += [render(q[0], f.dataType).alias(f"lo{i}"), render(q[1], f.dataType).alias(f"hi{i}")]
+        entries = F.array(
+            *[F.struct(F.lit(f.name).alias("column_name"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi")) for i, f in enumerate(fields)]
+        )
+        parts.append(frame.agg(*aggs).select(F.lit(name).alias("table_name"), F.inline(entries)))
+    if not parts:
         return {}
-    aggs = []
-    for i, f in enumerate(fields):
-        value = F.col(quoted(f.name))
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            value = F.when(~F.isnan(value), value)
-        q = F.percentile_approx(value, [1 - support, support], 10_000)
-        aggs += [render(q[0], f.dataType).alias(f"lo{i}"), render(q[1], f.dataType).alias(f"hi{i}")]
-    row = frame.agg(*aggs).first()
-    return {f.name: (row[f"lo{i}"], row[f"hi{i}"]) for i, f in enumerate(fields) if row[f"lo{i}"] is not None}
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return {(r.table_name, r.column_name): (r.lo, r.hi) for r in result.collect() if r.lo is not None}
 
 
 def candidate_rules(
@@ -183,7 +196,7 @@ def author_rules(tables: Mapping[str, DataFrame], profiled_at, support: float =
     """Profile the tables, propose rules, and measure each proposal on the same tables."""
     profile = P.profile_tables(dict(tables), profiled_at)
     types = {(name, f.name): f.dataType for name, frame in tables.items() for f in frame.schema.fields}
-    bounds = {(name, column): b for name, frame in tables.items() for column, b in robust_bounds(frame, support).items()}
+    bounds = robust_bounds(tables, support)
     rules = candidate_rules(profile, types, bounds, support)
     measured = measure_rules(tables, rules)
     return measured.withColumn(
