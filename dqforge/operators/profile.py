@@ -128,14 +128,15 @@ def _slots(fields: Sequence[T.StructField]) -> tuple[list[T.DataType], list[int]
     return slot_types, slot_of
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``(__col, __s0 .. __sK, __n)``: how often each value occurs in each column.
+def value_counts(frame: DataFrame, columns: Sequence[str] | None = None, by: str | None = None) -> DataFrame:
+    """``([by,] __col, __s0 .. __sK, __n)``: how often each value occurs in each column.
 
     ``__sJ`` holds the value when column ``__col`` groups as slot type J and
     is null otherwise; the group whose slots are all null is the column's
-    null count.
+    null count. With ``by``, counts are kept apart per value of that column
+    (for instance, two versions of a table counted in one shuffle).
     """
-    fields = _columns(frame, columns)
+    fields = [f for f in _columns(frame, columns) if f.name != by]
     slot_types, slot_of = _slots(fields)
     structs = []
     for i, f in enumerate(fields):
@@ -144,9 +145,10 @@ def value_counts(frame: DataFrame, columns: Sequence[str] | None = None) -> Data
         for j, kind in enumerate(slot_types):
             members.append((value if j == slot_of[i] else F.lit(None).cast(kind)).alias(f"__s{j}"))
         structs.append(F.struct(*members))
-    long_form = frame.select(F.explode(F.array(*structs)).alias("__v")).select("__v.*")
+    keep = [F.col(by)] if by else []
+    long_form = frame.select(*keep, F.explode(F.array(*structs)).alias("__v")).select(*([by] if by else []), "__v.*")
     slots = [f"__s{j}" for j in range(len(slot_types))]
-    return long_form.groupBy(_IDX, *slots).agg(F.count(F.lit(1)).alias(_COUNT))
+    return long_form.groupBy(*([by] if by else []), _IDX, *slots).agg(F.count(F.lit(1)).alias(_COUNT))
 
 
 def _value_text(fields: Sequence[T.StructField]) -> Column:
@@ -167,9 +169,11 @@ def _is_null_group(fields: Sequence[T.StructField]) -> Column:
     return test
 
 
-def frequency_stats(frame: DataFrame, counts: DataFrame, columns: Sequence[str] | None = None, bounds: bool = True) -> DataFrame:
-    """Per ``__col``: total rows, nulls, distinct values and typed bounds, from the frequency table."""
-    fields = _columns(frame, columns)
+def frequency_stats(
+    frame: DataFrame, counts: DataFrame, columns: Sequence[str] | None = None, bounds: bool = True, by: str | None = None
+) -> DataFrame:
+    """Per ``[by,] __col``: total rows, nulls, distinct values and typed bounds, from the frequency table."""
+    fields = [f for f in _columns(frame, columns) if f.name != by]
     slot_types, slot_of = _slots(fields)
     is_null = _is_null_group(fields)
     aggs = [
@@ -180,7 +184,7 @@ def frequency_stats(frame: DataFrame, counts: DataFrame, columns: Sequence[str]
     bounded_slots = sorted({slot_of[i] for i, f in enumerate(fields) if has_bounds(f.dataType)}) if bounds else []
     for j in bounded_slots:
         aggs += [F.min(f"__s{j}").alias(f"__min{j}"), F.max(f"__s{j}").alias(f"__max{j}")]
-    stats = counts.groupBy(_IDX).agg(*aggs)
+    stats = counts.groupBy(*([by] if by else []), _IDX).agg(*aggs)
     min_text = max_text = None
     for i, f in enumerate(fields):
         if not (bounds and has_bounds(f.dataType)):
@@ -191,6 +195,7 @@ def frequency_stats(frame: DataFrame, counts: DataFrame, columns: Sequence[str]
         max_text = F.when(F.col(_IDX) == i, hi) if max_text is None else max_text.when(F.col(_IDX) == i, hi)
     none = F.lit(None).cast("string")
     return stats.select(
+        *([by] if by else []),
         _IDX,
         "total_rows",
         "null_count",

@@ -78,16 +78,43 @@ def author_rules_from_profile(spark: SparkSession, folder: str, profiled_at: dt.
     return R.author_rules(retail_tables(spark, folder), profiled_at or D.utc_now())
 
 
-def _change_counts(frame: DataFrame) -> DataFrame:
-    counts = P.value_counts(frame)
-    stats = P.frequency_stats(frame, counts, bounds=False)
-    meta = P.column_metadata(frame)
-    return meta.join(stats, "__col", "left").select(
-        "__col",
-        "column_name",
-        F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("nulls"),
-        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct"),
+def change_counts(clean: DataFrame, defective: DataFrame) -> DataFrame:
+    """Per column: rows, nulls and distinct values of two versions of a table.
+
+    Both versions are tagged and counted in one frequency shuffle.
+    """
+    side = "__side"
+    if clean.sameSemantics(defective):
+        # An unchanged table: count it once and report the same figures for both versions.
+        both = clean.withColumn(side, F.lit(0))
+        counts = P.value_counts(both, by=side)
+        stats = P.frequency_stats(both, counts, bounds=False, by=side)
+        stats = stats.unionByName(stats.withColumn(side, F.lit(1)))
+        return _paired(clean, stats, side)
+    both = clean.withColumn(side, F.lit(0)).unionByName(defective.select(clean.columns).withColumn(side, F.lit(1)))
+    counts = P.value_counts(both, by=side)
+    stats = P.frequency_stats(both, counts, bounds=False, by=side)
+    return _paired(clean, stats, side)
+
+
+def _paired(clean: DataFrame, stats: DataFrame, side: str) -> DataFrame:
+    def pick(measure: str, which: int):
+        return F.coalesce(F.max(F.when(F.col(side) == which, F.col(measure))), F.lit(0)).cast("bigint")
+
+    paired = stats.groupBy("__col").agg(
+        pick("total_rows", 0).alias("rows_clean"),
+        pick("total_rows", 1).alias("rows_defective"),
+        pick("null_count", 0).alias("nulls_clean"),
+        pick("null_count", 1).alias("nulls_defective"),
+        pick("distinct_count", 0).alias("distinct_clean"),
+        pick("distinct_count", 1).alias("distinct_defective"),
+    )
+    zero = F.lit(0).cast("bigint")
+    measures = ["rows_clean", "rows_defective", "nulls_clean", "nulls_defective", "distinct_clean", "distinct_defective"]
+    return (
+        P.column_metadata(clean)
+        .join(paired, "__col", "left")
+        .select("__col", "column_name", *[F.coalesce(F.col(m), zero).alias(m) for m in measures])
     )
 
 
@@ -95,27 +122,16 @@ def profile_diff_clean_vs_defective(spark: SparkSession, folder: str, seed: int
     """Row, null and distinct counts of every column before and after the standard injection."""
     clean = retail_tables(spark, folder)
     run = D.inject_defects(clean, seed=seed)
-    parts = []
-    for name in clean:
-        before = _change_counts(clean[name])
-        after = _change_counts(run.tables[name])
-        parts.append(
-            before.alias("b")
-            .join(after.alias("a"), "__col")
-            .select(
-                F.lit(name).alias("table_name"),
-                F.col("b.column_name").alias("column_name"),
-                F.col("b.rows").alias("rows_clean"),
-                F.col("a.rows").alias("rows_defective"),
-                F.col("b.nulls").alias("nulls_clean"),
-                F.col("a.nulls").alias("nulls_defective"),
-                F.col("b.distinct").alias("distinct_clean"),
-                F.col("a.distinct").alias("distinct_defective"),
-            )
-        )
+    parts = [
+        change_counts(clean[name], run.tables[name]).select(F.lit(name).alias("table_name"), *[c for c in CHANGE_COLUMNS])
+        for name in clean
+    ]
     return union_all(parts)
 
 
+CHANGE_COLUMNS = ["column_name", "rows_clean", "rows_defective", "nulls_clean", "nulls_defective", "distinct_clean", "distinct_defective"]
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered under their names).
 # ---------------------------------------------------------------------------
