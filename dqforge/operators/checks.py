@@ -194,33 +194,79 @@ def flag_rules(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> dict
     }
 
 
-def rule_counts(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> DataFrame:
-    """``(rule_name, table_name, violation_count)`` for the eight defect-type rules.
-
-    Row-level rules share one aggregate per table; the repeated-key and
-    orphan rules count from per-key aggregates, never from row-level joins.
+def rule_tallies(
+    tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet(), marks: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``(rule_name, table_name, violation_count, marked_count)`` for the eight defect-type rules.
+
+    ``marks`` optionally gives, per rule, a row predicate (such as "this row's
+    key is a target of the defect"); ``marked_count`` counts the flagged rows
+    that also satisfy it. Row-level rules of a table share one aggregate; the
+    repeated-key and orphan rules count from per-key aggregates, never from
+    row-level joins, and carry the marks through them.
     """
+    marks = marks or {}
+
+    def mark(rule: str) -> Column:
+        return marks.get(rule, F.lit(False))
+
     orders = tables[rs.orders]
     items = tables[rs.order_items]
     customers = tables[rs.customers]
-    order_rules = orders.agg(
-        F.count_if(rules.null_customer(F.col("customer_id"))).alias("null_customer_id"),
-        F.count_if(rules.shipped_before_order(F.col("shipped_date"), F.col("order_date"))).alias("shipped_before_order"),
-        F.count_if(rules.invalid_status(F.col("status"))).alias("invalid_status"),
-        F.count_if(rules.future_date(F.col("order_date"), rs.as_of)).alias("future_order_date"),
-    )
+    order_rules = {
+        "null_customer_id": rules.null_customer(F.col("customer_id")),
+        "shipped_before_order": rules.shipped_before_order(F.col("shipped_date"), F.col("order_date")),
+        "invalid_status": rules.invalid_status(F.col("status")),
+        "future_order_date": rules.future_date(F.col("order_date"), rs.as_of),
+    }
     parts = [
-        _unstack(order_rules, rs.orders, ["null_customer_id", "shipped_before_order", "invalid_status", "future_order_date"]),
-        _unstack(items.agg(F.count_if(rules.negative_quantity(F.col("quantity"))).alias("negative_quantity")), rs.order_items, ["negative_quantity"]),
-        _unstack(customers.agg(F.count_if(rules.malformed_email(F.col("email"))).alias("malformed_email")), rs.customers, ["malformed_email"]),
-        repeated_keys(orders, "order_id")
-        .agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("duplicate_order_id"))
-        .transform(lambda f: _unstack(f, rs.orders, ["duplicate_order_id"])),
-        orphan_count(orders.where(F.col("customer_id").isNotNull()), "customer_id", customers, "customer_id")
-        .withColumnRenamed("orphan_count", "orphan_customer_id")
-        .transform(lambda f: _unstack(f, rs.orders, ["orphan_customer_id"])),
+        _tally_rows(orders, rs.orders, order_rules, mark),
+        _tally_rows(items, rs.order_items, {"negative_quantity": rules.negative_quantity(F.col("quantity"))}, mark),
+        _tally_rows(customers, rs.customers, {"malformed_email": rules.malformed_email(F.col("email"))}, mark),
     ]
-    return _union(parts)
+    per_order = orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(mark("duplicate_order_id")).alias("__m")
+    )
+    parts.append(
+        per_order.where(F.col("__n") > 1)
+        .agg(F.sum("__n").alias("violation_count"), F.sum("__m").alias("marked_count"))
+        .select(F.lit("duplicate_order_id").alias("rule_name"), F.lit(rs.orders).alias("table_name"), "violation_count", "marked_count")
+    )
+    per_customer = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("__n"), F.count_if(mark("orphan_customer_id")).alias("__m"))
+    )
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    parts.append(
+        per_customer.join(known, "customer_id", "left_anti")
+        .agg(F.sum("__n").alias("violation_count"), F.sum("__m").alias("marked_count"))
+        .select(F.lit("orphan_customer_id").alias("rule_name"), F.lit(rs.orders).alias("table_name"), "violation_count", "marked_count")
+    )
+    result = _union(parts)
+    return result.select(
+        "rule_name",
+        "table_name",
+        F.coalesce(F.col("violation_count"), F.lit(0)).cast("bigint").alias("violation_count"),
+        F.coalesce(F.col("marked_count"), F.lit(0)).cast("bigint").alias("marked_count"),
+    )
+
+
+def _tally_rows(frame: DataFrame, table_name: str, predicates: Mapping[str, Column], mark) -> DataFrame:
+    aggs = []
+    for name, predicate in predicates.items():
+        aggs += [F.count_if(predicate).alias(name), F.count_if(predicate & mark(name)).alias(f"{name}__m")]
+    entries = F.array(
+        *[F.struct(F.lit(n).alias("rule_name"), F.col(n).alias("violation_count"), F.col(f"{n}__m").alias("marked_count")) for n in predicates]
+    )
+    return frame.agg(*aggs).select(F.inline(entries)).select(
+        "rule_name", F.lit(table_name).alias("table_name"), "violation_count", "marked_count"
+    )
+
+
+def rule_counts(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> DataFrame:
+    """``(rule_name, table_name, violation_count)`` for the eight defect-type rules."""
+    return rule_tallies(tables, rs).drop("marked_count")
 
 
 def rule_violations(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> DataFrame:
@@ -232,11 +278,6 @@ def rule_violations(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) ->
     return _union(parts)
 
 
-def _unstack(wide: DataFrame, table_name: str, names: Sequence[str]) -> DataFrame:
-    entries = F.array(*[F.struct(F.lit(n).alias("rule_name"), F.col(n).cast("bigint").alias("violation_count")) for n in names])
-    return wide.select(F.inline(entries)).select("rule_name", F.lit(table_name).alias("table_name"), "violation_count")
-
-
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     result = parts[0]
     for part in parts[1:]:

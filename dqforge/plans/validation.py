@@ -107,35 +107,25 @@ def inject_then_check(spark: SparkSession, folder: str, seed: int = SEED) -> Dat
 
 
 def rule_detection_by_defect(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """Per injected defect: its measured rows, and rows its rule flags before, after and on its targets."""
+    """Per injected defect: its measured rows, and rows its rule flags before, after and on its targets.
+
+    The rule of each defect is tallied on the defective tables together with
+    its count on that defect's targets, so each table is read once per kind
+    of rule rather than once per defect.
+    """
     clean = retail_tables(spark, folder, ("customers", "shop_orders", "order_items"))
     run = D.inject_defects(clean, seed=seed)
+    marks = {spec.defect_type: run.targets[spec.defect_id].hit(spec.key) for spec in run.specs}
     before = C.rule_counts(clean).select("rule_name", F.col("violation_count").alias("violations_clean"))
-    after = C.rule_counts(run.tables).select("rule_name", F.col("violation_count").alias("violations_defective"))
-    flagged = C.flag_rules(run.tables)
-    on_targets = []
-    for spec in run.specs:
-        _, rows, _ = flagged[spec.defect_type]
-        on_targets.append(
-            rows.agg(F.count_if(run.targets[spec.defect_id].hit(spec.key)).alias("flagged_targets")).select(
-                F.lit(spec.defect_type).alias("rule_name"), "flagged_targets"
-            )
-        )
+    after = C.rule_tallies(run.tables, marks=marks).select(
+        "rule_name", F.col("violation_count").alias("violations_defective"), F.col("marked_count").alias("flagged_targets")
+    )
     scored = run.manifest.select("defect_id", "defect_type", "affected_row_count")
     return (
         scored.join(before, scored.defect_type == before.rule_name)
         .drop("rule_name")
         .join(after, scored.defect_type == after.rule_name)
-        .drop("rule_name")
-        .join(union_all(on_targets), scored.defect_type == F.col("rule_name"))
-        .select(
-            "defect_id",
-            "defect_type",
-            "affected_row_count",
-            "violations_clean",
-            "violations_defective",
-            F.col("flagged_targets").cast("bigint").alias("flagged_targets"),
-        )
+        .select("defect_id", "defect_type", "affected_row_count", "violations_clean", "violations_defective", "flagged_targets")
     )
 
 
