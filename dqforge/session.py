@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "dqforge", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app_name: str = "dqforge", cores: str = "*", shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A local session configured the way the library expects to run.
 
     On a cluster, build the session with the cluster's own settings instead;
@@ -19,6 +19,7 @@ def local_session(app_name: str = "dqforge", cores: str = "*", shuffle_partition
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
