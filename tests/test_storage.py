@@ -119,3 +119,23 @@ def test_load_raw_tables_rejects_a_changed_layout(spark, scratch):
     )
     with pytest.raises(S.SchemaMismatch, match="bad.*customer_id"):
         S.read_declared(spark, folder, "bad", schemas.CUSTOMERS)
+
+
+def test_stored_copies_and_snapshot_equal_the_in_memory_results(spark, scratch, odd):
+    from dqforge.operators import defects as D
+    from dqforge.operators import profile as P
+
+    namespace = _namespace(spark, scratch)
+    _stage_history(spark, odd, namespace)
+    tables = retail_tables(spark, odd)
+    manifest = storage.run_injection(spark, tables, namespace, run_time=RUN_TIME)
+    expected = D.inject_defects(tables, run_time=RUN_TIME)
+    for name in tables:
+        stored = spark.table(f"{namespace}.{name}_defective")
+        assert stored.schema.simpleString() == expected.tables[name].schema.simpleString()
+        assert A.multiset_difference(expected.tables[name], stored).first().asDict() == {"rows_removed": 0, "rows_added": 0}
+    assert sorted(manifest.collect()) == sorted(expected.manifest.collect())
+    names = [f"{n}_defective" for n in tables]
+    snapshot = storage.profile_stored_tables(spark, namespace, names, RUN_TIME)
+    direct = P.profile_tables({n: spark.table(f"{namespace}.{n}") for n in names}, RUN_TIME)
+    assert sorted(map(str, snapshot.collect())) == sorted(map(str, direct.collect()))
