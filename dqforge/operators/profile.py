@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqforge.functions.literal import literal_rows
-from dqforge.functions.render import groupable, has_bounds, is_floating, render
+from dqforge.functions.render import groupable, has_bounds, render
 from dqforge.functions.rules import ntz_literal
 from dqforge.sources import schemas
 
@@ -398,7 +398,6 @@ __all__ = [
     "distinct_counts",
     "frequency_stats",
     "heavy_hitters",
-    "is_floating",
     "profile_table",
     "profile_tables",
     "summary",
