@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 class SchemaMismatch(ValueError):
     """A stored table does not have the columns or types it is declared with."""
 
@@ -152,6 +151,9 @@ def widen_stored_table(spark: SparkSession, namespace: str, name: str, target: T
         raise SchemaMismatch(f"table {name}: stored columns are not a prefix of the new layout")
     needs_widening = any(current_by_name[f].dataType != target[f].dataType for f in current_by_name)
     if needs_widening:
+        if _table_detail(spark, full, "Type", "MANAGED").upper() != "EXTERNAL":
+            # Re-registering a managed table would delete its files; only external ones are re-declared.
+            raise SchemaMismatch(f"table {name}: widening column types needs an external table; {full} is managed")
         location = _table_path(spark, full)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in target.fields)
         provider = _table_provider(spark, full)
@@ -185,11 +187,14 @@ def _table_path(spark: SparkSession, full: str) -> str:
 
 
 def _table_provider(spark: SparkSession, full: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
-    for r in rows:
-        if r[0] == "Provider":
+    return _table_detail(spark, full, "Provider", "parquet")
+
+
+def _table_detail(spark: SparkSession, full: str, field: str, default: str) -> str:
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect():
+        if r[0] == field:
             return r[1]
-    return "parquet"
+    return default
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:

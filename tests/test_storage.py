@@ -139,3 +139,15 @@ def test_stored_copies_and_snapshot_equal_the_in_memory_results(spark, scratch,
     snapshot = storage.profile_stored_tables(spark, namespace, names, RUN_TIME)
     direct = P.profile_tables({n: spark.table(f"{namespace}.{n}") for n in names}, RUN_TIME)
     assert sorted(map(str, snapshot.collect())) == sorted(map(str, direct.collect()))
+
+
+def test_widening_refuses_a_managed_table(spark, scratch):
+    import pytest
+
+    name = f"t_managed_{uuid.uuid4().hex[:8]}"
+    S.ensure_namespace(spark, name, f"{scratch}/{name}")
+    spark.createDataFrame([(1,)], "affected_row_count int").write.saveAsTable(f"{name}.m")
+    target = spark.createDataFrame([], "affected_row_count bigint").schema
+    with pytest.raises(S.SchemaMismatch, match="managed"):
+        S.widen_stored_table(spark, name, "m", target)
+    assert spark.table(f"{name}.m").count() == 1
