@@ -151,3 +151,37 @@ def test_widening_refuses_a_managed_table(spark, scratch):
     with pytest.raises(S.SchemaMismatch, match="managed"):
         S.widen_stored_table(spark, name, "m", target)
     assert spark.table(f"{name}.m").count() == 1
+
+
+def test_append_creates_the_manifest_table_when_missing(spark, scratch, odd):
+    from dqforge.operators import defects as D
+
+    namespace = _namespace(spark, scratch)
+    manifest = D.inject_defects(retail_tables(spark, odd, ("customers", "shop_orders", "order_items")), run_time=RUN_TIME).manifest
+    stored = storage.append_manifest(spark, manifest, namespace)
+    assert stored.count() == 8 and stored.columns == schemas.MANIFEST_STORED.fieldNames()
+
+
+def test_generation_fails_before_writing_when_a_size_is_zero(spark, scratch):
+    import pytest
+
+    from dqforge.plans import generation
+
+    folder = f"{scratch}/input"
+    spark.createDataFrame([], schemas.CUSTOMERS).write.parquet(f"{folder}/customers.parquet")
+    for name, schema in (("shop_orders", schemas.ORDERS), ("order_items", schemas.ORDER_ITEMS), ("payments", schemas.PAYMENTS)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    namespace = f"t_gen_{uuid.uuid4().hex[:8]}"
+    with pytest.raises(ValueError, match="positive"):
+        generation.generate_clean_dataset(spark, folder, namespace=namespace)
+    assert not spark.catalog.databaseExists(namespace)
+
+
+def test_declared_layout_rejects_reordered_columns(spark, scratch):
+    import pytest
+
+    spark.createDataFrame([(1, "x", "a", None)], "customer_id bigint, country string, email string, created_at timestamp_ntz").write.parquet(
+        f"{scratch}/customers.parquet"
+    )
+    with pytest.raises(S.SchemaMismatch, match="customers.*email.*position"):
+        S.read_declared(spark, scratch, "customers", schemas.CUSTOMERS)
