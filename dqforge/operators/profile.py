@@ -252,12 +252,24 @@ def profile_table(
     profiled_at: dt.datetime,
     columns: Sequence[str] | None = None,
     k: int = TOP_K,
+    batch_columns: int | None = None,
 ) -> DataFrame:
     """The full profile of one table, one row per column, in the ``schemas.PROFILE`` layout.
 
     Scans the table once: everything comes from the frequency table. An empty
     table gives zero counts, 0.0 percent, null bounds and an empty list.
+    With ``batch_columns``, a wide table is profiled in groups of that many
+    columns: each group is its own, smaller frequency shuffle (one more scan
+    per group), and the rows are the same as in one pass.
     """
+    names = [f.name for f in _columns(frame, columns)]
+    if batch_columns and len(names) > batch_columns:
+        groups = [names[i : i + batch_columns] for i in range(0, len(names), batch_columns)]
+        parts = [profile_table(frame, table_name, profiled_at, group, k) for group in groups]
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
     counts = value_counts(frame, columns)
     stats = frequency_stats(frame, counts, columns)
     top = top_values(frame, counts, columns, k)
@@ -294,9 +306,11 @@ def profile_table(
     )
 
 
-def profile_tables(frames: dict[str, DataFrame], profiled_at: dt.datetime, k: int = TOP_K) -> DataFrame:
+def profile_tables(
+    frames: dict[str, DataFrame], profiled_at: dt.datetime, k: int = TOP_K, batch_columns: int | None = None
+) -> DataFrame:
     """Profiles of several tables in one result; a table's rows do not depend on the others."""
-    parts = [profile_table(frame, name, profiled_at, k=k) for name, frame in frames.items()]
+    parts = [profile_table(frame, name, profiled_at, k=k, batch_columns=batch_columns) for name, frame in frames.items()]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -179,3 +179,11 @@ def test_events_profile_renders_fractions_and_doubles(spark, sf001):
     events = spark.read.parquet(f"{sf001}/events.parquet")
     assert rows["event_id"].distinct_count == events.select("event_id").distinct().count()
     assert rows["props"].min_value is None and rows["value"].min_value is not None
+
+
+def test_column_batches_give_the_same_rows(spark, odd):
+    frame = spark.read.parquet(f"{odd}/shop_orders.parquet")
+    whole = sorted(map(str, P.profile_table(frame, "shop_orders", RUN_TIME).collect()))
+    batched = sorted(map(str, P.profile_table(frame, "shop_orders", RUN_TIME, batch_columns=4).collect()))
+    subset = {r.column_name for r in P.profile_table(frame, "shop_orders", RUN_TIME, columns=["status", "order_id"]).collect()}
+    assert whole == batched and subset == {"status", "order_id"}
