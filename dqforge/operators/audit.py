@@ -32,6 +32,23 @@ def multiset_difference(given: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_rows(frame: DataFrame) -> DataFrame:
+    """One row: ``total_rows, distinct_rows, duplicate_rows, duplicate_groups, max_copies``.
+
+    Whole rows are grouped (nulls equal nulls, every NaN one value); partial
+    aggregation collapses repeated copies before the shuffle. ``duplicate_rows``
+    counts the copies beyond the first of each row.
+    """
+    groups = frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return groups.agg(
+        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.count_if(F.col("__copies") > 1).cast("bigint").alias("duplicate_groups"),
+        F.coalesce(F.max("__copies"), F.lit(0)).cast("bigint").alias("max_copies"),
+    )
+
+
 def _deterministic(frame: DataFrame) -> bool:
     return bool(frame._jdf.queryExecution().analyzed().deterministic())
 

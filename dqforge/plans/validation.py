@@ -143,6 +143,14 @@ def manifest_diff_audit(spark: SparkSession, folder: str, seed: int = SEED) -> D
     )
 
 
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per retail table: rows, distinct whole rows, exact duplicate rows, duplicated groups and most copies of one row."""
+    parts = [
+        A.duplicate_rows(frame).select(F.lit(name).alias("table_name"), "*") for name, frame in retail_tables(spark, folder).items()
+    ]
+    return union_all(parts)
+
+
 def manifest_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run id of the stored manifest history: rows, batches, duplicates and time range."""
     return A.manifest_run_summary(table(spark, folder, "injected_defects"))
@@ -318,6 +326,14 @@ MANIFEST_DIFF_SQL = (
     f"UNION ALL SELECT 'payments', {_multiset_diff_sql('payments', 'payments')}, CAST(0 AS BIGINT)"
 )
 
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows, CAST(count(*) AS BIGINT) AS distinct_rows, "
+    f"CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_rows, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_groups, "
+    f"CAST(coalesce(max(n), 0) AS BIGINT) AS max_copies FROM (SELECT count(*) AS n FROM {t} GROUP BY {', '.join(schema.fieldNames())})"
+    for t, schema in schemas.RAW_TABLES.items()
+    if t != "injected_defects"
+)
+
 MANIFEST_RUN_SUMMARY_SQL = (
     "WITH g AS (SELECT defect_id, table_name, column_name, defect_type, affected_row_count, injection_run_id, injected_at, count(*) AS copies "
     "FROM injected_defects GROUP BY ALL) "
