@@ -187,3 +187,26 @@ def test_column_batches_give_the_same_rows(spark, odd):
     batched = sorted(map(str, P.profile_table(frame, "shop_orders", RUN_TIME, batch_columns=4).collect()))
     subset = {r.column_name for r in P.profile_table(frame, "shop_orders", RUN_TIME, columns=["status", "order_id"]).collect()}
     assert whole == batched and subset == {"status", "order_id"}
+
+
+def test_sketches_accept_every_column_type(spark):
+    schema = T.StructType(
+        [
+            T.StructField("m", T.MapType(T.StringType(), T.IntegerType())),
+            T.StructField("arr", T.ArrayType(T.FloatType())),
+            T.StructField("st", T.StructType([T.StructField("x", T.IntegerType())])),
+            T.StructField("bin", T.BinaryType()),
+            T.StructField("flag", T.BooleanType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("dec", T.DecimalType(10, 2)),
+            T.StructField("ts", T.TimestampType()),
+        ]
+    )
+    row = ({"a": 1}, [1.0], Row(x=1), bytearray(b"\x01"), True, dt.date(2024, 1, 2), decimal.Decimal("1.50"), dt.datetime(2024, 1, 1))
+    frame = spark.createDataFrame([row] * 50 + [(None,) * 8] * 50, schema)
+    distinct = {r.column_name: r.approx_distinct_count for r in P.approx_distinct(frame).collect()}
+    assert distinct == {c: 1 for c in frame.columns}
+    hitters = {(r.column_name, r.value): r.approx_count for r in P.heavy_hitters(frame).collect()}
+    for column in frame.columns:
+        assert hitters[(column, "<NULL>")] == 50
+    assert hitters[("flag", "true")] == 50 and hitters[("dec", "1.50")] == 50 and hitters[("bin", "01")] == 50
