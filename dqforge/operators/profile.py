@@ -128,6 +128,31 @@ def _slots(fields: Sequence[T.StructField]) -> tuple[list[T.DataType], list[int]
     return slot_types, slot_of
 
 
+def _long_form(
+    frame: DataFrame,
+    fields: Sequence[T.StructField],
+    offset: int,
+    slot_types: Sequence[T.DataType],
+    slot_of: Sequence[int],
+    by: str | None = None,
+) -> DataFrame:
+    """``([by,] __col, __s0 .. __sK)``: one row per value of each of ``fields``, numbered from ``offset``."""
+    structs = []
+    for i, f in enumerate(fields):
+        value, _ = groupable(_ref(f.name), f.dataType)
+        members = [F.lit(offset + i).alias(_IDX)]
+        for j, kind in enumerate(slot_types):
+            members.append((value if j == slot_of[offset + i] else F.lit(None).cast(kind)).alias(f"__s{j}"))
+        structs.append(F.struct(*members))
+    keep = [F.col(by)] if by else []
+    return frame.select(*keep, F.explode(F.array(*structs)).alias("__v")).select(*([by] if by else []), "__v.*")
+
+
+def _count_values(long_form: DataFrame, slot_count: int, by: str | None = None) -> DataFrame:
+    slots = [f"__s{j}" for j in range(slot_count)]
+    return long_form.groupBy(*([by] if by else []), _IDX, *slots).agg(F.count(F.lit(1)).alias(_COUNT))
+
+
 def value_counts(frame: DataFrame, columns: Sequence[str] | None = None, by: str | None = None) -> DataFrame:
     """``([by,] __col, __s0 .. __sK, __n)``: how often each value occurs in each column.
 
@@ -138,17 +163,7 @@ def value_counts(frame: DataFrame, columns: Sequence[str] | None = None, by: str
     """
     fields = [f for f in _columns(frame, columns) if f.name != by]
     slot_types, slot_of = _slots(fields)
-    structs = []
-    for i, f in enumerate(fields):
-        value, _ = groupable(_ref(f.name), f.dataType)
-        members = [F.lit(i).alias(_IDX)]
-        for j, kind in enumerate(slot_types):
-            members.append((value if j == slot_of[i] else F.lit(None).cast(kind)).alias(f"__s{j}"))
-        structs.append(F.struct(*members))
-    keep = [F.col(by)] if by else []
-    long_form = frame.select(*keep, F.explode(F.array(*structs)).alias("__v")).select(*([by] if by else []), "__v.*")
-    slots = [f"__s{j}" for j in range(len(slot_types))]
-    return long_form.groupBy(*([by] if by else []), _IDX, *slots).agg(F.count(F.lit(1)).alias(_COUNT))
+    return _count_values(_long_form(frame, fields, 0, slot_types, slot_of, by), len(slot_types), by)
 
 
 def _value_text(fields: Sequence[T.StructField]) -> Column:
@@ -173,7 +188,10 @@ def frequency_stats(
     frame: DataFrame, counts: DataFrame, columns: Sequence[str] | None = None, bounds: bool = True, by: str | None = None
 ) -> DataFrame:
     """Per ``[by,] __col``: total rows, nulls, distinct values and typed bounds, from the frequency table."""
-    fields = [f for f in _columns(frame, columns) if f.name != by]
+    return _field_stats([f for f in _columns(frame, columns) if f.name != by], counts, bounds, by)
+
+
+def _field_stats(fields: Sequence[T.StructField], counts: DataFrame, bounds: bool = True, by: str | None = None) -> DataFrame:
     slot_types, slot_of = _slots(fields)
     is_null = _is_null_group(fields)
     aggs = [
@@ -212,7 +230,10 @@ def top_values(frame: DataFrame, counts: DataFrame, columns: Sequence[str] | Non
     the null group first; null is labelled ``<NULL>`` only after ranking, so a
     stored ``"<NULL>"`` string stays a separate entry.
     """
-    fields = _columns(frame, columns)
+    return _field_top_values(_columns(frame, columns), counts, k)
+
+
+def _field_top_values(fields: Sequence[T.StructField], counts: DataFrame, k: int = TOP_K) -> DataFrame:
     texted = counts.select(_IDX, _COUNT, _value_text(fields).alias(_TEXT))
     rank = F.row_number().over(Window.partitionBy(_IDX).orderBy(F.col(_COUNT).desc(), F.col(_TEXT).asc_nulls_first()))
     ranked = texted.withColumn("__rank", rank).where(F.col("__rank") <= k)
@@ -265,58 +286,84 @@ def profile_table(
     names = [f.name for f in _columns(frame, columns)]
     if batch_columns and len(names) > batch_columns:
         groups = [names[i : i + batch_columns] for i in range(0, len(names), batch_columns)]
-        parts = [profile_table(frame, table_name, profiled_at, group, k) for group in groups]
+        parts = [_profile_columns([(table_name, frame, group)], profiled_at, k) for group in groups]
         result = parts[0]
         for part in parts[1:]:
             result = result.unionByName(part)
         return result
-    counts = value_counts(frame, columns)
-    stats = frequency_stats(frame, counts, columns)
-    top = top_values(frame, counts, columns, k)
-    meta = column_metadata(frame, columns)
+    return _profile_columns([(table_name, frame, names)], profiled_at, k)
+
+
+def profile_tables(
+    frames: dict[str, DataFrame], profiled_at: dt.datetime, k: int = TOP_K, batch_columns: int | None = None
+) -> DataFrame:
+    """Profiles of several tables in one result; a table's rows do not depend on the others.
+
+    The tables' long forms are unioned, with columns numbered across all
+    tables, and counted in one frequency shuffle; every column's figures
+    still come only from its own table's rows.
+    """
+    if batch_columns:
+        parts = [profile_table(frame, name, profiled_at, k=k, batch_columns=batch_columns) for name, frame in frames.items()]
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
+    return _profile_columns([(name, frame, frame.columns) for name, frame in frames.items()], profiled_at, k)
+
+
+def _profile_columns(
+    tables: Sequence[tuple[str, DataFrame, Sequence[str]]], profiled_at: dt.datetime, k: int
+) -> DataFrame:
+    """Profile rows for the given columns of one or more tables, from one frequency shuffle."""
+    owners, fields, starts = [], [], []
+    for name, frame, columns in tables:
+        starts.append(len(fields))
+        chosen = _columns(frame, columns)
+        fields.extend(chosen)
+        owners.extend([name] * len(chosen))
+    slot_types, slot_of = _slots(fields)
+    long_forms = [
+        _long_form(frame, _columns(frame, columns), start, slot_types, slot_of)
+        for (name, frame, columns), start in zip(tables, starts)
+    ]
+    long_form = long_forms[0]
+    for part in long_forms[1:]:
+        long_form = long_form.unionByName(part)
+    counts = _count_values(long_form, len(slot_types))
+    stats = _field_stats(fields, counts)
+    top = _field_top_values(fields, counts, k)
+    spark = tables[0][1].sparkSession
+    meta = literal_rows(
+        spark,
+        [(i, owners[i], f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        T.StructType(
+            [
+                T.StructField(_IDX, T.IntegerType()),
+                T.StructField("table_name", T.StringType()),
+                T.StructField("column_name", T.StringType()),
+                T.StructField("data_type", T.StringType()),
+            ]
+        ),
+    )
     empty = F.array().cast(T.ArrayType(schemas.VALUE_COUNT))
     joined = meta.join(stats, _IDX, "left").join(top, _IDX, "left")
     # A non-empty table has frequency rows for every column; an empty one has none.
-    rows = F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint")
-    nulls = F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint")
-    out = joined.select(
-        _IDX,
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        "data_type",
-        rows.alias("total_rows"),
-        nulls.alias("null_count"),
-        "distinct_count",
-        "min_value",
-        "max_value",
-        F.coalesce(F.col("value_distribution"), empty).alias("value_distribution"),
-    )
-    return out.select(
+    return joined.select(
         "table_name",
         "column_name",
         "data_type",
-        "total_rows",
-        "null_count",
-        _percentage(F.col("null_count"), F.col("total_rows")).alias("null_percentage"),
+        F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("null_count"),
+        _percentage(F.coalesce(F.col("null_count"), F.lit(0)), F.coalesce(F.col("total_rows"), F.lit(0))).alias("null_percentage"),
         F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
         "min_value",
         "max_value",
-        "value_distribution",
+        F.coalesce(F.col("value_distribution"), empty).alias("value_distribution"),
         ntz_literal(profiled_at).alias("profiled_at"),
     )
 
 
-def profile_tables(
-    frames: dict[str, DataFrame], profiled_at: dt.datetime, k: int = TOP_K, batch_columns: int | None = None
-) -> DataFrame:
-    """Profiles of several tables in one result; a table's rows do not depend on the others."""
-    parts = [profile_table(frame, name, profiled_at, k=k, batch_columns=batch_columns) for name, frame in frames.items()]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 # ---------------------------------------------------------------------------
 # Approximate profiles for very large tables: one pass, bounded memory.
 # ---------------------------------------------------------------------------
