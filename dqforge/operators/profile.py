@@ -312,10 +312,12 @@ def profile_tables(
     return _profile_columns([(name, frame, frame.columns) for name, frame in frames.items()], profiled_at, k)
 
 
-def _profile_columns(
-    tables: Sequence[tuple[str, DataFrame, Sequence[str]]], profiled_at: dt.datetime, k: int
-) -> DataFrame:
-    """Profile rows for the given columns of one or more tables, from one frequency shuffle."""
+def _shared_counts(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]):
+    """Fields, per-column metadata and one frequency table for columns of several tables.
+
+    Columns are numbered across all tables; the tables' long forms are
+    unioned and counted in a single shuffle.
+    """
     owners, fields, starts = [], [], []
     for name, frame, columns in tables:
         starts.append(len(fields))
@@ -331,11 +333,8 @@ def _profile_columns(
     for part in long_forms[1:]:
         long_form = long_form.unionByName(part)
     counts = _count_values(long_form, len(slot_types))
-    stats = _field_stats(fields, counts)
-    top = _field_top_values(fields, counts, k)
-    spark = tables[0][1].sparkSession
     meta = literal_rows(
-        spark,
+        tables[0][1].sparkSession,
         [(i, owners[i], f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
         T.StructType(
             [
@@ -346,6 +345,16 @@ def _profile_columns(
             ]
         ),
     )
+    return fields, meta, counts
+
+
+def _profile_columns(
+    tables: Sequence[tuple[str, DataFrame, Sequence[str]]], profiled_at: dt.datetime, k: int
+) -> DataFrame:
+    """Profile rows for the given columns of one or more tables, from one frequency shuffle."""
+    fields, meta, counts = _shared_counts(tables)
+    stats = _field_stats(fields, counts)
+    top = _field_top_values(fields, counts, k)
     empty = F.array().cast(T.ArrayType(schemas.VALUE_COUNT))
     joined = meta.join(stats, _IDX, "left").join(top, _IDX, "left")
     # A non-empty table has frequency rows for every column; an empty one has none.
@@ -364,6 +373,25 @@ def _profile_columns(
     )
 
 
+def distinct_counts_of(frames: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, column_name, distinct_count)`` for every column of several tables, one shuffle."""
+    fields, meta, counts = _shared_counts([(name, frame, frame.columns) for name, frame in frames.items()])
+    stats = counts.where(~_is_null_group(fields)).groupBy(_IDX).agg(F.count(F.lit(1)).alias("distinct_count"))
+    return meta.join(stats, _IDX, "left").select(
+        "table_name", "column_name", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count")
+    )
+
+
+def value_distributions_of(frames: dict[str, DataFrame], k: int = TOP_K) -> DataFrame:
+    """``(table_name, column_name, value_distribution)`` for every column of several tables, one shuffle."""
+    fields, meta, counts = _shared_counts([(name, frame, frame.columns) for name, frame in frames.items()])
+    top = _field_top_values(fields, counts, k)
+    empty = F.array().cast(T.ArrayType(schemas.VALUE_COUNT))
+    return meta.join(top, _IDX, "left").select(
+        "table_name", "column_name", F.coalesce(F.col("value_distribution"), empty).alias("value_distribution")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Approximate profiles for very large tables: one pass, bounded memory.
 # ---------------------------------------------------------------------------

@@ -35,7 +35,7 @@ def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct non-null values of every column of the retail tables."""
-    return _per_table(retail_tables(spark, folder), P.distinct_counts)
+    return P.distinct_counts_of(retail_tables(spark, folder))
 
 
 def profile_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def profile_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent values of every column of the retail tables."""
-    return _per_table(retail_tables(spark, folder), P.value_distribution)
+    return P.value_distributions_of(retail_tables(spark, folder))
 
 
 def profile_table(spark: SparkSession, folder: str, name: str = "shop_orders", profiled_at: dt.datetime | None = None) -> DataFrame:
