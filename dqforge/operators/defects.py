@@ -210,16 +210,25 @@ def affected_counts(
 ) -> DataFrame:
     """``(defect_id, affected_row_count)``: input rows whose key is a target of each defect.
 
-    One aggregate per table covers all of that table's defects.
+    One aggregate per table and key covers all of its defects. The rows are
+    first narrowed to the envelope of those defects' key intervals, a range
+    that reaches the Parquet scan, so row groups outside every interval are
+    skipped; a table whose slices are all empty is not read at all.
     """
-    by_table: dict[str, list[DefectSpec]] = {}
+    groups: dict[tuple[str, str], list[DefectSpec]] = {}
     for spec in specs:
-        by_table.setdefault(spec.table, []).append(spec)
+        groups.setdefault((spec.table, spec.key), []).append(spec)
     parts = []
-    for table, members in by_table.items():
-        counted = tables[table].agg(
-            *[F.count_if(targets[s.defect_id].hit(s.key)).alias(s.defect_id) for s in members]
-        )
+    for (table, key), members in groups.items():
+        chosen = [targets[s.defect_id] for s in members if not targets[s.defect_id].empty]
+        frame = tables[table]
+        if chosen:
+            low = min(c.first_key for c in chosen)
+            high = max(c.last_key for c in chosen)
+            frame = frame.where(F.col(key).between(F.lit(low), F.lit(high)))
+        else:
+            frame = frame.limit(0)
+        counted = frame.agg(*[F.count_if(targets[s.defect_id].hit(s.key)).alias(s.defect_id) for s in members])
         entries = F.array(*[F.struct(F.lit(s.defect_id).alias("defect_id"), F.col(s.defect_id).alias("affected_row_count")) for s in members])
         parts.append(counted.select(F.inline(entries)))
     result = parts[0]

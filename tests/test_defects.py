@@ -105,3 +105,10 @@ def test_unchanged_table_is_equal_without_a_shuffle(spark, odd):
     assert "Exchange" not in same._jdf.queryExecution().executedPlan().toString()
     changed = A.multiset_difference(tables["payments"], tables["payments"].limit(10))
     assert changed.first().rows_removed == tables["payments"].count() - 10
+
+
+def test_manifest_scan_is_narrowed_to_the_target_keys(spark, sf001):
+    tables = retail_tables(spark, sf001, ("customers", "shop_orders", "order_items"))
+    result = D.inject_defects(tables, run_time=RUN_TIME)
+    plan = result.manifest._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_id" in plan and "GreaterThanOrEqual(customer_id" in plan
