@@ -231,7 +231,9 @@ def key_at_rank(frame: DataFrame, key: str, rank: int, summary: list[tuple[int,
             if local + 1 <= SMALL_LIMIT:
                 row = smallest_distinct(inside, key, local + 1).orderBy(F.col(_KEY).desc()).first()
                 return row[_KEY]
-            return key_at_rank(inside, key, local, range_summary(inside, key))
+            # The range's distinct count is known, so its sub-ranges are sized without counting rows again.
+            sub_ranges = min(MAX_RANGES, max(64, -(-n // (SMALL_LIMIT // 2))))
+            return key_at_rank(inside, key, local, range_summary(inside, key, sub_ranges))
         seen += n
     return None
 

@@ -122,3 +122,13 @@ def test_long_slice_positions_are_numbered_in_ranges(spark):
     rows = K.slice_keys(frame, "k", chosen, small_limit=400).collect()
     got = sorted((r.position, r.k) for r in rows)
     assert got == list(enumerate(_brute(values, 3_000, 1_000)))
+
+
+def test_rank_lookup_recurses_into_wide_ranges(spark, monkeypatch):
+    frame, values = _keys_frame(spark)
+    summary = K.range_summary(frame, "k", ranges=2)
+    monkeypatch.setattr(K, "SMALL_LIMIT", 200)
+    ordered = sorted({v for v in values if v is not None})
+    for rank in (0, 1_234, len(ordered) - 1):
+        assert K.key_at_rank(frame, "k", rank, summary) == ordered[rank]
+    assert K.key_at_rank(frame, "k", len(ordered), summary) is None
