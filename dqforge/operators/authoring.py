@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqforge.functions.frames import union_all
 from dqforge.functions.render import render
 from dqforge.functions.rules import EMAIL_PATTERN
 from dqforge.operators import profile as P
@@ -84,9 +85,7 @@ def robust_bounds(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPP
         parts.append(frame.agg(*aggs).select(F.lit(name).alias("table_name"), F.inline(entries)))
     if not parts:
         return {}
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    result = union_all(parts)
     return {(r.table_name, r.column_name): (r.lo, r.hi) for r in result.collect() if r.lo is not None}
 
 
@@ -186,9 +185,7 @@ def measure_rules(tables: Mapping[str, DataFrame], rules: list[Rule]) -> DataFra
                     F.col("failing_rows").cast("bigint").alias("failing_rows"),
                 )
             )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    result = union_all(parts)
     return result
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqforge.functions import rules
+from dqforge.functions.frames import union_all
 
 # ---------------------------------------------------------------------------
 # Row counts and previews.
@@ -28,7 +29,7 @@ from dqforge.functions import rules
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)``: every row counted, duplicates and nulls included."""
     parts = [frame.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, frame in tables.items()]
-    return _union(parts)
+    return union_all(parts)
 
 
 def preview_rows(frame: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -101,7 +102,7 @@ def check_orphans(tables: Mapping[str, DataFrame], relationships: Sequence[Relat
                 "orphan_count",
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def list_orphan_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship] = RETAIL_RELATIONSHIPS) -> DataFrame:
@@ -112,7 +113,7 @@ def list_orphan_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Re
         )
         for r in relationships
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 # ---------------------------------------------------------------------------
@@ -243,7 +244,7 @@ def rule_tallies(
         .agg(F.sum("__n").alias("violation_count"), F.sum("__m").alias("marked_count"))
         .select(F.lit("orphan_customer_id").alias("rule_name"), F.lit(rs.orders).alias("table_name"), "violation_count", "marked_count")
     )
-    result = _union(parts)
+    result = union_all(parts)
     return result.select(
         "rule_name",
         "table_name",
@@ -275,11 +276,5 @@ def rule_violations(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) ->
         flagged.select(F.lit(name).alias("rule_name"), F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_key"))
         for name, (table, flagged, key) in flag_rules(tables, rs).items()
     ]
-    return _union(parts)
+    return union_all(parts)
 
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result

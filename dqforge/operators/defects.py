@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqforge.functions.frames import union_all
 from dqforge.functions.literal import literal_rows
 from dqforge.functions.rules import ntz_literal
 from dqforge.operators import keys as K
@@ -231,9 +232,7 @@ def affected_counts(
         counted = frame.agg(*[F.count_if(targets[s.defect_id].hit(s.key)).alias(s.defect_id) for s in members])
         entries = F.array(*[F.struct(F.lit(s.defect_id).alias("defect_id"), F.col(s.defect_id).alias("affected_row_count")) for s in members])
         parts.append(counted.select(F.inline(entries)))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    result = union_all(parts)
     return result
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqforge.functions.literal import literal_rows
+from dqforge.functions.frames import union_all
 from dqforge.functions.render import groupable, has_bounds, render
 from dqforge.functions.rules import ntz_literal
 from dqforge.sources import schemas
@@ -287,9 +288,7 @@ def profile_table(
     if batch_columns and len(names) > batch_columns:
         groups = [names[i : i + batch_columns] for i in range(0, len(names), batch_columns)]
         parts = [_profile_columns([(table_name, frame, group)], profiled_at, k) for group in groups]
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
+        result = union_all(parts)
         return result
     return _profile_columns([(table_name, frame, names)], profiled_at, k)
 
@@ -305,9 +304,7 @@ def profile_tables(
     """
     if batch_columns:
         parts = [profile_table(frame, name, profiled_at, k=k, batch_columns=batch_columns) for name, frame in frames.items()]
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
+        result = union_all(parts)
         return result
     return _profile_columns([(name, frame, frame.columns) for name, frame in frames.items()], profiled_at, k)
 
@@ -329,9 +326,7 @@ def _shared_counts(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]):
         _long_form(frame, _columns(frame, columns), start, slot_types, slot_of)
         for (name, frame, columns), start in zip(tables, starts)
     ]
-    long_form = long_forms[0]
-    for part in long_forms[1:]:
-        long_form = long_form.unionByName(part)
+    long_form = union_all(long_forms)
     counts = _count_values(long_form, len(slot_types))
     meta = literal_rows(
         tables[0][1].sparkSession,
@@ -469,9 +464,7 @@ def heavy_hitters(
             F.col("__rows"),
         )
         parts.append(part.where(F.col("approx_count") > F.col("__rows") * F.lit(share)).drop("__rows"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    result = union_all(parts)
     return result
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dqforge.functions.frames import union_all
 from dqforge.sources.schemas import RETAIL_TABLES
 from dqforge.sources.tables import read_table, read_tables
 
@@ -17,8 +18,4 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+__all__ = ["retail_tables", "table", "union_all"]

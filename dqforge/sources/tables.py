@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqforge.functions.frames import union_all
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have the columns or types it is declared with."""
@@ -130,7 +132,7 @@ def stored_row_counts(spark: SparkSession, full_names: Iterable[str]) -> DataFra
         )
         for full in full_names
     ]
-    return _union_all(parts)
+    return union_all(parts)
 
 
 def widen_stored_table(spark: SparkSession, namespace: str, name: str, target: T.StructType) -> None:
@@ -196,9 +198,3 @@ def _table_detail(spark: SparkSession, full: str, field: str, default: str) -> s
             return r[1]
     return default
 
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
