@@ -11,10 +11,14 @@ partial is written to the same folder again, replacing the earlier attempt,
 so no row is counted twice and none is missed. No row is ever dropped for
 lateness: there is no watermark, and a late row simply adds to its day.
 
-Distinct orders per day are not additive across batches, so they come from
-Spark's streaming de-duplication, whose state (one entry per day and order)
-is partitioned across the cluster; each batch then emits only pairs it has
-never seen, and their counts are additive again.
+Distinct orders per day are not additive across batches. They come from a
+streaming aggregation per (day, order) that keeps the first and last
+micro-batch time at which the pair was seen; its state (one entry per pair)
+is partitioned across the cluster, and like any aggregation it combines
+partially before its shuffle, so a pair repeated in a third of all rows is
+collapsed before it travels. In update mode each batch emits only the pairs
+it touched; those whose first and last times are both this batch's are new,
+and their counts are additive again.
 """
 
 from __future__ import annotations
@@ -67,10 +71,13 @@ def start_partials(
     state_dir: str,
     name: str,
     available_now: bool = True,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that writes ``build(batch)`` as the partial of each micro-batch."""
-    writer = stream.writeStream.foreachBatch(_partials_sink(f"{state_dir}/{name}/partials", build)).option(
-        "checkpointLocation", f"{state_dir}/{name}/checkpoint"
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(_partials_sink(f"{state_dir}/{name}/partials", build))
+        .option("checkpointLocation", f"{state_dir}/{name}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -189,7 +196,11 @@ def _day_partial(batch: DataFrame) -> DataFrame:
 
 
 def _first_seen_partial(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("order_day").agg(F.count(F.lit(1)).alias("distinct_orders"))
+    # The pairs this batch touched all carry its time as last_seen; those first seen now have first_seen equal to it.
+    return batch.groupBy("order_day").agg(
+        F.count_if(F.col("first_seen") == F.col("last_seen")).alias("distinct_orders"),
+        F.max("last_seen").alias("batch_time"),
+    )
 
 
 def daily_order_quality_result(spark: SparkSession, state_dir: str, name: str = "daily_order_quality") -> DataFrame:
@@ -200,9 +211,9 @@ def daily_order_quality_result(spark: SparkSession, state_dir: str, name: str =
         F.sum("invalid_status_rows").cast("bigint").alias("invalid_status_rows"),
         F.sum("shipped_before_order_rows").cast("bigint").alias("shipped_before_order_rows"),
     )
-    orders = read_partials(spark, state_dir, f"{name}_orders", "order_day date, distinct_orders bigint").groupBy("order_day").agg(
-        F.sum("distinct_orders").cast("bigint").alias("distinct_orders")
-    )
+    first_seen = read_partials(spark, state_dir, f"{name}_orders", "order_day date, distinct_orders bigint, batch_time timestamp")
+    _require_distinct_batch_times(spark, state_dir, f"{name}_orders")
+    orders = first_seen.groupBy("order_day").agg(F.sum("distinct_orders").cast("bigint").alias("distinct_orders"))
     return days.join(orders, "order_day", "left").select(
         "order_day",
         "rows",
@@ -212,6 +223,18 @@ def daily_order_quality_result(spark: SparkSession, state_dir: str, name: str =
     )
 
 
+def _require_distinct_batch_times(spark: SparkSession, state_dir: str, name: str) -> None:
+    """Fail rather than over-count if two micro-batches ever shared a batch time."""
+    path = f"{state_dir}/{name}/partials"
+    try:
+        partials = spark.read.parquet(path)
+    except AnalysisException:
+        return
+    clashes = partials.groupBy("batch_time").agg(F.count_distinct("batch").alias("n")).where(F.col("n") > 1).limit(1).collect()
+    if clashes:
+        raise RuntimeError(f"micro-batches of {name} share the batch time {clashes[0]['batch_time']}; first sightings are ambiguous")
+
+
 def run_daily_order_quality(
     spark: SparkSession, stream_factory: Callable[[], DataFrame], state_dir: str, name: str = "daily_order_quality"
 ) -> DataFrame:
@@ -222,8 +245,14 @@ def run_daily_order_quality(
     counts first sightings.
     """
     rows_query = start_partials(stream_factory(), _day_partial, state_dir, f"{name}_rows")
-    pairs = stream_factory().select(F.to_date("order_date").alias("order_day"), "order_id").dropDuplicates(["order_day", "order_id"])
-    orders_query = start_partials(pairs, _first_seen_partial, state_dir, f"{name}_orders")
+    # current_timestamp() is the micro-batch's own time, fixed in the offset log and so the same on replay.
+    pairs = (
+        stream_factory()
+        .select(F.to_date("order_date").alias("order_day"), "order_id", F.current_timestamp().alias("__batch_time"))
+        .groupBy("order_day", "order_id")
+        .agg(F.min("__batch_time").alias("first_seen"), F.max("__batch_time").alias("last_seen"))
+    )
+    orders_query = start_partials(pairs, _first_seen_partial, state_dir, f"{name}_orders", output_mode="update")
     _run(rows_query)
     _run(orders_query)
     return daily_order_quality_result(spark, state_dir, name)

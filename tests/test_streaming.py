@@ -90,3 +90,18 @@ def test_crash_after_a_partial_is_written_is_not_counted_twice(spark, scratch, o
     assert query.exception() is not None
     restarted = Q.run_null_profile(spark, Q.arriving_table(spark, landing, "shop_orders", files_per_batch=1), state)
     assert compare(restarted, odd, Q.STREAMED_NULL_COUNTS_SQL) == []
+
+
+def test_shared_batch_times_are_refused(spark, scratch):
+    import datetime as dt
+
+    import pytest
+
+    partials = os.path.join(scratch, "state", "daily_order_quality_orders", "partials")
+    when = dt.datetime(2026, 1, 1)
+    for batch in (0, 1):
+        spark.createDataFrame([(dt.date(2025, 1, 1), 1, when)], "order_day date, distinct_orders bigint, batch_time timestamp").write.parquet(
+            os.path.join(partials, f"batch={batch:020d}")
+        )
+    with pytest.raises(RuntimeError, match="share the batch time"):
+        Q.daily_order_quality_result(spark, os.path.join(scratch, "state"))
