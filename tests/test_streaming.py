@@ -105,3 +105,17 @@ def test_shared_batch_times_are_refused(spark, scratch):
         )
     with pytest.raises(RuntimeError, match="share the batch time"):
         Q.daily_order_quality_result(spark, os.path.join(scratch, "state"))
+
+
+def test_first_sighting_aggregation_combines_before_its_shuffle(spark, odd, scratch):
+    stream = Q.arriving_file(spark, odd, "shop_orders")
+    pairs = (
+        stream.select(F.to_date("order_date").alias("order_day"), "order_id", F.current_timestamp().alias("t"))
+        .groupBy("order_day", "order_id")
+        .agg(F.min("t").alias("first_seen"), F.max("t").alias("last_seen"))
+    )
+    query = Q.start_partials(pairs, Q._first_seen_partial, scratch, "plan_check", output_mode="update")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "partial_min" in plan
+    assert plan.index("Exchange") < plan.rindex("partial_min")
