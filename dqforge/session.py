@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,20 +39,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage or keep streaming progress write below this folder.
-    It must be set on the session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``); a machine-local folder would not
-    survive the loss of an executor.
+    On a cluster it must be set (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``), as a machine-local folder would not
+    survive the loss of an executor. A session that runs in one process gets a
+    temporary folder if none is set.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
+        if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+            root = tempfile.mkdtemp(prefix="dqforge-checkpoints-")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
