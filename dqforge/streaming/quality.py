@@ -53,18 +53,60 @@ def arriving_table(
 
 
 def arriving_file(spark: SparkSession, folder: str, name: str, schema=schemas.ORDERS) -> DataFrame:
-    """Stream the single file ``<folder>/<name>.parquet``."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    """Stream ``<folder>/<name>.parquet``, be it one file or a folder of part files."""
+    # As a pattern, the path may name a file as well as a folder.
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
+
+
+# After so many batches, their partials are also kept together in one file.
+MERGED_BATCHES = 500
 
 
 def _partials_sink(partials: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         # A partial has one row per group (a day or a column), so one file per batch suffices.
-        build(batch).coalesce(1).write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
+        own = build(batch).coalesce(1)
+        own.write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
+        if batch_id and batch_id % MERGED_BATCHES == 0:
+            merge_partials(batch.sparkSession, partials, own.schema, batch_id - 1)
 
     return write
 
 
+def merge_partials(spark: SparkSession, partials: str, schema: T.StructType, upto: int) -> None:
+    """Keep the partials of all batches up to ``upto`` in one file, which readers then prefer.
+
+    Those batches are committed, so their partials no longer change. Running
+    this again gives the same file, and single partials stay where they are.
+    """
+    rows = _partials(spark, partials, schema, merged_before=upto).where(F.col("batch") <= upto)
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{partials}-merged/upto={upto:020d}")
+
+
+def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _partials(spark: SparkSession, partials: str, schema: T.StructType, merged_before: int | None = None) -> DataFrame | None:
+    """The rows of all partials with their ``batch``: the last merged file (before a batch) and what came after it."""
+    single = _existing(spark, partials, schema)
+    if single is None:
+        return None
+    single = single.withColumn("batch", F.col("batch").cast("bigint"))
+    merged = _existing(spark, f"{partials}-merged", T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    if merged is not None and merged_before is not None:
+        merged = merged.where(F.col("upto") < merged_before)
+    last = merged.agg(F.max("upto")).first()[0] if merged is not None else None
+    if last is None:
+        return single
+    return merged.where(F.col("upto") == last).drop("upto").unionByName(single.where(F.col("batch") > last))
+
+
 def start_partials(
     stream: DataFrame,
     build: Callable[[DataFrame], DataFrame],
@@ -85,11 +127,9 @@ def start_partials(
 
 def read_partials(spark: SparkSession, state_dir: str, name: str, schema) -> DataFrame:
     """All partials written so far (empty with ``schema`` when none exist yet)."""
-    path = f"{state_dir}/{name}/partials"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return literal_rows(spark, [], T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = _partials(spark, f"{state_dir}/{name}/partials", schema)
+    return literal_rows(spark, [], T.StructType([*schema.fields, T.StructField("batch", T.LongType())])) if rows is None else rows
 
 
 def _run(query: StreamingQuery) -> None:
@@ -143,11 +183,19 @@ def run_null_profile(spark: SparkSession, stream: DataFrame, state_dir: str, nam
 # ---------------------------------------------------------------------------
 
 
+# Customer ids of a batch that are sent to every task: at most about 16 MB.
+BROADCAST_KEYS = 1_000_000
+
+
 def _orphan_partial(customers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().withColumn("known", F.lit(True))
+    ids = customers.select("customer_id").where(F.col("customer_id").isNotNull())
 
     def build(batch: DataFrame) -> DataFrame:
         per_key = batch.groupBy(F.to_date("load_ts").alias("load_day"), "customer_id").agg(F.count(F.lit(1)).alias("n"))
+        wanted = per_key.select("customer_id").distinct()
+        # A batch with few customers picks them out of the table where it lies, instead of shuffling the whole table.
+        few = wanted.count() <= BROADCAST_KEYS
+        known = (ids.join(F.broadcast(wanted), "customer_id", "left_semi") if few else ids).distinct().withColumn("known", F.lit(True))
         flagged = per_key.join(known, "customer_id", "left")
         return flagged.groupBy("load_day").agg(
             F.sum("n").alias("rows"),
@@ -225,11 +273,7 @@ def daily_order_quality_result(spark: SparkSession, state_dir: str, name: str =
 
 def _require_distinct_batch_times(spark: SparkSession, state_dir: str, name: str) -> None:
     """Fail rather than over-count if two micro-batches ever shared a batch time."""
-    path = f"{state_dir}/{name}/partials"
-    try:
-        partials = spark.read.parquet(path)
-    except AnalysisException:
-        return
+    partials = read_partials(spark, state_dir, name, "order_day date, distinct_orders bigint, batch_time timestamp")
     clashes = partials.groupBy("batch_time").agg(F.count_distinct("batch").alias("n")).where(F.col("n") > 1).limit(1).collect()
     if clashes:
         raise RuntimeError(f"micro-batches of {name} share the batch time {clashes[0]['batch_time']}; first sightings are ambiguous")

@@ -119,3 +119,22 @@ def test_first_sighting_aggregation_combines_before_its_shuffle(spark, odd, scra
     plan = query._jsq.explainInternal(False)
     assert "StateStoreSave" in plan and "partial_min" in plan
     assert plan.index("Exchange") < plan.rindex("partial_min")
+
+
+def test_a_table_stored_as_part_files_gives_the_same_figures(spark, scratch, odd):
+    for table in ("shop_orders", "customers"):
+        spark.read.parquet(os.path.join(odd, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    assert compare(Q.stream_null_profile(spark, scratch), odd, Q.STREAMED_NULL_COUNTS_SQL) == []
+    assert compare(Q.stream_orphans_by_load_day(spark, scratch), odd, Q.ORPHANS_BY_LOAD_DAY_SQL) == []
+    assert compare(Q.stream_daily_order_quality(spark, scratch), odd, Q.DAILY_ORDER_QUALITY_SQL) == []
+
+
+def test_merged_partials_count_once(spark, scratch, odd):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    _land(spark, odd, landing, 4)
+    Q.run_null_profile(spark, Q.arriving_table(spark, landing, "shop_orders", files_per_batch=1), state)
+    partials = os.path.join(state, "null_profile", "partials")
+    schema = spark.read.parquet(partials).drop("batch").schema
+    for upto in (1, 2, 2):  # merging again after a stop changes nothing
+        Q.merge_partials(spark, partials, schema, upto)
+        assert compare(Q.null_profile_result(spark, state), odd, Q.STREAMED_NULL_COUNTS_SQL) == []
