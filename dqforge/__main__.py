@@ -2,7 +2,8 @@
 
 ``JOB`` is the name of a job function in ``dqforge.plans`` or
 ``dqforge.streaming.quality`` (for example ``profile_tables`` or
-``check_orphans``); ``--list`` prints them all. The result is shown, or
+``check_orphans``); ``--list`` prints them all. ``--namespace NAME`` instead
+injects the standard defects into the tables stored there. The result is shown, or
 written as Parquet to ``--output``. On a cluster, submit this module with the
 cluster's own Spark settings; locally it starts a ``local[*]`` session.
 """
@@ -44,19 +45,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead of showing it")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints, if the session has none")
+    parser.add_argument("--namespace", help="inject defects into the retail tables of this catalog namespace, instead of running a job")
+    parser.add_argument("--run-id", default="run_001", help="label of the injection run")
+    parser.add_argument("--seed", type=int, default=42, help="seed of the injection run")
     args = parser.parse_args(argv)
     available = jobs()
-    if args.list or not args.job:
+    if args.list or not (args.job or args.namespace):
         for name in sorted(available):
             summary = (inspect.getdoc(available[name]) or "").splitlines()[0]
             print(f"{name:38s} {summary}")
         return 0
-    if args.job not in available or not args.folder:
+    if not args.namespace and (args.job not in available or not args.folder):
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
-    spark = SparkSession.builder.appName(f"dqforge-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"dqforge-{args.job or 'inject'}").getOrCreate()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = available[args.job](spark, args.folder)
+    if args.namespace:
+        result = storage.inject_namespace(spark, args.namespace, args.run_id, args.seed)
+    else:
+        result = available[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -27,13 +27,13 @@ DEFECTIVE_SUFFIX = "_defective"
 
 
 def write_tables_overwrite(
-    spark: SparkSession, folder: str, namespace: str = "dq_store", fmt: str = "parquet", suffix: str = ""
+    spark: SparkSession, folder: str, namespace: str = "dq_store", fmt: str = "parquet", suffix: str = "", mode: str = "overwrite"
 ) -> DataFrame:
-    """Store the four retail tables of ``folder`` in ``namespace``, replacing data and schema.
+    """Store the four retail tables of ``folder`` in ``namespace``, by default replacing data and schema.
 
     Returns ``(table_name, row_count)`` read back from storage.
     """
-    written = S.write_tables_overwrite(spark, retail_tables(spark, folder), namespace, fmt, suffix)
+    written = S.write_tables_overwrite(spark, retail_tables(spark, folder), namespace, fmt, suffix, mode=mode)
     return S.stored_row_counts(spark, written)
 
 
@@ -41,8 +41,8 @@ def append_manifest(spark: SparkSession, manifest: DataFrame, namespace: str, ta
     """Append a run's manifest to the stored manifest table, widening an older layout first.
 
     Earlier rows are never rewritten: a missing ``requested_key_count`` column
-    is added to the table's definition and int counts are read as bigint.
-    Returns the stored table.
+    is added to the table's definition. Returns the stored rows in the current
+    layout, with counts as bigint.
     """
     if S.table_exists(spark, namespace, table):
         S.widen_stored_table(spark, namespace, table, schemas.MANIFEST_STORED)
@@ -50,7 +50,7 @@ def append_manifest(spark: SparkSession, manifest: DataFrame, namespace: str, ta
         S.append_rows(spark, manifest.select(stored.fieldNames()), namespace, table)
     else:
         S.append_rows(spark, manifest.select(schemas.MANIFEST_STORED.fieldNames()), namespace, table)
-    return spark.table(S.qualified(namespace, table))
+    return manifest_history(spark, namespace, table)
 
 
 def run_injection(
@@ -79,6 +79,11 @@ def run_injection(
     return manifest
 
 
+def inject_namespace(spark: SparkSession, namespace: str, run_id: str = "run_001", seed: int = 42) -> DataFrame:
+    """Inject the defects into the retail tables of a namespace and store copies and manifest beside them."""
+    return run_injection(spark, S.scan_catalog_tables(spark, namespace, schemas.RETAIL_TABLES), namespace, run_id, seed)
+
+
 def profile_stored_tables(
     spark: SparkSession,
     namespace: str,
@@ -92,7 +97,7 @@ def profile_stored_tables(
     labels = labels or {}
     frames = {labels.get(n, n): spark.table(S.qualified(namespace, n)) for n in names}
     profile = P.profile_tables(frames, profiled_at or D.utc_now())
-    S.write_table_overwrite(spark, profile, namespace, snapshot_table, fmt)
+    S.write_table(spark, profile, namespace, snapshot_table, fmt)
     return spark.table(S.qualified(namespace, snapshot_table))
 
 

@@ -8,14 +8,25 @@ catalog, and written to a catalog namespace as tables whose files live at
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
+import json
+import sys
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dqforge.functions.frames import union_all
 
+# Executors need pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have the columns or types it is declared with."""
@@ -62,10 +73,45 @@ def check_schema(table: str, actual: T.StructType, declared: T.StructType) -> No
             raise SchemaMismatch(f"table {table}: column {a.name} is not declared")
 
 
+def file_layouts(spark: SparkSession, path: str) -> list[tuple[str, T.StructType]]:
+    """The different layouts among a table's Parquet files, each with one file that has it.
+
+    Tasks read the files' footers. A store that pyarrow doesn't know is read
+    through Spark instead, which then loads whole files.
+    """
+
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("path").to_pylist()
+            contents = batch.column("content") if "content" in batch.schema.names else None
+            found = []
+            for i, name in enumerate(names):
+                try:
+                    if contents is not None:
+                        schema = pq.read_schema(pa.BufferReader(contents[i].as_py()))
+                    else:
+                        store, inside = fs.FileSystem.from_uri(name)
+                        with store.open_input_file(inside) as file:
+                            schema = pq.read_schema(file)
+                    found.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
+                except (pa.ArrowInvalid, OSError, ImportError):
+                    if contents is not None:
+                        raise
+                    found.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.string())], names=["path", "layout"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    schema = "path string, layout string"
+    by_layout = files.select("path").mapInArrow(layouts, schema).groupBy("layout").agg(F.min("path").alias("path")).collect()
+    if any(r["layout"] is None for r in by_layout):
+        by_layout = files.select("path", "content").mapInArrow(layouts, schema).groupBy("layout").agg(F.min("path").alias("path")).collect()
+    return [(r["path"], T.StructType.fromJson(json.loads(r["layout"]))) for r in by_layout]
+
+
 def read_declared(spark: SparkSession, folder: str, name: str, declared: T.StructType) -> DataFrame:
-    """Read a table after checking its file layout against its declaration."""
-    frame = read_table(spark, folder, name)
-    check_schema(name, frame.schema, declared)
+    """Read a table after checking every file's layout against its declaration."""
+    for _, layout in sorted(file_layouts(spark, f"{folder.rstrip('/')}/{name}.parquet"), key=lambda x: x[0]):
+        check_schema(name, layout, declared)
     return read_table(spark, folder, name, declared)
 
 
@@ -91,26 +137,55 @@ def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
     return spark.catalog.tableExists(qualified(namespace, name))
 
 
-def write_table_overwrite(
-    spark: SparkSession, frame: DataFrame, namespace: str, name: str, fmt: str = "parquet"
+def write_table(
+    spark: SparkSession, frame: DataFrame, namespace: str, name: str, fmt: str = "parquet", mode: str = "overwrite"
 ) -> str:
-    """Store ``frame`` as ``namespace.name``, replacing its rows and schema.
+    """Store ``frame`` as ``namespace.name``.
+
+    ``mode`` says what happens to a table that exists: ``overwrite`` replaces
+    its rows and schema, ``append`` adds rows, ``ignore`` leaves it, ``error``
+    fails.
 
-    The files go to ``<namespace location>/<name>``, so a later session whose
-    catalog forgot the table can store it again at the same place. The frame
-    must not read the table it replaces.
+    An overwrite first writes a new folder below the namespace's location and
+    then points the catalog at it. If writing fails, the old table stays as it
+    was, the frame may read the table that it replaces, and results that were
+    read from earlier files remain readable. Earlier folders are kept.
     """
     full = qualified(namespace, name)
-    path = table_location(spark, namespace, name)
-    writer = frame.write.format(fmt).mode("overwrite").option("path", path)
+    exists = spark.catalog.tableExists(full)
+    if mode not in ("overwrite", "append", "ignore", "error"):
+        raise ValueError(f"unknown mode {mode!r}")
+    if exists and mode == "error":
+        raise ValueError(f"table {full} exists")
+    if exists and mode == "ignore":
+        return full
+    if exists and mode == "append":
+        return append_rows(spark, frame, namespace, name, fmt)
     if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    if spark.catalog.tableExists(full):
+        # Its log makes the replacement one transaction.
+        frame.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(full)
+        return full
+    path = f"{ensure_namespace(spark, namespace)}/{name}-{uuid.uuid4().hex[:12]}"
+    frame.write.format(fmt).save(path)
+    columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in frame.schema.fields)
+    if exists and _table_detail(spark, full, "Type", "MANAGED").upper() == "EXTERNAL" and _same_columns(spark.table(full).schema, frame.schema):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(full)
+        return full
+    if exists:
         spark.sql(f"DROP TABLE {full}")
-    writer.saveAsTable(full)
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING {fmt} LOCATION '{path}'")
     return full
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _same_columns(one: T.StructType, other: T.StructType) -> bool:
+    return [(f.name, f.dataType) for f in one.fields] == [(f.name, f.dataType) for f in other.fields]
+
+
 def write_tables_overwrite(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -118,10 +193,11 @@ def write_tables_overwrite(
     fmt: str = "parquet",
     suffix: str = "",
     location: str | None = None,
+    mode: str = "overwrite",
 ) -> list[str]:
-    """Create the namespace if missing, then store each table as ``name + suffix``."""
+    """Create the namespace if missing, then store each table as ``name + suffix`` (see ``write_table``)."""
     ensure_namespace(spark, namespace, location)
-    return [write_table_overwrite(spark, frame, namespace, name + suffix, fmt) for name, frame in tables.items()]
+    return [write_table(spark, frame, namespace, name + suffix, fmt, mode) for name, frame in tables.items()]
 
 
 def stored_row_counts(spark: SparkSession, full_names: Iterable[str]) -> DataFrame:
@@ -136,35 +212,22 @@ def stored_row_counts(spark: SparkSession, full_names: Iterable[str]) -> DataFra
 
 
 def widen_stored_table(spark: SparkSession, namespace: str, name: str, target: T.StructType) -> None:
-    """Bring a stored Parquet table to ``target`` without rewriting its files.
+    """Add the columns of ``target`` that a stored table lacks; older files read them as null.
 
-    Missing columns are added (older files read them as null) and integer
-    columns are widened (Parquet int32 files read as bigint). Only the catalog
-    entry changes; the data files stay as they are.
+    Only the table's definition changes, in one statement that keeps its files,
+    partitioning and properties, whether the table is managed or external.
+    Stored types stay: appended values are cast to them.
     """
     full = qualified(namespace, name)
     current = spark.table(full).schema
-    current_by_name = {f.name: f for f in current.fields}
     for field in current.fields:
         if field.name not in target.fieldNames():
             raise SchemaMismatch(f"table {name}: stored column {field.name} is not in the new layout")
-    same_prefix = [f.name for f in current.fields] == target.fieldNames()[: len(current.fields)]
-    if not same_prefix:
+    if current.fieldNames() != target.fieldNames()[: len(current.fields)]:
         raise SchemaMismatch(f"table {name}: stored columns are not a prefix of the new layout")
-    needs_widening = any(current_by_name[f].dataType != target[f].dataType for f in current_by_name)
-    if needs_widening:
-        if _table_detail(spark, full, "Type", "MANAGED").upper() != "EXTERNAL":
-            # Re-registering a managed table would delete its files; only external ones are re-declared.
-            raise SchemaMismatch(f"table {name}: widening column types needs an external table; {full} is managed")
-        location = _table_path(spark, full)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in target.fields)
-        provider = _table_provider(spark, full)
-        spark.sql(f"DROP TABLE {full}")
-        spark.sql(f"CREATE TABLE {full} ({columns}) USING {provider} LOCATION '{location}'")
-        return
-    missing = [f for f in target.fields if f.name not in current_by_name]
+    missing = target.fields[len(current.fields) :]
     if missing:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)
+        columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in missing)
         spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({columns})")
 
 
@@ -180,18 +243,6 @@ def append_rows(spark: SparkSession, frame: DataFrame, namespace: str, name: str
     return full
 
 
-def _table_path(spark: SparkSession, full: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
-    for r in rows:
-        if r[0] == "Location":
-            return r[1]
-    raise SchemaMismatch(f"table {full} has no location")
-
-
-def _table_provider(spark: SparkSession, full: str) -> str:
-    return _table_detail(spark, full, "Provider", "parquet")
-
-
 def _table_detail(spark: SparkSession, full: str, field: str, default: str) -> str:
     for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect():
         if r[0] == field:

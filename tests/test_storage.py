@@ -23,13 +23,13 @@ def _namespace(spark, scratch):
 def test_overwrite_replaces_rows_and_schema(spark, scratch):
     namespace = _namespace(spark, scratch)
     old = spark.createDataFrame([(1, "x")], "a int, b string")
-    S.write_table_overwrite(spark, old, namespace, "t")
+    S.write_table(spark, old, namespace, "t")
     # Made-up rows with awkward values for the round trip.
     new = spark.createDataFrame(
         [(1.5, "é ", None), (float("nan"), "  ", 3), (float("nan"), "  ", 3)], "x double, y string, z bigint"
     )
-    S.write_table_overwrite(spark, new, namespace, "t")
-    S.write_table_overwrite(spark, new, namespace, "t")
+    S.write_table(spark, new, namespace, "t")
+    S.write_table(spark, new, namespace, "t")
     stored = spark.table(f"{namespace}.t")
     assert stored.schema.simpleString() == new.schema.simpleString()
     assert A.multiset_difference(new, stored).first().asDict() == {"rows_removed": 0, "rows_added": 0}
@@ -47,13 +47,13 @@ def test_write_tables_job_round_trip(spark, scratch, odd):
 
 
 def _stage_history(spark, odd, namespace):
-    S.write_table_overwrite(spark, S.read_table(spark, odd, "injected_defects"), namespace, "injected_defects")
+    S.write_table(spark, S.read_table(spark, odd, "injected_defects"), namespace, "injected_defects")
 
 
 def test_append_widens_older_manifest_without_rewriting(spark, scratch, odd):
     namespace = _namespace(spark, scratch)
     _stage_history(spark, odd, namespace)
-    location = S._table_path(spark, f"{namespace}.injected_defects")
+    location = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.injected_defects").collect()}["Location"]
     import glob
     import os
 
@@ -81,7 +81,7 @@ def test_resumed_run_ends_as_if_it_ran_once(spark, scratch, odd):
     _stage_history(spark, odd, namespace)
     tables = retail_tables(spark, odd)
     # A stopped run: one stale copy, the others missing, no manifest rows yet.
-    S.write_table_overwrite(spark, tables["shop_orders"], namespace, "shop_orders_defective")
+    S.write_table(spark, tables["shop_orders"], namespace, "shop_orders_defective")
     storage.run_injection(spark, tables, namespace, run_time=RUN_TIME)
     uninterrupted = _namespace(spark, scratch)
     _stage_history(spark, odd, uninterrupted)
@@ -100,8 +100,8 @@ def test_resumed_run_ends_as_if_it_ran_once(spark, scratch, odd):
 
 def test_profile_snapshot_replaces_earlier_one(spark, scratch, odd):
     namespace = _namespace(spark, scratch)
-    S.write_table_overwrite(spark, spark.createDataFrame([(1,)], "junk int"), namespace, "dq_profiles")
-    S.write_table_overwrite(spark, S.read_table(spark, odd, "payments"), namespace, "payments")
+    S.write_table(spark, spark.createDataFrame([(1,)], "junk int"), namespace, "dq_profiles")
+    S.write_table(spark, S.read_table(spark, odd, "payments"), namespace, "payments")
     snapshot = storage.profile_stored_tables(spark, namespace, ["payments"], RUN_TIME)
     assert snapshot.schema.simpleString() == schemas.PROFILE.simpleString()
     assert snapshot.count() == 5
@@ -141,16 +141,60 @@ def test_stored_copies_and_snapshot_equal_the_in_memory_results(spark, scratch,
     assert sorted(map(str, snapshot.collect())) == sorted(map(str, direct.collect()))
 
 
-def test_widening_refuses_a_managed_table(spark, scratch):
+def test_a_managed_manifest_gains_rows(spark, scratch, odd):
+    from dqforge.operators import defects as D
+
+    namespace = _namespace(spark, scratch)
+    earlier = S.read_table(spark, odd, "injected_defects")
+    earlier.write.saveAsTable(f"{namespace}.injected_defects")
+    manifest = D.inject_defects(retail_tables(spark, odd, ("customers", "shop_orders", "order_items")), run_time=RUN_TIME).manifest
+    stored = storage.append_manifest(spark, manifest, namespace)
+    assert stored.count() == earlier.count() + 8 and stored.where("requested_key_count IS NULL").count() == earlier.count()
+
+
+def test_replacing_a_table_is_safe(spark, scratch):
     import pytest
 
-    name = f"t_managed_{uuid.uuid4().hex[:8]}"
-    S.ensure_namespace(spark, name, f"{scratch}/{name}")
-    spark.createDataFrame([(1,)], "affected_row_count int").write.saveAsTable(f"{name}.m")
-    target = spark.createDataFrame([], "affected_row_count bigint").schema
-    with pytest.raises(S.SchemaMismatch, match="managed"):
-        S.widen_stored_table(spark, name, "m", target)
-    assert spark.table(f"{name}.m").count() == 1
+    namespace = _namespace(spark, scratch)
+    S.write_table(spark, spark.range(5), namespace, "t")
+    first = spark.table(f"{namespace}.t")
+    failing = spark.range(3).select(F.raise_error(F.lit("stop")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        S.write_table(spark, failing, namespace, "t")
+    assert spark.table(f"{namespace}.t").count() == 5
+    S.write_table(spark, spark.table(f"{namespace}.t").where("id > 1"), namespace, "t")
+    assert spark.table(f"{namespace}.t").count() == 3 and first.count() == 5
+    S.write_table(spark, spark.table(f"{namespace}.t").selectExpr("id", "'x' AS name"), namespace, "t")
+    assert spark.table(f"{namespace}.t").columns == ["id", "name"] and first.count() == 5
+
+
+def test_write_modes(spark, scratch):
+    import pytest
+
+    namespace = _namespace(spark, scratch)
+    S.write_table(spark, spark.range(2), namespace, "t", mode="error")
+    S.write_table(spark, spark.range(2), namespace, "t", mode="ignore")
+    S.write_table(spark, spark.range(3), namespace, "t", mode="append")
+    assert spark.table(f"{namespace}.t").count() == 5
+    with pytest.raises(ValueError, match="exists"):
+        S.write_table(spark, spark.range(2), namespace, "t", mode="error")
+
+
+def test_one_deviating_file_among_many_is_found(spark, scratch):
+    import pytest
+
+    good = "SELECT id AS customer_id, 'a' AS email, 'x' AS country, timestamp_ntz'2024-01-01 00:00:00' AS created_at FROM range(4)"
+    for name, bad in {
+        "missing": "SELECT id AS customer_id, 'x' AS country, timestamp_ntz'2024-01-01 00:00:00' AS created_at FROM range(1)",
+        "extra": good.replace(" FROM", ", 1 AS more FROM"),
+        "typed": good.replace("id AS customer_id", "int(id) AS customer_id"),
+    }.items():
+        path = f"{scratch}/{name}.parquet"
+        spark.sql(good).repartition(3).write.parquet(path)
+        assert S.read_declared(spark, scratch, name, schemas.CUSTOMERS).count() == 4
+        spark.sql(bad).write.mode("append").parquet(path)
+        with pytest.raises(S.SchemaMismatch, match=f"{name}.*(email|more|customer_id)"):
+            S.read_declared(spark, scratch, name, schemas.CUSTOMERS)
 
 
 def test_append_creates_the_manifest_table_when_missing(spark, scratch, odd):
