@@ -1,27 +1,26 @@
-"""Proposing data-quality rules from column profiles, and measuring them.
+"""Proposing data-quality rules from what columns hold, and measuring them.
 
-A rule is an SQL predicate that good rows satisfy, so proposals can be run
-as they are. A candidate is proposed when the profile shows it holding for
-at least ``support`` of the rows; the rows it already fails are measured and
-reported beside it, so a reviewer sees both the rule and its cost.
+A rule is an SQL predicate that good rows satisfy, so proposals can be run as
+they are. Every candidate is measured on the tables and reported with its
+failing share; it is ``proposed`` if it fails at most ``1 - support`` of the
+rows. Every column has at least one candidate, so a column without a proposal
+shows what came closest.
 
 Candidates, per column:
 
-- ``not_null``: at most ``1 - support`` of the rows are null;
-- ``unique``: a key candidate, an integer or text column with as many
-  distinct values as non-null rows (within ``1 - support``);
-- ``allowed_values``: a text column with few distinct values; the list keeps
-  the most frequent values that together cover ``support`` of the rows;
-- ``range``: a numeric column's robust bounds, the ``1 - support`` and
-  ``support`` quantiles (approximate, one aggregate per table); not for
-  identifiers, whose spread carries no meaning;
-- ``non_negative``: a numeric column whose values are at least ``support``
-  non-negative;
-- ``email_shape``: a text column named like an email whose values mostly
-  match the address pattern.
-
-Profiles and measurements are distributed jobs; only the rule texts (a few
-per column, bounded by the schema, not the data) pass through the driver.
+- ``not_null``;
+- ``unique``: an integer or text column with nearly as many distinct values as
+  non-null rows;
+- ``allowed_values``: a text column whose most frequent values cover the
+  support, however many rare values (such as misspellings) there are besides;
+- ``range``: bounds of a numeric or time column that leave out at most
+  ``1 - support`` of its values, both ends together (approximate quantiles, one
+  aggregate per table); not for identifiers, whose spread carries no meaning;
+- ``non_negative``: a numeric column;
+- ``email_shape``: a text column named like an email.
+
+Counting and measuring are distributed jobs; only the rule texts (a few per
+column, bounded by the schema, not the data) pass through the driver.
 """
 
 from __future__ import annotations
@@ -34,15 +33,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqforge.functions.frames import union_all
+from dqforge.functions.literal import literal_rows
 from dqforge.functions.render import render
 from dqforge.functions.rules import EMAIL_PATTERN
 from dqforge.operators import profile as P
 
 # Share of rows a candidate must already satisfy to be proposed.
 DEFAULT_SUPPORT = 0.99
-# A text column with at most this many distinct values is a category.
-MAX_CATEGORIES = 12
+# The most values that a list of allowed values may have.
+LISTED_VALUES = 100
+# A listed value stands for at least this many rows on average; else the column has no categories.
+ROWS_PER_VALUE = 5
 
+_TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -63,13 +66,15 @@ def sql_text(value: str) -> str:
 
 
 def robust_bounds(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPPORT) -> dict[tuple[str, str], tuple[str, str]]:
-    """Per numeric column of each table, its ``1 - support`` and ``support`` quantiles as text.
+    """Per numeric or time column of each table, bounds as text that hold ``support`` of its values.
 
     One aggregate per table, all in one job; NaN is left out of the quantiles.
     """
+    # Each end leaves out a little under half, as quantiles are approximate.
+    tail = 0.45 * (1 - support)
     parts = []
     for name, frame in tables.items():
-        fields = [f for f in frame.schema.fields if isinstance(f.dataType, _NUMERIC)]
+        fields = [f for f in frame.schema.fields if isinstance(f.dataType, _NUMERIC + _TIMES)]
         if not fields:
             continue
         aggs = []
@@ -77,7 +82,7 @@ def robust_bounds(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPP
             value = F.col(quoted(f.name))
             if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
                 value = F.when(~F.isnan(value), value)
-            q = F.percentile_approx(value, [1 - support, support], 10_000)
+            q = F.percentile_approx(value, [tail, 1 - tail], 10_000)
             aggs += [render(q[0], f.dataType).alias(f"lo{i}"), render(q[1], f.dataType).alias(f"hi{i}")]
         entries = F.array(
             *[F.struct(F.lit(f.name).alias("column_name"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi")) for i, f in enumerate(fields)]
@@ -90,115 +95,95 @@ def robust_bounds(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPP
 
 
 def candidate_rules(
-    profile: DataFrame,
+    evidence: DataFrame,
     types: Mapping[tuple[str, str], T.DataType],
     bounds: Mapping[tuple[str, str], tuple[str, str]],
     support: float = DEFAULT_SUPPORT,
-) -> list[Rule]:
-    """Rules suggested by profile rows (``schemas.PROFILE`` layout) and robust bounds."""
-    slack = 1 - support
-    rows = profile.select(
-        "table_name", "column_name", "total_rows", "null_count", "distinct_count", "value_distribution"
-    ).collect()
+) -> tuple[list[Rule], dict[Rule, tuple[int, int]]]:
+    """Rules suggested by ``profile.column_evidence`` and robust bounds.
+
+    Uniqueness is measured by the evidence itself; the second result has
+    checked and failing rows of those rules.
+    """
     rules: list[Rule] = []
-    for r in rows:
+    measured: dict[Rule, tuple[int, int]] = {}
+    for r in evidence.collect():
         key = (r.table_name, r.column_name)
         dtype = types[key]
         col = quoted(r.column_name)
         non_null = r.total_rows - r.null_count
-        if r.total_rows > 0 and r.null_count <= slack * r.total_rows:
-            rules.append(Rule(*key, "not_null", f"{col} IS NOT NULL"))
-        keylike = isinstance(dtype, (T.IntegralType, T.StringType)) and non_null > MAX_CATEGORIES and r.distinct_count >= support * non_null
+        rules.append(Rule(*key, "not_null", f"{col} IS NOT NULL"))
+        keylike = isinstance(dtype, (T.IntegralType, T.StringType)) and non_null > LISTED_VALUES and r.distinct_count >= support * non_null
         identifier = keylike or r.column_name.lower().endswith("_id")
         if keylike:
-            rules.append(Rule(*key, "unique", f"unique({col})"))
-        if isinstance(dtype, T.StringType) and 0 < r.distinct_count <= MAX_CATEGORIES:
+            unique = Rule(*key, "unique", f"unique({col})")
+            measured[unique] = (r.total_rows, non_null - r.single_count)
+        if isinstance(dtype, T.StringType):
             kept, covered = [], 0
             for entry in r.value_distribution:
-                if entry.value == P.NULL_LABEL:
-                    continue
                 if covered >= support * non_null:
                     break
-                kept.append(entry.value)
-                covered += entry["count"]
-            if kept:
+                if entry.value != P.NULL_LABEL:
+                    kept.append(entry.value)
+                    covered += entry["count"]
+            if kept and covered >= support * non_null and covered >= ROWS_PER_VALUE * len(kept):
                 listed = ", ".join(sql_text(v) for v in sorted(kept))
                 rules.append(Rule(*key, "allowed_values", f"{col} IN ({listed})"))
         if key in bounds and not identifier:
             lo, hi = bounds[key]
             kind = dtype.simpleString()
             rules.append(Rule(*key, "range", f"{col} BETWEEN CAST({sql_text(lo)} AS {kind}) AND CAST({sql_text(hi)} AS {kind})"))
-            if not lo.startswith("-"):
+            if isinstance(dtype, _NUMERIC) and not lo.startswith("-"):
                 rules.append(Rule(*key, "non_negative", f"{col} >= 0"))
         if isinstance(dtype, T.StringType) and "mail" in r.column_name.lower():
             rules.append(Rule(*key, "email_shape", f"{col} RLIKE {sql_text(EMAIL_PATTERN)}"))
-    return rules
+    return rules, measured
+
+
+_MEASURED = "table_name string, column_name string, rule_name string, rule_sql string, checked_rows bigint, failing_rows bigint"
 
 
 def measure_rules(tables: Mapping[str, DataFrame], rules: list[Rule]) -> DataFrame:
-    """``(table_name, column_name, rule_name, rule_sql, checked_rows, failing_rows)`` per rule.
+    """``(table_name, column_name, rule_name, rule_sql, checked_rows, failing_rows)`` per row rule.
 
-    Row rules of a table share one aggregate; a null operand is not a failure
-    except for ``not_null``. ``unique`` counts rows whose value repeats, from
-    a per-value aggregate (hot values collapse before the shuffle).
+    The rules of a table share one aggregate; a null operand is not a failure
+    except for ``not_null``.
     """
     parts = []
-    by_table: dict[str, list[Rule]] = {}
-    for rule in rules:
-        by_table.setdefault(rule.table_name, []).append(rule)
-    for table, members in by_table.items():
-        frame = tables[table]
-        row_rules = [r for r in members if r.rule_name != "unique"]
-        if row_rules:
-            aggs = [F.count(F.lit(1)).alias("__rows")]
-            for i, rule in enumerate(row_rules):
-                holds = F.expr(rule.rule_sql)
-                failing = ~holds if rule.rule_name == "not_null" else ~F.coalesce(holds, F.lit(True))
-                aggs.append(F.count_if(failing).alias(f"__f{i}"))
-            entries = [
-                F.struct(
-                    F.lit(rule.table_name).alias("table_name"),
-                    F.lit(rule.column_name).alias("column_name"),
-                    F.lit(rule.rule_name).alias("rule_name"),
-                    F.lit(rule.rule_sql).alias("rule_sql"),
-                    F.col("__rows").alias("checked_rows"),
-                    F.col(f"__f{i}").cast("bigint").alias("failing_rows"),
-                )
-                for i, rule in enumerate(row_rules)
-            ]
-            parts.append(frame.agg(*aggs).select(F.inline(F.array(*entries))))
-        for rule in members:
-            if rule.rule_name != "unique":
-                continue
-            value = F.col(quoted(rule.column_name))
-            per_value = frame.groupBy(value.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-            parts.append(
-                per_value.agg(
-                    F.sum("__n").alias("checked_rows"),
-                    F.coalesce(F.sum(F.when(F.col("__v").isNotNull() & (F.col("__n") > 1), F.col("__n"))), F.lit(0)).alias("failing_rows"),
-                ).select(
-                    F.lit(rule.table_name).alias("table_name"),
-                    F.lit(rule.column_name).alias("column_name"),
-                    F.lit(rule.rule_name).alias("rule_name"),
-                    F.lit(rule.rule_sql).alias("rule_sql"),
-                    F.coalesce(F.col("checked_rows"), F.lit(0)).cast("bigint").alias("checked_rows"),
-                    F.col("failing_rows").cast("bigint").alias("failing_rows"),
-                )
+    for table, frame in tables.items():
+        own = [r for r in rules if r.table_name == table]
+        if not own:
+            continue
+        aggs = [F.count(F.lit(1)).alias("__rows")]
+        for i, rule in enumerate(own):
+            aggs.append(F.count_if(~F.coalesce(F.expr(rule.rule_sql), F.lit(True))).alias(f"__f{i}"))
+        entries = [
+            F.struct(
+                F.lit(rule.table_name).alias("table_name"),
+                F.lit(rule.column_name).alias("column_name"),
+                F.lit(rule.rule_name).alias("rule_name"),
+                F.lit(rule.rule_sql).alias("rule_sql"),
+                F.col("__rows").alias("checked_rows"),
+                F.col(f"__f{i}").cast("bigint").alias("failing_rows"),
             )
-    result = union_all(parts)
-    return result
+            for i, rule in enumerate(own)
+        ]
+        parts.append(frame.agg(*aggs).select(F.inline(F.array(*entries))))
+    return union_all(parts)
 
 
-def author_rules(tables: Mapping[str, DataFrame], profiled_at, support: float = DEFAULT_SUPPORT) -> DataFrame:
-    """Profile the tables, propose rules, and measure each proposal on the same tables."""
-    profile = P.profile_tables(dict(tables), profiled_at)
+def author_rules(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """Candidate rules for every column, each with ``failing_share`` and whether it is ``proposed``."""
     types = {(name, f.name): f.dataType for name, frame in tables.items() for f in frame.schema.fields}
-    bounds = robust_bounds(tables, support)
-    rules = candidate_rules(profile, types, bounds, support)
+    evidence = P.column_evidence(dict(tables), LISTED_VALUES + 1)
+    rules, counted = candidate_rules(evidence, types, robust_bounds(tables, support), support)
     measured = measure_rules(tables, rules)
-    return measured.withColumn(
-        "failing_share", F.coalesce(F.try_divide(F.col("failing_rows").cast("double"), F.col("checked_rows").cast("double")), F.lit(0.0))
-    )
+    if counted:
+        spark = measured.sparkSession
+        rows = [(r.table_name, r.column_name, r.rule_name, r.rule_sql, *n) for r, n in counted.items()]
+        measured = measured.unionByName(literal_rows(spark, rows, T.StructType.fromDDL(_MEASURED)))
+    share = F.coalesce(F.try_divide(F.col("failing_rows").cast("double"), F.col("checked_rows").cast("double")), F.lit(0.0))
+    return measured.withColumn("failing_share", share).withColumn("proposed", F.col("failing_share") <= F.lit(1 - support + 1e-12))
 
 
 __all__ = ["Rule", "author_rules", "candidate_rules", "measure_rules", "robust_bounds"]
