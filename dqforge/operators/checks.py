@@ -71,16 +71,6 @@ def orphan_keys(child: DataFrame, child_column: str, parent: DataFrame, parent_c
     return per_key.join(parent_keys, "orphan_key", "left_anti")
 
 
-def unknown_keys(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """``(child_column)``: the non-null child key values that match no parent key.
-
-    Found from per-key aggregates, so a row-level join against it only meets
-    the (usually few) unknown keys instead of the whole parent table.
-    """
-    orphans = orphan_keys(child.where(F.col(child_column).isNotNull()), child_column, parent, parent_column)
-    return orphans.select(F.col("orphan_key").alias(child_column))
-
-
 def orphan_count(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """One row ``(orphan_count)``: child rows whose key is null or matches no parent; 0 when none."""
     return orphan_keys(child, child_column, parent, parent_column).agg(
@@ -163,6 +153,23 @@ def repeated_keys(frame: DataFrame, key: str) -> DataFrame:
     return frame.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 1)
 
 
+# Each key is dealt to this many places where rows meet a set of keys.
+KEY_PLACES = 16
+
+
+def rows_with_keys(frame: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows whose key is in ``keys``, an aggregate with one row per key.
+
+    An aggregate's result is already dealt out by key, so Spark can't split a
+    hot one. Rows therefore go to one of several places of their key, and each
+    key to all of them.
+    """
+    place = "__place"
+    spread = frame.withColumn(place, F.pmod(F.xxhash64(*frame.columns), F.lit(KEY_PLACES)).cast("int"))
+    wanted = keys.select(key, F.explode(F.sequence(F.lit(0), F.lit(KEY_PLACES - 1))).alias(place))
+    return spread.join(wanted, [key, place], "left_semi").drop(place).select(frame.columns)
+
+
 def flag_rules(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> dict[str, tuple[str, DataFrame, str]]:
     """Per rule: ``(table_name, flagged rows, key column)``.
 
@@ -176,7 +183,7 @@ def flag_rules(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> dict
         "negative_quantity": (rs.order_items, items.where(rules.negative_quantity(F.col("quantity"))), "order_id"),
         "duplicate_order_id": (
             rs.orders,
-            orders.join(repeated_keys(orders, "order_id").select("order_id"), "order_id", "left_semi"),
+            rows_with_keys(orders, "order_id", repeated_keys(orders, "order_id")),
             "order_id",
         ),
         "shipped_before_order": (
@@ -187,7 +194,8 @@ def flag_rules(tables: Mapping[str, DataFrame], rs: RuleSet = RuleSet()) -> dict
         "invalid_status": (rs.orders, orders.where(rules.invalid_status(F.col("status"))), "order_id"),
         "orphan_customer_id": (
             rs.orders,
-            orders.join(unknown_keys(orders, "customer_id", customers, "customer_id"), "customer_id", "left_semi"),
+            # Both sides are plain rows, so adaptive execution can split a customer with very many orders.
+            orders.where(F.col("customer_id").isNotNull()).join(customers.select("customer_id"), "customer_id", "left_anti"),
             "order_id",
         ),
         "malformed_email": (rs.customers, customers.where(rules.malformed_email(F.col("email"))), "customer_id"),

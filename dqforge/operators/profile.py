@@ -21,6 +21,7 @@ scans the table once.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -167,6 +168,32 @@ def value_counts(frame: DataFrame, columns: Sequence[str] | None = None, by: str
     return _count_values(_long_form(frame, fields, 0, slot_types, slot_of, by), len(slot_types), by)
 
 
+def compared_counts(clean: DataFrame, defective: DataFrame) -> DataFrame:
+    """Per ``__col``: rows, nulls and distinct values of two versions of a table.
+
+    A value is one group with a counter for each version, so one that both
+    versions hold crosses the frequency shuffle once.
+    """
+    fields = _columns(clean, None)
+    slot_types, slot_of = _slots(fields)
+    side = "__side"
+    both = clean.withColumn(side, F.lit(0)).unionByName(defective.select(clean.columns).withColumn(side, F.lit(1)))
+    slots = [f"__s{j}" for j in range(len(slot_types))]
+    values = _long_form(both, fields, 0, slot_types, slot_of, side).groupBy(_IDX, *slots).agg(
+        F.count_if(F.col(side) == 0).alias("clean"), F.count_if(F.col(side) == 1).alias("defective")
+    )
+    is_null = _is_null_group(fields)
+    measures = []
+    for version in ("clean", "defective"):
+        n = F.col(version)
+        measures += [
+            F.sum(n).alias(f"rows_{version}"),
+            F.sum(F.when(is_null, n).otherwise(0)).alias(f"nulls_{version}"),
+            F.count_if(~is_null & (n > 0)).alias(f"distinct_{version}"),
+        ]
+    return values.groupBy(_IDX).agg(*measures)
+
+
 def _value_text(fields: Sequence[T.StructField]) -> Column:
     """Rendered text of a frequency row's value (null for the null group)."""
     slot_types, slot_of = _slots(fields)
@@ -192,7 +219,7 @@ def frequency_stats(
     return _field_stats([f for f in _columns(frame, columns) if f.name != by], counts, bounds, by)
 
 
-def _field_stats(fields: Sequence[T.StructField], counts: DataFrame, bounds: bool = True, by: str | None = None) -> DataFrame:
+def _field_stats(fields: Sequence[T.StructField], counts: DataFrame, bounds: bool = True, by: str | None = None, single: bool = False) -> DataFrame:
     slot_types, slot_of = _slots(fields)
     is_null = _is_null_group(fields)
     aggs = [
@@ -200,6 +227,8 @@ def _field_stats(fields: Sequence[T.StructField], counts: DataFrame, bounds: boo
         F.sum(F.when(is_null, F.col(_COUNT)).otherwise(F.lit(0))).alias("null_count"),
         F.count_if(~is_null).alias("distinct_count"),
     ]
+    if single:
+        aggs.append(F.count_if(~is_null & (F.col(_COUNT) == 1)).alias("single_count"))
     bounded_slots = sorted({slot_of[i] for i, f in enumerate(fields) if has_bounds(f.dataType)}) if bounds else []
     for j in bounded_slots:
         aggs += [F.min(f"__s{j}").alias(f"__min{j}"), F.max(f"__s{j}").alias(f"__max{j}")]
@@ -219,6 +248,7 @@ def _field_stats(fields: Sequence[T.StructField], counts: DataFrame, bounds: boo
         "total_rows",
         "null_count",
         "distinct_count",
+        *(["single_count"] if single else []),
         (min_text if min_text is not None else none).alias("min_value"),
         (max_text if max_text is not None else none).alias("max_value"),
     )
@@ -368,6 +398,23 @@ def _profile_columns(
     )
 
 
+def column_evidence(frames: dict[str, DataFrame], k: int) -> DataFrame:
+    """What rules are proposed from, per column of several tables: one frequency shuffle.
+
+    ``(table_name, column_name, total_rows, null_count, distinct_count,
+    single_count, value_distribution)``; ``single_count`` is the number of
+    values that occur once, and the distribution lists the ``k`` most frequent.
+    """
+    fields, meta, counts = _shared_counts([(name, frame, frame.columns) for name, frame in frames.items()])
+    joined = meta.join(_field_stats(fields, counts, bounds=False, single=True), _IDX, "left").join(_field_top_values(fields, counts, k), _IDX, "left")
+    numbers = ["total_rows", "null_count", "distinct_count", "single_count"]
+    empty = F.array().cast(T.ArrayType(schemas.VALUE_COUNT))
+    return joined.select(
+        "table_name", "column_name", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in numbers],
+        F.coalesce("value_distribution", empty).alias("value_distribution"),
+    )
+
+
 def distinct_counts_of(frames: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, column_name, distinct_count)`` for every column of several tables, one shuffle."""
     fields, meta, counts = _shared_counts([(name, frame, frame.columns) for name, frame in frames.items()])
@@ -425,27 +472,29 @@ def approx_distinct(frame: DataFrame, columns: Sequence[str] | None = None, lg_k
     return wide.select(F.inline(F.array(*entries)))
 
 
-# Heavy hitters: values above REPORT_SHARE of the rows are reported; the
-# sketch tracks enough items that its count error stays far below that share.
-HEAVY_HITTER_CANDIDATES = 200
-HEAVY_HITTER_TRACKED = 10_000
+# Heavy hitters: values above this share of the rows are reported.
 REPORT_SHARE = 0.0075
+# Items that Spark's sketch can track.
+MOST_TRACKED = 1_000_000
 
 
 def heavy_hitters(
     frame: DataFrame,
     columns: Sequence[str] | None = None,
     share: float = REPORT_SHARE,
-    candidates: int = HEAVY_HITTER_CANDIDATES,
-    tracked: int = HEAVY_HITTER_TRACKED,
 ) -> DataFrame:
     """``(column_name, value, approx_count)``: values holding more than ``share`` of the rows.
 
     Uses Spark's frequent-items sketch (``approx_top_k``) per column inside
-    one aggregate, so memory per task is bounded by ``tracked`` items per
-    column whatever the data. The sketch's count error is at most about
-    ``3.5 / tracked`` of the rows.
+    one aggregate, so memory per task is bounded whatever the data. At most
+    ``1 / share`` values can be reported; the sketch returns half as many again
+    and tracks enough items that its count error, about 3.5 rows in as many as
+    it tracks, stays far below the share.
     """
+    candidates = math.ceil(1.5 / share)
+    tracked = max(10_000, 50 * candidates)
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"share {share} is too small for a sketch; count the values exactly")
     fields = _columns(frame, columns)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
@@ -454,18 +503,21 @@ def heavy_hitters(
             value = F.to_json(value) if not isinstance(f.dataType, T.BinaryType) else F.hex(value)
         aggs.append(_approx_top_k(value, candidates, tracked).alias(f"__top{i}"))
     wide = frame.agg(*aggs)
-    parts = []
+    found = []
     for i, f in enumerate(fields):
         kind = f.dataType if not isinstance(f.dataType, (T.ArrayType, T.StructType, T.BinaryType, T.MapType)) else T.StringType()
-        part = wide.select(F.col("__rows"), F.explode(f"__top{i}").alias("__e")).select(
-            F.lit(f.name).alias("column_name"),
-            F.coalesce(render(F.col("__e.item"), kind), F.lit(NULL_LABEL)).alias("value"),
-            F.col("__e.count").alias("approx_count"),
-            F.col("__rows"),
-        )
-        parts.append(part.where(F.col("approx_count") > F.col("__rows") * F.lit(share)).drop("__rows"))
-    result = union_all(parts)
-    return result
+        found.append(F.transform(f"__top{i}", _hitter(f.name, kind)))
+    # All columns leave the one aggregate together, so the table is read once.
+    return wide.select("__rows", F.inline(F.flatten(F.array(*found)))).where(F.col("approx_count") > F.col("__rows") * F.lit(share)).drop("__rows")
+
+
+def _hitter(name: str, kind: T.DataType):
+    """Renders one entry of a column's sketch."""
+    return lambda entry: F.struct(
+        F.lit(name).alias("column_name"),
+        F.coalesce(render(entry["item"], kind), F.lit(NULL_LABEL)).alias("value"),
+        entry["count"].alias("approx_count"),
+    )
 
 
 def _approx_top_k(value: Column, k: int, tracked: int) -> Column:

@@ -73,47 +73,18 @@ def top_values_approx(spark: SparkSession, folder: str) -> DataFrame:
     return _per_table(retail_tables(spark, folder), P.heavy_hitters)
 
 
-def author_rules_from_profile(spark: SparkSession, folder: str, profiled_at: dt.datetime | None = None) -> DataFrame:
-    """Rules proposed from profiles of the retail tables, each with the rows it already fails."""
-    return R.author_rules(retail_tables(spark, folder), profiled_at or D.utc_now())
+def author_rules_from_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate rules for every column of the retail tables, each with the rows it already fails."""
+    return R.author_rules(retail_tables(spark, folder))
 
 
 def change_counts(clean: DataFrame, defective: DataFrame) -> DataFrame:
-    """Per column: rows, nulls and distinct values of two versions of a table.
-
-    Both versions are tagged and counted in one frequency shuffle.
-    """
-    side = "__side"
-    if clean.sameSemantics(defective):
-        # An unchanged table: count it once and report the same figures for both versions.
-        both = clean.withColumn(side, F.lit(0))
-        counts = P.value_counts(both, by=side)
-        stats = P.frequency_stats(both, counts, bounds=False, by=side)
-        stats = stats.unionByName(stats.withColumn(side, F.lit(1)))
-        return _paired(clean, stats, side)
-    both = clean.withColumn(side, F.lit(0)).unionByName(defective.select(clean.columns).withColumn(side, F.lit(1)))
-    counts = P.value_counts(both, by=side)
-    stats = P.frequency_stats(both, counts, bounds=False, by=side)
-    return _paired(clean, stats, side)
-
-
-def _paired(clean: DataFrame, stats: DataFrame, side: str) -> DataFrame:
-    def pick(measure: str, which: int):
-        return F.coalesce(F.max(F.when(F.col(side) == which, F.col(measure))), F.lit(0)).cast("bigint")
-
-    paired = stats.groupBy("__col").agg(
-        pick("total_rows", 0).alias("rows_clean"),
-        pick("total_rows", 1).alias("rows_defective"),
-        pick("null_count", 0).alias("nulls_clean"),
-        pick("null_count", 1).alias("nulls_defective"),
-        pick("distinct_count", 0).alias("distinct_clean"),
-        pick("distinct_count", 1).alias("distinct_defective"),
-    )
+    """Per column: rows, nulls and distinct values of two versions of a table."""
     zero = F.lit(0).cast("bigint")
-    measures = ["rows_clean", "rows_defective", "nulls_clean", "nulls_defective", "distinct_clean", "distinct_defective"]
+    measures = CHANGE_COLUMNS[1:]
     return (
         P.column_metadata(clean)
-        .join(paired, "__col", "left")
+        .join(P.compared_counts(clean, defective), "__col", "left")
         .select("__col", "column_name", *[F.coalesce(F.col(m), zero).alias(m) for m in measures])
     )
 

@@ -44,3 +44,15 @@ def test_heavy_hitters_within_bounds(spark, odd):
             for (c, value), _ in reported.items():
                 if c == column:
                     assert exact[value] >= 0.005 * total, (name, column, value)
+
+
+def test_a_smaller_share_reports_more_values(spark):
+    # 300 values of equal weight: each holds a third of a percent.
+    frame = spark.range(30_000).selectExpr("id % 300 AS v")
+    assert P.heavy_hitters(frame, share=0.003).count() == 300
+    assert P.heavy_hitters(frame).count() == 0
+
+
+def test_sketches_read_a_table_once(spark, odd):
+    frame = spark.read.parquet(f"{odd}/payments.parquet")
+    assert P.heavy_hitters(frame)._jdf.queryExecution().executedPlan().toString().count("FileScan") <= 2

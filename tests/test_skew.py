@@ -22,7 +22,7 @@ def test_orphan_counts_with_a_hot_key(spark):
     assert listed == {999: sum(1 for _, c in rows if c == 999), None: sum(1 for _, c in rows if c is None)}
 
 
-def test_orphan_rows_listing_meets_only_unknown_keys(spark):
+def test_a_hot_customer_is_split_when_orphan_rows_are_listed(spark):
     orders, customers, rows = _hot_orders(spark)
     tables = {"shop_orders": orders.withColumn("status", F.lit("PLACED")).withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
               .withColumn("shipped_date", F.lit(None).cast("timestamp_ntz")),
@@ -30,8 +30,30 @@ def test_orphan_rows_listing_meets_only_unknown_keys(spark):
               "customers": customers.withColumn("email", F.lit("a@b.c"))}
     _, flagged, _ = C.flag_rules(tables)["orphan_customer_id"]
     assert flagged.count() == sum(1 for _, c in rows if c == 999)
-    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
-    assert "Aggregate" in plan
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        _, flagged, _ = C.flag_rules(tables)["orphan_customer_id"]
+        flagged.collect()
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_repeated_orders_are_listed_with_all_their_columns(spark):
+    # Made-up orders: order 5 occurs 300 times.
+    orders = spark.createDataFrame([(5 if i < 300 else i, i) for i in range(1000)], "order_id bigint, n int")
+    found = C.rows_with_keys(orders, "order_id", C.repeated_keys(orders, "order_id"))
+    assert found.columns == orders.columns and sorted(r.n for r in found.collect()) == list(range(300))
 
 
 def test_count_plans_aggregate_before_the_join(spark):
