@@ -66,16 +66,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
 def _threads(replies: DataFrame) -> DataFrame:
     """(conv_id, turn, thread, depth): the first message of each one's thread, and the replies between them.
 
-    Each round doubles the distance that a message looks back.
+    Each round doubles the distance that a message looks back. Only messages
+    that haven't reached their thread's start take part in the next round.
     """
-    links = staged(replies.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("up"), F.col("reply_to").isNotNull().cast("int").alias("depth")), "reply-links")
-    while True:
-        above = links.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        farther = links.join(above, ["conv_id", "up"]).select("conv_id", "turn", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more")
-        farther = staged(farther, "reply-links")
-        links = farther.drop("more")
-        if farther.where("more > 0").isEmpty():
-            return links.withColumnRenamed("up", "thread")
+    starts = F.col("reply_to").isNull()
+    links = staged(
+        replies.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("up"), (~starts).cast("int").alias("depth"), starts.alias("done")),
+        "reply-links",
+    )
+    while not links.where("NOT done").isEmpty():
+        above = links.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("done").alias("last"))
+        farther = links.where("NOT done").join(above, ["conv_id", "up"])
+        farther = farther.select("conv_id", "turn", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("last").alias("done"))
+        links = staged(links.where("done").unionByName(farther), "reply-links")
+    return links.select("conv_id", "turn", F.col("up").alias("thread"), "depth")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
