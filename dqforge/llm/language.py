@@ -68,18 +68,27 @@ class LanguageModel:
         return best, np.clip((margins[np.arange(len(texts)), best] + 1) / 2, 0, 1)
 
 
-def fit(present: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regressions on n-gram presence rows."""
+def _unit_rows(bits: list[bytes]) -> np.ndarray:
+    """Normalised presence rows from packed bits."""
+    present = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8)).reshape(len(bits), -1).astype(np.float32)
+    return present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+
+
+def fit(bits: list[bytes], labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Fit one-versus-rest kernel ridge regressions on packed n-gram presence rows.
+
+    Rows are unpacked a few at a time, so memory holds little more than the landmarks.
+    """
     languages = tuple(sorted(set(labels)))
-    unit = present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-    chosen = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
-    among, to_landmarks = chosen @ chosen.T, unit @ chosen.T
+    chosen = _unit_rows([bits[i] for i in np.linspace(0, len(bits) - 1, min(landmarks, len(bits))).astype(int)])
+    among = chosen @ chosen.T
+    to_landmarks = np.concatenate([_unit_rows(bits[i : i + 200]) @ chosen.T for i in range(0, len(bits), 200)])
     targets = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     # Each language's texts weigh the same in all, however many there are.
     share = np.array([1 / labels.count(x) for x in labels])[:, None]
     system = to_landmarks.T @ (to_landmarks * share) + ridge * among + 1e-6 * np.eye(len(chosen))
     solved = np.linalg.solve(system, to_landmarks.T @ (targets * share))
-    return LanguageModel(languages, (chosen.T @ solved).astype(np.float32))
+    return LanguageModel(languages, (chosen.T @ solved.astype(np.float32)).astype(np.float32))
 
 
 def held_out(key: Column) -> Column:
@@ -123,8 +132,7 @@ def train(documents: DataFrame, texts_per_language: int = TRAINING_TEXTS, key: s
     chosen = sorted(((i / len(own), r["lang"], r["bits"]) for own in found.values() for i, r in enumerate(own)), key=lambda x: x[:2])
     if not chosen:
         return None
-    present = np.unpackbits(np.frombuffer(b"".join(bytes(bits) for *_, bits in chosen), np.uint8)).reshape(len(chosen), -1)
-    return fit(present.astype(np.float32), [name for _, name, _ in chosen])
+    return fit([bytes(bits) for *_, bits in chosen], [name for _, name, _ in chosen])
 
 
 def classify(documents: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
