@@ -29,8 +29,8 @@ from dqforge.llm.shared import rows_of, table
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # Encoded pieces a task remembers; beyond it, the memory starts anew.
-REMEMBERED_PIECES = 400_000
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 300_000
 
 # The byte-level split of text into pieces, with white space as Unicode defines it.
 PIECES = (
@@ -77,17 +77,7 @@ class BytePairCodec:
             if whole not in made_at:
                 made_at[whole], parts[whole] = rank, (a, b)
 
-        never = len(self.merged) + 1
-        self._right_edge: list[list[tuple[int, int]]] = [[] for _ in range(size)]
-        self._left_edge: list[list[tuple[int, int]]] = [[] for _ in range(size)]
-        for i in words.values():
-            for side, edges in ((1, self._right_edge), (0, self._left_edge)):
-                token, until = i, never
-                while True:
-                    edges[i].append((token, until))
-                    if token not in parts:
-                        break
-                    token, until = parts[token][side], made_at[token]
+        self._made_at, self._parts, self._never = made_at, parts, len(self.merged) + 1
 
         self._automaton = ahocorasick.Automaton()
         for word, i in words.items():
@@ -123,11 +113,20 @@ class BytePairCodec:
 
         self._plain, self._spaced, self._known = Remembered(), Spaced(), {}
 
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """The parts at a token's left (0) or right (1) end, each with the rank at which it is absorbed."""
+        edge, until = [], self._never
+        while True:
+            edge.append((token, until))
+            if token not in self._parts:
+                return edge
+            token, until = self._parts[token][side], self._made_at[token]
+
     def compatible(self, a: int, b: int) -> bool:
         """Whether the bytes of ``a`` and ``b``, joined, encode as these two tokens."""
-        merged = self.merged.get
-        for x, x_until in self._right_edge[a]:
-            for y, y_until in self._left_edge[b]:
+        merged, left_edge = self.merged.get, self._edge(b, 0)
+        for x, x_until in self._edge(a, 1):
+            for y, y_until in left_edge:
                 rank = merged((x, y))
                 # Of equal pairs the left one merges first.
                 if rank is not None and rank < x_until and rank <= y_until:
@@ -229,7 +228,7 @@ def tokenize(
                 row.append(np.frombuffer(ids, "<i4"))
             rows.append(row)
             held += len(ids) if with_ids else 0
-            if len(rows) >= 5000 or held > 16_000_000:
+            if len(rows) >= 5000 or held > 4_000_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                 rows, held = [], 0
         if rows:
