@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 import struct
+import weakref
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,24 @@ def _byte_letters() -> dict[str, int]:
     return letters | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """Ids of text between two breaks, as little-endian 32-bit integers, keyed without what stands ``before`` it.
+
+    The codec is referred to weakly, so that it is freed as soon as its task ends.
+    """
+
+    def __init__(self, codec: BytePairCodec, before: str):
+        super().__init__()
+        self._codec, self._before = weakref.ref(codec), before
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        codec = self._codec()
+        ids = self[text] = b"".join(map(codec._encoded, codec._pieces.findall(self._before + text)))
+        return ids
+
+
 class BytePairCodec:
     """Encoder and decoder for one byte-level vocabulary, given as the text of its JSON file."""
 
@@ -91,27 +110,7 @@ class BytePairCodec:
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._breaks = regex.compile(r"(?<=\P{White_Space})(?= )")
         self._run = regex.compile(r"\p{White_Space} ")
-        codec = self
-
-        class Remembered(dict):
-            """Ids of text between two breaks, as little-endian 32-bit integers."""
-
-            def __missing__(self, text: str) -> bytes:
-                if len(self) >= REMEMBERED_PIECES:
-                    self.clear()
-                ids = self[text] = b"".join(map(codec._encoded, codec._pieces.findall(text)))
-                return ids
-
-        class Spaced(Remembered):
-            """The same for text that follows a space, keyed without it."""
-
-            def __missing__(self, text: str) -> bytes:
-                if len(self) >= REMEMBERED_PIECES:
-                    self.clear()
-                ids = self[text] = b"".join(map(codec._encoded, codec._pieces.findall(" " + text)))
-                return ids
-
-        self._plain, self._spaced, self._known = Remembered(), Spaced(), {}
+        self._plain, self._spaced, self._known = Remembered(self, ""), Remembered(self, " "), {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The parts at a token's left (0) or right (1) end, each with the rank at which it is absorbed."""
