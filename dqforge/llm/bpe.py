@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqforge.llm.shared import rows_of, table
+from dqforge.llm.shared import map_texts, rows_of, table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -235,7 +235,7 @@ def tokenize(
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     ddl = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if with_ids else "")
-    return rows.mapInArrow(encode, ddl)
+    return map_texts(rows, encode, ddl)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

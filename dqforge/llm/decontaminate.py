@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqforge.llm.shared import SHINGLE_WORDS, rows_of, shingle_codes, table, word_codes
+from dqforge.llm.shared import SHINGLE_WORDS, map_texts, rows_of, shingle_codes, table, word_codes
 
 SIMILARITY = 0.8
 RADIUS = 11
@@ -179,7 +179,7 @@ def find_leaks(
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
-        found = rows.mapInArrow(leaks, "doc_id long, item_id long, similarity double, first_word long")
+        found = map_texts(rows, leaks, "doc_id long, item_id long, similarity double, first_word long")
         result = found if result is None else result.unionByName(found)
     return result
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqforge.llm.shared import mixed, staged, table
+from dqforge.llm.shared import map_texts, mixed, staged, table
 
 # Digests to a bucket: one filter of about 230 KB, built and probed in one task.
 BUCKET_DIGESTS = 200_000
@@ -113,7 +113,7 @@ def text_digests(documents: DataFrame, key: str = "doc_id", text: str = "text")
             )
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(digest, "key long, digest binary, n_bytes long")
+    return map_texts(rows, digest, "key long, digest binary, n_bytes long")
 
 
 def _grouped(digests: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dqforge.llm.shared import staged, table
+from dqforge.llm.shared import map_texts, staged, table
 from dqforge.llm.url_filter import host_of
 
 # Pages of a host that its wrapper is induced from, and nodes of each that are aligned.
@@ -275,9 +275,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
     # The wrappers are a written table: a small one is broadcast, a large one meets the pages in a shuffle.
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "content", "constants").mapInArrow(
-        read, "page_id long, url string, text string, n_chars long"
-    )
+    wrapped = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "content", "constants")
+    return map_texts(wrapped, read, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqforge.llm.shared import rows_of, table
+from dqforge.llm.shared import map_texts, rows_of, table
 
 # N-grams share this many hashed places.
 PLACES_BITS = 15
@@ -125,7 +125,7 @@ def train(documents: DataFrame, texts_per_language: int = TRAINING_TEXTS, key: s
 
     sample = rows.withColumn("draw", draw).where(F.col("draw") < wanted[F.col("lang")]).select("text", "lang", "draw")
     found: dict[str, list] = {name: [] for name in counts}
-    for r in sorted(sample.mapInArrow(presence, "bits binary, lang string, draw long").collect(), key=lambda r: (r["draw"], bytes(r["bits"]))):
+    for r in sorted(map_texts(sample, presence, "bits binary, lang string, draw long").collect(), key=lambda r: (r["draw"], bytes(r["bits"]))):
         if len(found[r["lang"]]) < 2 * texts_per_language:
             found[r["lang"]].append(r)
     # Languages alternate, so that evenly spaced landmarks cover all of them.
@@ -170,7 +170,7 @@ def classify(documents: DataFrame, model: LanguageModel | None, key: str = "doc_
             yield pack()
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(predict, "key long, lang_pred string, score double").select(
+    return map_texts(rows, predict, "key long, lang_pred string, score double").select(
         F.col("key").alias("doc_id"), held_out(F.col("key")).alias("held_out"), "lang_pred", "score"
     )
 

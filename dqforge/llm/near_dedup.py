@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqforge.llm.components import connected_components
-from dqforge.llm.shared import rows_of, shingle_codes, staged, table, word_codes
+from dqforge.llm.shared import map_texts, rows_of, shingle_codes, staged, table, word_codes
 
 SIMILARITY = 0.8
 RECALL = 0.999
@@ -87,7 +87,7 @@ def _signed(documents: DataFrame, key: str, text: str) -> DataFrame:
             yield pack(keys, sets)
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.where("key IS NOT NULL").mapInArrow(sign, "key long, size int, code binary, signature binary")
+    return map_texts(rows.where("key IS NOT NULL"), sign, "key long, size int, code binary, signature binary")
 
 
 def _neighbours(texts: DataFrame, length: int) -> DataFrame:
@@ -201,9 +201,8 @@ def _verified(documents: DataFrame, clusters: DataFrame, similarity: float, key:
         "cluster-members",
     )
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    sets = rows.join(members, "key").select("key", "root", "block", "blocks", "text").mapInArrow(
-        read, "key long, root long, block int, blocks int, codes binary"
-    )
+    texts = rows.join(members, "key").select("key", "root", "block", "blocks", "text")
+    sets = map_texts(texts, read, "key long, root long, block int, blocks int, codes binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.select("*", other.alias("with")).select(
         "key", "root", "block", "blocks", "codes", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")

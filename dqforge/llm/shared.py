@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,10 @@ from dqforge.session import scratch_path
 
 SHINGLE_WORDS = 5
 
+# How much text Python workers receive at once.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "8m"
+
 # ASCII characters that are neither letters nor digits separate words.
 _SEPARATORS = bytes(i if i >= 128 or chr(i) in string.ascii_letters + string.digits else 32 for i in range(256))
 
@@ -29,6 +33,19 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def map_texts(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows with long texts.
+
+    Spark hands rows to Python in batches, of up to 64 MB unless the session
+    says otherwise, and holds each several times over. If the session has no
+    limit of its own, this sets one of 8 MB for it. A longer text is a batch alone.
+    """
+    conf = frame.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return frame.mapInArrow(function, schema)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
