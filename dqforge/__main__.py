@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dqforge.plans import generation, injection, profiling, storage, validation
+from dqforge.plans import generation, history, injection, profiling, relations, storage, validation
 from dqforge.streaming import quality
 
 MODULES = (injection, validation, profiling, generation, storage, quality)

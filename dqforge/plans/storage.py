@@ -18,11 +18,13 @@ from dqforge.operators import defects as D
 from dqforge.operators import generate as G
 from dqforge.operators import profile as P
 from dqforge.plans.common import retail_tables
+from dqforge.plans.history import snapshot_changes
 from dqforge.sources import schemas
 from dqforge.sources import tables as S
 
 MANIFEST_TABLE = "injected_defects"
 PROFILE_TABLE = "dq_profiles"
+HISTORY_TABLE = "profile_history"
 DEFECTIVE_SUFFIX = "_defective"
 
 
@@ -101,6 +103,17 @@ def profile_stored_tables(
     return spark.table(S.qualified(namespace, snapshot_table))
 
 
+def append_profile_snapshot(
+    spark: SparkSession, tables: Mapping[str, DataFrame], namespace: str, profiled_at: dt.datetime | None = None, table: str = HISTORY_TABLE
+) -> DataFrame:
+    """Profile tables, append the dated rows to the stored history, and report each column's latest change.
+
+    Earlier rows are never rewritten. See ``plans.history.snapshot_changes``.
+    """
+    S.append_rows(spark, P.profile_tables(dict(tables), profiled_at or D.utc_now()), namespace, table)
+    return snapshot_changes(spark.table(S.qualified(namespace, table)))
+
+
 def generate_inject_profile(
     spark: SparkSession,
     namespace: str,
