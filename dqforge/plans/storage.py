@@ -25,6 +25,8 @@ from dqforge.sources import tables as S
 MANIFEST_TABLE = "injected_defects"
 PROFILE_TABLE = "dq_profiles"
 HISTORY_TABLE = "profile_history"
+ORDER_HISTORY = "order_history"
+CURRENT_ORDERS = "current_orders"
 DEFECTIVE_SUFFIX = "_defective"
 
 
@@ -114,6 +116,32 @@ def append_profile_snapshot(
     return snapshot_changes(spark.table(S.qualified(namespace, table)))
 
 
+def load_order_delivery(spark: SparkSession, delivery: DataFrame, namespace: str) -> DataFrame:
+    """Append a delivery of order rows to the stored history and bring the current orders up to date.
+
+    ``current_orders`` keeps, per order_id, the whole row with the latest
+    load_ts, nulls included. Deliveries may arrive in any order. Updating with
+    one again leaves the current orders as they are, but the history gets its
+    rows again. Readers see the old current orders until the new ones are written.
+    """
+    S.append_rows(spark, delivery, namespace, ORDER_HISTORY)
+    rows = delivery
+    if S.table_exists(spark, namespace, CURRENT_ORDERS):
+        rows = spark.table(S.qualified(namespace, CURRENT_ORDERS)).unionByName(delivery)
+    latest = rows.groupBy("order_id").agg(F.max_by(F.struct(*delivery.columns), "load_ts").alias("row")).select("row.*")
+    S.write_table(spark, latest, namespace, CURRENT_ORDERS)
+    return spark.table(S.qualified(namespace, CURRENT_ORDERS))
+
+
+def load_orders_by_year(spark: SparkSession, orders: DataFrame, namespace: str) -> DataFrame:
+    """Load order rows as one delivery per calendar year of load_ts; gives the current orders."""
+    years = [r[0] for r in orders.select(F.year("load_ts").alias("year")).distinct().orderBy("year").collect()]
+    current = orders.limit(0)
+    for year in years:
+        current = load_order_delivery(spark, orders.where(F.year("load_ts") == year), namespace)
+    return current
+
+
 def generate_inject_profile(
     spark: SparkSession,
     namespace: str,
@@ -163,3 +191,6 @@ def manifest_history(spark: SparkSession, namespace: str, table: str = MANIFEST_
 STORED_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in ("customers", "shop_orders", "order_items", "payments")
 )
+
+# Reference SQL (DuckDB): the latest row of every order; rows that tie are identical.
+CURRENT_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders QUALIFY rank() OVER (PARTITION BY order_id ORDER BY load_ts DESC) = 1"

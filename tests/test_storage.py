@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from sqlcheck import compare
+
 from dqforge.operators import audit as A
 from dqforge.plans import storage
 from dqforge.plans.common import retail_tables
@@ -229,3 +231,14 @@ def test_declared_layout_rejects_reordered_columns(spark, scratch):
     )
     with pytest.raises(S.SchemaMismatch, match="customers.*email.*position"):
         S.read_declared(spark, scratch, "customers", schemas.CUSTOMERS)
+
+
+def test_orders_loaded_by_year_end_as_their_latest_rows(spark, odd, scratch):
+    S.ensure_namespace(spark, "deliveries_test", scratch)
+    orders = S.read_table(spark, odd, "shop_orders")
+    current = storage.load_orders_by_year(spark, orders, "deliveries_test")
+    assert compare(current, odd, storage.CURRENT_ORDERS_SQL) == []
+    history = spark.table("deliveries_test.order_history")
+    assert history.exceptAll(orders).count() == orders.exceptAll(history).count() == 0
+    again = storage.load_order_delivery(spark, orders.where("year(load_ts) = 2024"), "deliveries_test")
+    assert compare(again, odd, storage.CURRENT_ORDERS_SQL) == []
