@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dqforge.plans import generation, history, injection, profiling, relations, storage, validation
+from dqforge.plans import cleansing, generation, history, injection, profiling, relations, storage, validation
 from dqforge.streaming import quality
 
-MODULES = (injection, validation, profiling, relations, history, generation, storage, quality)
+MODULES = (cleansing, injection, validation, profiling, relations, history, generation, storage, quality)
 
 
 def jobs() -> dict[str, object]:

@@ -17,6 +17,7 @@ Candidates, per column:
   ``1 - support`` of its values, both ends together (approximate quantiles, one
   aggregate per table); not for identifiers, whose spread carries no meaning;
 - ``non_negative``: a numeric column;
+- ``not_before``: a time column and another one of its table that it follows;
 - ``email_shape``: a text column named like an email.
 
 Counting and measuring are distributed jobs; only the rule texts (a few per
@@ -25,10 +26,12 @@ column, bounded by the schema, not the data) pass through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,6 +138,9 @@ def candidate_rules(
             rules.append(Rule(*key, "range", f"{col} BETWEEN CAST({sql_text(lo)} AS {kind}) AND CAST({sql_text(hi)} AS {kind})"))
             if isinstance(dtype, _NUMERIC) and not lo.startswith("-"):
                 rules.append(Rule(*key, "non_negative", f"{col} >= 0"))
+        if isinstance(dtype, _TIMES):
+            others = [c for (t, c), kind in types.items() if t == r.table_name and c != r.column_name and kind == dtype]
+            rules += [Rule(*key, "not_before", f"{col} >= {quoted(c)}") for c in others]
         if isinstance(dtype, T.StringType) and "mail" in r.column_name.lower():
             rules.append(Rule(*key, "email_shape", f"{col} RLIKE {sql_text(EMAIL_PATTERN)}"))
     return rules, measured
@@ -186,4 +192,26 @@ def author_rules(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPPO
     return measured.withColumn("failing_share", share).withColumn("proposed", F.col("failing_share") <= F.lit(1 - support + 1e-12))
 
 
-__all__ = ["Rule", "author_rules", "candidate_rules", "measure_rules", "robust_bounds"]
+def caught_rows(frame: DataFrame, marked: Column, rules: Sequence[Rule]) -> DataFrame:
+    """One row ``(marked_rows, caught_rows)``: marked rows of a table, and those of them that fail any of its rules.
+
+    Marked rows are counted by the values of the unique columns before these
+    are looked up among the table's repeated values, so a hot value is one row.
+    """
+    unique = [r.column_name for r in rules if r.rule_name == "unique"]
+    fails = [~F.coalesce(F.expr(r.rule_sql), F.lit(True)) for r in rules if r.rule_name != "unique"]
+    values = [F.col(quoted(c)).alias(f"__value{i}") for i, c in enumerate(unique)]
+    found = frame.where(marked).select(*values, reduce(or_, fails, F.lit(False)).alias("__caught"))
+    found = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("__rows"))
+    caught = F.col("__caught")
+    for i, column in enumerate(unique):
+        again = frame.groupBy(F.col(quoted(column)).alias(f"__again{i}")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n")
+        found = found.join(again, F.col(f"__value{i}") == F.col(f"__again{i}"), "left")
+        caught = caught | F.col(f"__again{i}").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    return found.agg(
+        F.coalesce(F.sum("__rows"), zero).alias("marked_rows"), F.coalesce(F.sum(F.when(caught, F.col("__rows"))), zero).alias("caught_rows")
+    )
+
+
+__all__ = ["Rule", "author_rules", "candidate_rules", "caught_rows", "measure_rules", "robust_bounds"]

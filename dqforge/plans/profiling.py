@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from dqforge.operators import authoring as R
 from dqforge.operators import defects as D
 from dqforge.operators import profile as P
+from dqforge.plans.cleansing import cleanse
 from dqforge.plans.common import retail_tables, table, union_all
 from dqforge.plans.injection import DEFECT_SUITE_CTES
+from dqforge.sources.schemas import RETAIL_TABLES
+from dqforge.sources.tables import scan_catalog_tables
 
 SEED = 42
 
@@ -78,6 +81,29 @@ def author_rules_from_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.author_rules(retail_tables(spark, folder))
 
 
+def score_authored_rules(spark: SparkSession, folder: str, namespace: str = "dq_scoring", seed: int = SEED) -> DataFrame:
+    """Per injected defect: rows on its targets, and how many of them the rules proposed from clean tables catch.
+
+    The raw tables are cleansed into ``namespace`` first; rules are proposed
+    from that baseline, and defects are injected into it. ``caught_before``
+    counts the targets' rows that fail the rules even without the defect.
+    """
+    cleanse(spark, retail_tables(spark, folder), namespace)
+    clean = scan_catalog_tables(spark, namespace, RETAIL_TABLES)
+    proposed = R.author_rules(clean).where("proposed").select("table_name", "column_name", "rule_name", "rule_sql")
+    rules = [R.Rule(*r) for r in proposed.collect()]
+    run = D.inject_defects(clean, seed=seed)
+    parts = []
+    for spec in run.specs:
+        own = [r for r in rules if r.table_name == spec.table]
+        hit = run.targets[spec.defect_id].hit(spec.key)
+        before = R.caught_rows(clean[spec.table], hit, own).select(F.col("caught_rows").alias("caught_before"))
+        after = R.caught_rows(run.tables[spec.table], hit, own)
+        names = [F.lit(v).alias(c) for c, v in (("defect_id", spec.defect_id), ("defect_type", spec.defect_type), ("table_name", spec.table))]
+        parts.append(after.join(before).select(*names, F.col("marked_rows").alias("affected_rows"), "caught_rows", "caught_before"))
+    return union_all(parts)
+
+
 def change_counts(clean: DataFrame, defective: DataFrame) -> DataFrame:
     """Per column: rows, nulls and distinct values of two versions of a table."""
     zero = F.lit(0).cast("bigint")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from dqforge.operators import authoring as R
+from dqforge.plans import profiling
 from dqforge.plans.common import retail_tables
 
 
@@ -57,3 +58,21 @@ def test_many_common_values_are_all_listed(spark):
     frame = spark.createDataFrame([(f"v{i % 12}",) for i in range(1200)], "kind string")
     found = {r.rule_name: r for r in R.author_rules({"t": frame}).collect()}
     assert found["allowed_values"].failing_rows == 0
+
+
+def test_marked_rows_are_caught_by_any_rule(spark):
+    rows = [(1, 5), (2, -1), (3, 5), (3, 5), (3, -1), (4, None), (None, -1)]
+    frame = spark.createDataFrame(rows, "id long, n int")
+    rules = [R.Rule("t", "id", "unique", "unique(`id`)"), R.Rule("t", "n", "non_negative", "`n` >= 0")]
+    assert tuple(R.caught_rows(frame, F.lit(True), rules).first()) == (7, 5)
+    assert tuple(R.caught_rows(frame, F.col("id") < 3, rules).first()) == (2, 1)
+    assert tuple(R.caught_rows(frame, F.col("id") > 9, rules).first()) == (0, 0)
+    assert tuple(R.caught_rows(frame, F.lit(True), []).first()) == (7, 0)
+
+
+def test_authored_rules_catch_injected_defects(spark, sf001):
+    found = {r.defect_type: r for r in profiling.score_authored_rules(spark, sf001).collect()}
+    assert len(found) == 8
+    # No rule is proposed for references between tables.
+    for kind in set(found) - {"orphan_customer_id"}:
+        assert found[kind].caught_rows == found[kind].affected_rows > found[kind].caught_before, found[kind]
