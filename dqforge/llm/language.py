@@ -141,11 +141,13 @@ def classify(documents: DataFrame, model: LanguageModel | None, key: str = "doc_
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if there is no model. Rows are independent; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # 128 KB for each language
+    # 128 KB for each language, as plain values: executors may lack this package.
+    shared = documents.sparkSession.sparkContext.broadcast(model and (model.languages, model.weights))
 
     def scored(keys: list, texts: list, into: list) -> None:
-        best, scores = shared.value.score(texts)
-        into.extend((k, shared.value.languages[b], float(s)) for k, b, s in zip(keys, best, scores))
+        fitted = LanguageModel(*shared.value)
+        best, scores = fitted.score(texts)
+        into.extend((k, fitted.languages[b], float(s)) for k, b, s in zip(keys, best, scores))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, keys, texts = [], [], []
