@@ -10,6 +10,8 @@ by weighted shingle similarity.
 
 Document windows start every few shingles; items are fingerprinted at as many
 offsets, so a copied passage always meets an equal window wherever it starts.
+Such sets of offsets follow each other along the whole item, so it doesn't
+matter which part of a long item was left unchanged.
 """
 
 from __future__ import annotations
@@ -48,6 +50,12 @@ def _window_sizes() -> list[tuple[int, int]]:
     return sizes
 
 
+def _offsets(length: int, size: int, step: int) -> list[int]:
+    """Where an item's windows start: ``step`` neighbouring places at every ``size`` shingles and at its end."""
+    last = length - size - step + 1
+    return sorted({first + i for first in (*range(0, last, size), last) for i in range(step)})
+
+
 def fingerprints(shingles: np.ndarray, size: int, step: int) -> np.ndarray:
     """SimHash of each window of ``size`` shingles, starting every ``step``."""
     starts = np.arange(0, len(shingles) - size + 1, step)
@@ -75,7 +83,7 @@ class BenchmarkIndex:
                 continue
             # The longest window that fits at every offset between two starts.
             size, step = [s for s in _window_sizes() if s[0] + s[1] - 1 <= len(shingles)][-1]
-            for offset in range(step):
+            for offset in _offsets(len(shingles), size, step):
                 print_ = fingerprints(shingles[offset : offset + size], size, 1)[0]
                 by_size.setdefault((size, step), []).append((print_, len(self.items), offset))
             self.items.append(item)

@@ -50,6 +50,17 @@ def test_benchmark_passages_are_found_wherever_they_start(spark):
     assert decontaminate.find_leaks(documents(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found_by_any_unchanged_part(spark):
+    r = random.Random(11)
+    item = words(r, 300)
+    rows = []
+    for doc, changed in enumerate(range(5, 270, 12)):
+        passage = [*item[:changed], *words(r, 26), *item[changed + 26 :]]
+        rows.append((doc, " ".join([*words(r, r.randrange(90)), *passage, *words(r, 50)])))
+    found = decontaminate.find_leaks(documents(spark, rows), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {row.doc_id for row in found.collect()} == {doc for doc, _ in rows}
+
+
 def test_multi_index_finds_all_fingerprints_within_the_radius():
     r = np.random.default_rng(7)
     item = " ".join(words(random.Random(7), 60))
