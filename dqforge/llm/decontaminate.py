@@ -12,11 +12,17 @@ Document windows start every few shingles; items are fingerprinted at as many
 offsets, so a copied passage always meets an equal window wherever it starts.
 Such sets of offsets follow each other along the whole item, so it doesn't
 matter which part of a long item was left unchanged.
+
+A changed word may turn more bits of a long window than that. But a passage
+that is similar enough has a run of unchanged shingles of a known least length.
+Each item therefore also has shorter windows, at every place, one of which lies
+inside that run and equals a window of the document.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,6 +36,8 @@ from dqforge.llm.shared import SHINGLE_WORDS, map_texts, rows_of, shingle_codes,
 SIMILARITY = 0.8
 RADIUS = 11
 BLOCKS = 4
+# Windows inside an unchanged run are equal, so a whole block is too.
+EQUAL_RADIUS = BLOCKS - 1
 
 # Items are searched for in packs of about this many characters; more items mean more packs, each a pass over the corpus.
 PACK_CHARACTERS = 20_000_000
@@ -50,22 +58,44 @@ def _window_sizes() -> list[tuple[int, int]]:
     return sizes
 
 
+def _fitting(length: int) -> tuple[int, int]:
+    """The longest window, with its step, of which a run of this length holds one wherever the run starts."""
+    return [s for s in _window_sizes() if s[0] + s[1] - 1 <= length][-1]
+
+
+def unchanged_run(length: int, similarity: float) -> int:
+    """The least length of the longest unchanged run in a passage this similar to an item of ``length`` shingles.
+
+    An edit between two runs costs at least SHINGLE_WORDS - 1 of the item's
+    shingles, and adds as many others; what a document's border cuts off adds none.
+    """
+    cost = SHINGLE_WORDS - 1
+    most = int(length * (1 - similarity) / (cost * (1 + similarity)) + 1e-9)
+    return max(1, math.ceil(min(similarity * (length + cost * k) / (k + 1) for k in range(most + 1)) - 1e-9))
+
+
 def _offsets(length: int, size: int, step: int) -> list[int]:
     """Where an item's windows start: ``step`` neighbouring places at every ``size`` shingles and at its end."""
     last = length - size - step + 1
     return sorted({first + i for first in (*range(0, last, size), last) for i in range(step)})
 
 
-def fingerprints(shingles: np.ndarray, size: int, step: int) -> np.ndarray:
+def bit_totals(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles before each place have each bit; eight counters share a 64-bit number."""
+    totals = np.zeros((8, len(shingles) + 1), np.uint64)
+    for shift in range(8):
+        np.cumsum((shingles >> np.uint64(shift)) & _BIT_LANES, out=totals[shift, 1:])
+    return totals
+
+
+def fingerprints(totals: np.ndarray, size: int, step: int) -> np.ndarray:
     """SimHash of each window of ``size`` shingles, starting every ``step``."""
-    starts = np.arange(0, len(shingles) - size + 1, step)
-    result = np.zeros(len(starts), np.uint64)
-    # Eight counters share a 64-bit number; the top bit of each tells whether most shingles had the bit.
+    count = max(0, (totals.shape[1] - 1 - size) // step + 1)
+    result = np.zeros(count, np.uint64)
+    # The top bit of each counter tells whether most shingles had the bit.
     bias = np.uint64(127 - size // 2) * _BIT_LANES
-    for shift in range(8):
-        total = np.zeros(len(shingles) + 1, np.uint64)
-        np.cumsum((shingles >> np.uint64(shift)) & _BIT_LANES, out=total[1:])
-        most = (total[starts + size] - total[starts] + bias) & _TOP_LANES
+    for shift, total in enumerate(totals):
+        most = (total[size::step][:count] - total[::step][:count] + bias) & _TOP_LANES
         result |= (most >> np.uint64(7)) << np.uint64(shift)
     return result
 
@@ -73,25 +103,27 @@ def fingerprints(shingles: np.ndarray, size: int, step: int) -> np.ndarray:
 class BenchmarkIndex:
     """Fingerprints of a pack of items, by window size and block value."""
 
-    def __init__(self, items: list[tuple[int, str]], radius: int = RADIUS):
-        self.radius = radius
+    def __init__(self, items: list[tuple[int, str]], radius: int = RADIUS, similarity: float = SIMILARITY):
+        self.similarity = similarity
         self.items, self.shingles = [], []
-        by_size: dict[tuple[int, int], list] = {}
+        by_size: dict[tuple[int, int, int], list] = {}
         for item, text in items:
             shingles = shingle_codes(word_codes(text))
             if not len(shingles):
                 continue
-            # The longest window that fits at every offset between two starts.
-            size, step = [s for s in _window_sizes() if s[0] + s[1] - 1 <= len(shingles)][-1]
-            for offset in _offsets(len(shingles), size, step):
-                print_ = fingerprints(shingles[offset : offset + size], size, 1)[0]
-                by_size.setdefault((size, step), []).append((print_, len(self.items), offset))
+            totals = bit_totals(shingles)
+            size, step = _fitting(len(shingles))
+            prints = fingerprints(totals, size, 1)
+            by_size.setdefault((size, step, radius), []).extend((prints[o], len(self.items), o) for o in _offsets(len(shingles), size, step))
+            size, step = _fitting(unchanged_run(len(shingles), similarity))
+            prints = fingerprints(totals, size, 1)
+            by_size.setdefault((size, step, EQUAL_RADIUS), []).extend((p, len(self.items), o) for o, p in enumerate(prints))
             self.items.append(item)
             self.shingles.append(Counter(shingles.tolist()))
-        near = [sum(1 << b for b in bits) for k in range(radius // BLOCKS + 1) for bits in itertools.combinations(range(16), k)]
-        near = np.array(near, np.int64)
         self.tables = []
-        for (size, step), rows in by_size.items():
+        for (size, step, within), rows in by_size.items():
+            near = [sum(1 << b for b in bits) for k in range(within // BLOCKS + 1) for bits in itertools.combinations(range(16), k)]
+            near = np.array(near, np.int64)
             prints = np.array([r[0] for r in rows], np.uint64)
             blocks = []
             for block in range(BLOCKS):
@@ -100,29 +132,57 @@ class BenchmarkIndex:
                 order = np.argsort(values, kind="stable")
                 ends = np.searchsorted(values[order], np.arange(65537))
                 blocks.append((ends, order // len(near)))
-            self.tables.append((size, step, prints, [r[1] for r in rows], [r[2] for r in rows], blocks))
+            self.tables.append((size, step, prints, within, [r[1] for r in rows], [r[2] for r in rows], blocks))
 
     def search(self, shingles: np.ndarray) -> set[tuple[int, int]]:
         """(item's position, start of the passage) of every window within the radius of an item's."""
-        found = set()
-        for size, step, prints, owners, offsets, blocks in self.tables:
-            own = fingerprints(shingles, size, step) if len(shingles) >= size else np.zeros(0, np.uint64)
+        found, totals = set(), bit_totals(shingles)
+        for size, step, prints, radius, owners, offsets, blocks in self.tables:
+            own = fingerprints(totals, size, step)
             for block, (ends, entries) in enumerate(blocks):
                 value = ((own >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
                 first, count = ends[value], ends[value + 1] - ends[value]
                 windows = np.repeat(np.arange(len(own)), count)
                 within = np.arange(len(windows)) - np.repeat(np.cumsum(count) - count, count)
                 matched = entries[first[windows] + within]
-                close = np.bitwise_count(own[windows] ^ prints[matched]) <= self.radius
+                close = np.bitwise_count(own[windows] ^ prints[matched]) <= radius
                 for window, entry in zip(windows[close].tolist(), matched[close].tolist()):
                     found.add((owners[entry], window * step - offsets[entry]))
         return found
 
-    def compare(self, item: int, passage: np.ndarray) -> float:
-        """Weighted Jaccard similarity; a shingle weighs as often as it occurs."""
-        own, other = self.shingles[item], Counter(passage.tolist())
-        shared = sum(min(n, other[code]) for code, n in own.items() if code in other)
-        return shared / (own.total() + other.total() - shared)
+    def best_passage(self, item: int, shingles: np.ndarray, near: int) -> tuple[float, int]:
+        """(similarity, start) of the passage most like an item, among those of its length that overlap the one at ``near``.
+
+        The similarity is weighted Jaccard: a shingle weighs as often as it
+        occurs. It is 0 if no passage can be similar enough.
+        """
+        own = self.shingles[item]
+        length = own.total()
+        low = max(near - length + 1, 0)
+        high = max(near + 2 * length - 1, 0)
+        codes = shingles[low:high].tolist()
+        if sum(map(own.__contains__, codes)) < self.similarity * length:
+            return 0.0, 0
+        best, inside, shared = (0.0, 0), Counter(), 0
+        # Only the document's own borders make a passage shorter.
+        least, most = (1 if low == 0 else length), len(codes) + (length - 1 if high >= len(shingles) else 0)
+        for end in range(1, most + 1):
+            if end <= len(codes):
+                code = codes[end - 1]
+                inside[code] += 1
+                shared += inside[code] <= own[code]
+            begin = end - length
+            if begin > 0:
+                code = codes[begin - 1]
+                shared -= inside[code] <= own[code]
+                inside[code] -= 1
+            if end < least:
+                continue
+            size = min(end, len(codes)) - max(begin, 0)
+            alike = shared / (length + size - shared)
+            if alike > best[0]:
+                best = alike, low + max(begin, 0)
+        return best
 
 
 def find_leaks(
@@ -152,21 +212,20 @@ def find_leaks(
         shared = spark.sparkContext.broadcast([tuple(r) for r in own.collect()])
 
         def leaks(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(shared.value)
+            index = BenchmarkIndex(shared.value, similarity=similarity)
 
             def search(group: list[tuple[int, np.ndarray]]) -> list[tuple]:
                 ends = np.cumsum([len(s) for _, s in group])
                 best: dict[tuple[int, int], tuple] = {}
                 for item, start in index.search(np.concatenate([s for _, s in group])):
                     length = index.shingles[item].total()
-                    # Near a border between documents, the passage may lie in either.
-                    for at in {int(np.searchsorted(ends, min(max(p, 0), ends[-1] - 1), "right")) for p in (start, start + length - 1)}:
-                        key_, shingles = group[at]
-                        begin = start - int(ends[at]) + len(shingles)
-                        passage = shingles[max(begin, 0) : max(begin + length, 0)]
-                        alike = index.compare(item, passage) if len(passage) else 0.0
+                    # Near a border between documents, the passage may lie in any of them.
+                    first, last = (int(np.searchsorted(ends, min(max(p, 0), ends[-1] - 1), "right")) for p in (start, start + length - 1))
+                    for at in range(first, last + 1):
+                        shingles = group[at][1]
+                        alike, begin = index.best_passage(item, shingles, start - int(ends[at]) + len(shingles))
                         if alike >= similarity and (-alike, begin) < best.get((at, item), (0, 0)):
-                            best[(at, item)] = (-alike, max(begin, 0))
+                            best[(at, item)] = (-alike, begin)
                 return [(group[at][0], index.items[item], -s, begin) for (at, item), (s, begin) in sorted(best.items())]
 
             def groups() -> Iterator[list[tuple[int, np.ndarray]]]:

@@ -1,5 +1,6 @@
 """Language, benchmark passages, tokens and secrets."""
 
+import collections
 import os
 import random
 
@@ -61,6 +62,28 @@ def test_long_benchmark_items_are_found_by_any_unchanged_part(spark):
     assert {row.doc_id for row in found.collect()} == {doc for doc, _ in rows}
 
 
+def test_edited_benchmark_passages_are_found(spark):
+    r = random.Random(12)
+    items = [(i, words(r, n)) for i, n in enumerate([50, 52, 55, 59, 100, 180] * 10)]
+    rows, expected = [], {}
+    for item, own in items:
+        for kind in range(3):
+            passage, edits = own.copy(), len(own) // 50
+            for i in range(edits):
+                at = (i + 1) * len(own) // (edits + 1)
+                passage[at : at + (kind != 1)] = words(r, int(kind != 2))  # a word is replaced, inserted or left out
+            text = [*words(r, r.randrange(60)), *passage, *words(r, 40)]
+            wanted, shingles = (list(zip(*(t[j:] for j in range(5)))) for t in (own, text))
+            passages = [collections.Counter(shingles[max(0, end - len(wanted)) : end]) for end in range(1, len(shingles) + len(wanted))]
+            alike = max((p & collections.Counter(wanted)).total() / (p | collections.Counter(wanted)).total() for p in passages)
+            if alike >= 0.8:
+                expected[len(rows), item] = alike
+            rows.append((len(rows), " ".join(text)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): row.similarity for row in decontaminate.find_leaks(documents(spark, rows), benchmark).collect()}
+    assert len(expected) > 100 and found == pytest.approx(expected)
+
+
 def test_multi_index_finds_all_fingerprints_within_the_radius():
     r = np.random.default_rng(7)
     item = " ".join(words(random.Random(7), 60))
