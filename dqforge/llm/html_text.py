@@ -4,9 +4,9 @@ A few pages of each host are aligned by simple tree matching. Where the text of
 aligned nodes varies, the node is a slot for content; where it never changes,
 it belongs to the template. The element that holds the varying text is the
 host's content element, and every page of the host is read through that
-wrapper. Menus, forms, adverts, comments and the like are never content, and
-an ``article`` or ``main`` element is taken at its word: nothing in it is
-dropped for being repeated.
+wrapper. Menus, forms, adverts, comments and the like are never content. An
+``article`` or ``main`` element is only looked for on pages that the wrapper
+doesn't fit, but nothing in one is dropped for being repeated.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ SKIPPED = frozenset(
     "head title script style noscript template nav footer aside form button select textarea input iframe object svg canvas dialog menu".split()
 )
 CONTENT = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Elements that hold a piece of text rather than a page's content.
+PIECES = HEADINGS | frozenset("p li dt dd td th tr pre blockquote figcaption caption".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead "
     "comment comments cookie cookies consent notice newsletter subscribe share sharing social related promo popup modal sponsored".split()
@@ -197,15 +200,13 @@ def _own_text(node: Node) -> str:
     return " ".join(html.unescape("".join(p for p in node.parts if isinstance(p, str))).split())
 
 
-def induce(pages: list[str]) -> tuple[str, list[str]]:
-    """The wrapper of pages of one host: the content element's path, and constant texts of the template.
+def _in_content(node: Node) -> bool:
+    return any(step.partition(".")[0] in CONTENT for step in node.path.split("/"))
 
-    With an ``article`` or ``main`` element there is no need for constants.
-    """
+
+def induce(pages: list[str]) -> tuple[str, list[str]]:
+    """The wrapper of pages of one host: the content element's path, and constant texts of the template."""
     trees = [parse(page) for page in dict.fromkeys(pages)]
-    semantic = [n.path for tree in trees for n in _elements(tree) if n.tag in CONTENT]
-    if semantic:
-        return max(set(semantic), key=lambda p: (semantic.count(p), p)), []
     if len(trees) < 2:
         return "", []
     first, seen = trees[0], {}
@@ -213,15 +214,17 @@ def induce(pages: list[str]) -> tuple[str, list[str]]:
         for a, b in match_trees(first, other):
             seen.setdefault(id(a), (a, []))[1].append(_own_text(b))
     varying = {i: len(text) for i, (a, others) in seen.items() if (text := _own_text(a)) and any(o != text for o in others)}
-    constants = [t for a, others in seen.values() if (t := _own_text(a)) and len(others) + 1 >= LEAST_PAGES and all(o == t for o in others)]
-    # The deepest element that holds nearly all of the varying text.
+    constants = [t for a, others in seen.values() if not _in_content(a) and (t := _own_text(a)) and len(others) + 1 >= LEAST_PAGES and all(o == t for o in others)]
+    # The deepest element that holds nearly all of the varying text, and all headings that vary.
     content, total = first, sum(varying.values())
     while total:
         inside = [(sum(varying.get(id(n), 0) for n in _elements(c)), c) for c in _children(content) if c.tag not in INLINE]
-        best = max(inside, key=lambda x: x[0], default=(0, None))
-        if best[0] < 0.9 * total or not _children(best[1]):
+        held, best = max(inside, key=lambda x: x[0], default=(0, None))
+        if held < 0.9 * total or best.tag in PIECES or not _children(best):
+            break
+        if any(n.tag in HEADINGS and any(id(m) in varying for m in _elements(n)) for c in _children(content) if c is not best for n in _elements(c)):
             break
-        content = best[1]
+        content = best
     return content.path, sorted(set(constants))
 
 
@@ -232,17 +235,14 @@ def extract(page: str, content: str = "", constants: frozenset[str] = frozenset(
     wrapper is read from its own ``article`` or ``main``, else as a whole.
     """
     tree = parse(page)
-    tops = [n for n in _elements(tree) if n.tag in CONTENT]
-    if tops:
-        constants = frozenset()
-    elif content:
-        tops = [n for n in _elements(tree) if n.path == content]
+    tops = [n for n in _elements(tree) if n.path == content] if content else []
+    tops = tops or [n for n in _elements(tree) if n.tag in CONTENT]
     outer, inside = [], set()
     for node in tops:  # a content element inside another is read with it
         if id(node) not in inside:
             outer.append(node)
             inside.update(id(n) for n in _elements(node))
-    return "\n\n".join(b for node in outer or [tree] for b in blocks(node, constants))
+    return "\n\n".join(b for node in outer or [tree] for b in blocks(node, frozenset() if _in_content(node) else constants))
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:

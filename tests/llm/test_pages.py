@@ -48,6 +48,14 @@ def test_wrapper_separates_template_from_content(spark):
     assert found[50].text == found[51].text == "" and found[50].n_chars == 0 and len(found) == 10
 
 
+def test_alignment_chooses_the_content_of_pages_with_an_article():
+    # Made-up pages whose article element is a teaser that never changes; the stories are elsewhere.
+    page = lambda i: f"<body><article><p>Join our club</p></article><div class=story><h1>Story {i}</h1><p>Body {i * 7}</p><p>More {i * 9}</p></div></body>"
+    content, constants = html_text.induce([page(i) for i in range(5)])
+    assert html_text.extract(page(8), content, frozenset(constants)) == "Story 8\n\nBody 56\n\nMore 72"
+    assert html_text.extract("<main>Other build</main><p>x</p>", content, frozenset(constants)) == "Other build"
+
+
 def test_url_verdicts(spark, odd):
     urls = {
         "http://A.Example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
