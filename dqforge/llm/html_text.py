@@ -1,16 +1,18 @@
 """Main text of web pages, by wrappers induced from pages of the same host.
 
-A few pages of each host are aligned by simple tree matching. Where the text of
-aligned nodes varies, the node is a slot for content; where it never changes,
-it belongs to the template. The element that holds the varying text is the
-host's content element, and every page of the host is read through that
-wrapper. Menus, forms, adverts, comments and the like are never content. An
+The pages of a host may follow several layouts. A few different pages of each
+are aligned by simple tree matching. Where the text of aligned nodes varies,
+the node is a slot for content; the element that holds these slots is the
+layout's content element, and every page of the layout is read through that
+wrapper. Texts that most pages of a host have in the same place belong to its
+template; they are counted over all pages. Menus, forms, adverts, comments and the like are never content. An
 ``article`` or ``main`` element is only looked for on pages that the wrapper
 doesn't fit, but nothing in one is dropped for being repeated.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -23,11 +25,14 @@ from pyspark.sql import functions as F
 from dqforge.llm.shared import map_texts, staged, table
 from dqforge.llm.url_filter import host_of
 
-# Pages of a host that its wrapper is induced from, and nodes of each that are aligned.
+# Different pages of a layout that are aligned, and nodes of each.
 SAMPLE_PAGES = 5
 ALIGNED_NODES = 400
-# A constant node is template only if it was seen on at least this many different pages.
+# A text is template if at least this many different pages of a host have it in one place, and this share of those with text there.
 LEAST_PAGES = 3
+LEAST_SHARE = 0.5
+# Containers up to this depth make up a layout.
+LAYOUT_DEPTH = 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -107,16 +112,22 @@ def parse(page: str) -> Node:
     return root
 
 
-def blocks(top: Node, constants: frozenset[str] = frozenset()) -> list[str]:
-    """The text blocks below an element in page order, without what can't be content."""
-    found: list[str] = []
+def text_code(path: str, text: str) -> int:
+    """A 64-bit code for a text in its place."""
+    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def placed_blocks(top: Node) -> list[tuple[str, str]]:
+    """(path, text) of the text blocks below an element in page order, without what can't be content."""
+    found: list[tuple[str, str]] = []
     line: list[str] = []
+    places = [top.path]
 
     def end() -> None:
         text = " ".join("".join(line).split())
         line.clear()
-        if text and text not in constants:
-            found.append(text)
+        if text:
+            found.append((places[-1], text))
 
     stack: list[Iterator] = [iter(top.parts)]
     inline = [True]
@@ -126,6 +137,7 @@ def blocks(top: Node, constants: frozenset[str] = frozenset()) -> list[str]:
             stack.pop()
             if not inline.pop():
                 end()
+                places.pop()
         elif isinstance(part, str):
             line.append(html.unescape(part))
         elif part.tag == "br":
@@ -136,12 +148,29 @@ def blocks(top: Node, constants: frozenset[str] = frozenset()) -> list[str]:
         else:
             if part.tag not in INLINE:
                 end()
+                places.append(part.path)
             stack.append(iter(part.parts))
             inline.append(part.tag in INLINE)
     end()
     return found
 
 
+def blocks(top: Node, constants: frozenset[int] = frozenset()) -> list[str]:
+    """The text blocks below an element, without constant texts of the template."""
+    return [text for path, text in placed_blocks(top) if not constants or text_code(path, text) not in constants]
+
+
+def layout_of(tree: Node) -> int:
+    """A code for the containers near the root of a page."""
+    stack, paths = [tree], set()
+    while stack:
+        node = stack.pop()
+        paths.add(node.path)
+        if node.depth < LAYOUT_DEPTH:
+            stack.extend(c for c in _children(node) if c.tag not in INLINE and c.tag not in PIECES and c.tag not in VOID)
+    return text_code("", "\n".join(sorted(paths)))
+
+
 def _elements(top: Node) -> Iterator[Node]:
     stack = [top]
     while stack:
@@ -200,21 +229,20 @@ def _own_text(node: Node) -> str:
     return " ".join(html.unescape("".join(p for p in node.parts if isinstance(p, str))).split())
 
 
-def _in_content(node: Node) -> bool:
-    return any(step.partition(".")[0] in CONTENT for step in node.path.split("/"))
+def _in_content(path: str) -> bool:
+    return any(step.partition(".")[0] in CONTENT for step in path.split("/"))
 
 
-def induce(pages: list[str]) -> tuple[str, list[str]]:
-    """The wrapper of pages of one host: the content element's path, and constant texts of the template."""
+def induce(pages: list[str]) -> str:
+    """The path of the content element of pages of one layout; empty if they don't tell."""
     trees = [parse(page) for page in dict.fromkeys(pages)]
     if len(trees) < 2:
-        return "", []
+        return ""
     first, seen = trees[0], {}
     for other in trees[1:]:
         for a, b in match_trees(first, other):
             seen.setdefault(id(a), (a, []))[1].append(_own_text(b))
     varying = {i: len(text) for i, (a, others) in seen.items() if (text := _own_text(a)) and any(o != text for o in others)}
-    constants = [t for a, others in seen.values() if not _in_content(a) and (t := _own_text(a)) and len(others) + 1 >= LEAST_PAGES and all(o == t for o in others)]
     # The deepest element that holds nearly all of the varying text, and all headings that vary.
     content, total = first, sum(varying.values())
     while total:
@@ -225,14 +253,14 @@ def induce(pages: list[str]) -> tuple[str, list[str]]:
         if any(n.tag in HEADINGS and any(id(m) in varying for m in _elements(n)) for c in _children(content) if c is not best for n in _elements(c)):
             break
         content = best
-    return content.path, sorted(set(constants))
+    return content.path
 
 
-def extract(page: str, content: str = "", constants: frozenset[str] = frozenset()) -> str:
-    """The main text of one page, read through its host's wrapper.
+def extract(page: str, content: str = "", constants: frozenset[int] = frozenset()) -> str:
+    """The main text of one page, read through its layout's wrapper.
 
-    Blocks are joined by an empty line. A page of another build than its host's
-    wrapper is read from its own ``article`` or ``main``, else as a whole.
+    Blocks are joined by an empty line. A page that the wrapper
+    doesn't fit is read from its own ``article`` or ``main``, else as a whole.
     """
     tree = parse(page)
     tops = [n for n in _elements(tree) if n.path == content] if content else []
@@ -242,31 +270,64 @@ def extract(page: str, content: str = "", constants: frozenset[str] = frozenset(
         if id(node) not in inside:
             outer.append(node)
             inside.update(id(n) for n in _elements(node))
-    return "\n\n".join(b for node in outer or [tree] for b in blocks(node, frozenset() if _in_content(node) else constants))
+    return "\n\n".join(b for node in outer or [tree] for b in blocks(node, constants))
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, digest, layout, places, texts) of each page; texts are the codes of those that may be template."""
+    for batch in batches:
+        layouts, places, texts = [], [], []
+        for value in batch.column("html"):
+            tree = parse(value.as_py())
+            layouts.append(layout_of(tree))
+            found = {text_code(path, text): text_code(path, "") for path, text in placed_blocks(tree) if not _in_content(path)}
+            places.append(list(found.values()))
+            texts.append(list(found))
+        columns = [pa.array(layouts, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (places, texts))]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), *columns], names=["host", "digest", "layout", "places", "texts"])
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, content, constants) for each host, from at most SAMPLE_PAGES of its pages."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    sample = pages.where("html IS NOT NULL").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PAGES)
+    """(host, layout, content, constants) for each layout of each host.
+
+    Copies of a page count once, and constant texts are counted over all pages.
+    """
+    pages = pages.where("html IS NOT NULL").select("host", F.xxhash64("html").alias("digest"), "html")
+    described = map_texts(pages, _described, "host string, digest long, layout long, places array<long>, texts array<long>")
+    found = F.struct("layout", F.arrays_zip("places", "texts").alias("texts"))
+    different = staged(described.groupBy("host", "digest").agg(F.any_value(found).alias("found")).select("host", "digest", "found.*"), "page-layouts")
+    texts = different.select("host", F.inline("texts"))
+    counts = texts.groupBy("host", "places", "texts").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= LEAST_PAGES)
+    totals = different.select("host", F.explode(F.array_distinct("texts.places")).alias("places")).groupBy("host", "places").agg(F.count(F.lit(1)).alias("pages"))
+    common = counts.join(totals, ["host", "places"]).where(F.col("seen") >= LEAST_SHARE * F.col("pages"))
+    constants = common.groupBy("host").agg(F.collect_list("texts").alias("constants"))
+
+    place = F.row_number().over(Window.partitionBy("host", "layout").orderBy("digest"))
+    chosen = staged(different.select("host", "layout", "digest", place.alias("place")).where(F.col("place") <= SAMPLE_PAGES), "sampled-pages")
+    sample = pages.join(chosen, ["host", "digest"]).groupBy("host", "layout", "place").agg(F.any_value("html").alias("html"))
 
     def wrap(rows: pd.DataFrame) -> pd.DataFrame:
-        content, constants = induce(rows.sort_values("place")["html"].tolist())
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "content": [content], "constants": [constants]})
+        content = induce(rows.sort_values("place")["html"].tolist())
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "layout": [rows["layout"].iloc[0]], "content": [content]})
 
-    return sample.select("host", "place", "html").groupBy("host").applyInPandas(wrap, "host string, content string, constants array<string>")
+    contents = sample.groupBy("host", "layout").applyInPandas(wrap, "host string, layout long, content string")
+    return contents.join(constants, "host", "left")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text, n_chars (code points).
 
-    A null or empty html gives an empty text. Pages without a host share one
-    wrapper. Rows are read one by one: repeated rows and null ids come back as
+    A null or empty html gives an empty text. Pages without a host are taken as
+    one host's. Rows are read one by one: repeated rows and null ids come back as
     they are, and other columns are ignored.
     """
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
     wrappers = staged(induce_wrappers(rows), "wrappers")
 
+    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("layout", pa.array([layout_of(parse(v.as_py() or "")) for v in batch.column("html")], pa.int64()))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, constants = batch.column("content").to_pylist(), batch.column("constants").to_pylist()
@@ -275,7 +336,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
     # The wrappers are a written table: a small one is broadcast, a large one meets the pages in a shuffle.
-    wrapped = rows.join(wrappers, "host", "left").select("page_id", "url", "html", "content", "constants")
+    laid = map_texts(rows, lay, "page_id long, url string, host string, html string, layout long")
+    wrapped = laid.join(wrappers, ["host", "layout"], "left").select("page_id", "url", "html", "content", "constants")
     return map_texts(wrapped, read, "page_id long, url string, text string, n_chars long")
 
 

@@ -48,12 +48,28 @@ def test_wrapper_separates_template_from_content(spark):
     assert found[50].text == found[51].text == "" and found[50].n_chars == 0 and len(found) == 10
 
 
+def test_template_texts_are_recognised_in_every_layout_and_despite_copies(spark):
+    # Made-up pages of one host: many copies of one page, and two layouts beside pages with an article.
+    story = lambda i: f"<body><div class=text><p>Welcome to our site</p><h1>Story {i}</h1><p>Body {i * 7}</p></div></body>"
+    offer = lambda i: f"<body><section><h2>Offer {i}</h2><p>Price {i * 3}</p><p>Order now</p></section></body>"
+    essay = lambda i: f"<body><article><h1>Essay {i}</h1><p>Thought {i * 5}</p><p>The end</p></article></body>"
+    pages = [story(0)] * 60 + [f(i) for i in range(1, 7) for f in (story, offer, essay)]
+    texts = ["Story 0\n\nBody 0"] * 60
+    texts += [t for i in range(1, 7) for t in (f"Story {i}\n\nBody {i * 7}", f"Offer {i}\n\nPrice {i * 3}", f"Essay {i}\n\nThought {i * 5}\n\nThe end")]
+    # The only page of its layout is rid of the host's texts, too.
+    pages.append("<body><div class=text><p>Welcome to our site</p><p>Imprint</p></div><div class=map><p>Way</p></div></body>")
+    texts.append("Imprint\n\nWay")
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict(enumerate(texts))
+
+
 def test_alignment_chooses_the_content_of_pages_with_an_article():
     # Made-up pages whose article element is a teaser that never changes; the stories are elsewhere.
     page = lambda i: f"<body><article><p>Join our club</p></article><div class=story><h1>Story {i}</h1><p>Body {i * 7}</p><p>More {i * 9}</p></div></body>"
-    content, constants = html_text.induce([page(i) for i in range(5)])
-    assert html_text.extract(page(8), content, frozenset(constants)) == "Story 8\n\nBody 56\n\nMore 72"
-    assert html_text.extract("<main>Other build</main><p>x</p>", content, frozenset(constants)) == "Other build"
+    content = html_text.induce([page(i) for i in range(5)])
+    assert html_text.extract(page(8), content) == "Story 8\n\nBody 56\n\nMore 72"
+    assert html_text.extract("<main>Other build</main><p>x</p>", content) == "Other build"
 
 
 def test_url_verdicts(spark, odd):
