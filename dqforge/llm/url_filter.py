@@ -1,10 +1,11 @@
 """URL filtering by rules and by path templates learned from them.
 
 Rules decide every address they fit. The others are judged by a tree of path
-templates per host: segments that vary become wildcards, branches whose
-labelled addresses are blocked about as often are merged, and a template is
-rejected if the smoothed share of blocked addresses among its labelled ones is
-high. Labels come from the addresses that rules decide.
+templates per host: branches whose labelled addresses are blocked about as often
+are merged, however many a host has, and a template is rejected if the smoothed
+share of blocked addresses among its labelled ones is high. Labels come from the
+addresses that rules decide; where a rule decides all addresses of a shape, its
+labels say nothing about shapes without labels.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from dqforge.llm.shared import staged, table
 
 # Segments up to this depth form the tree; what lies deeper is one wildcard.
 TREE_DEPTH = 4
-# A node with more different segments below it than this has a variable segment there.
-MOST_BRANCHES = 25
 # Unlabelled evidence: so many addresses, blocked as often as allowed.
 PRIOR_WEIGHT = 4.0
 REJECTED_FROM = 0.9
@@ -63,6 +62,15 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
+def _smoothed() -> Column:
+    return (F.sum("blocked") + PRIOR_WEIGHT / 2) / (F.sum("labelled") + PRIOR_WEIGHT)
+
+
+def _likeness() -> Column:
+    """Groups with the same number are blocked about as often; those without labels are alike among themselves."""
+    return F.when(F.sum("labelled") > 0, F.round(_smoothed() * 5)).otherwise(-1)
+
+
 def learn_templates(addresses: DataFrame) -> DataFrame:
     """(host, shape, template, purity) from rows of (host, shape, verdict or null).
 
@@ -70,23 +78,20 @@ def learn_templates(addresses: DataFrame) -> DataFrame:
     shape are shuffled, however many addresses a host has.
     """
     counts = addresses.groupBy("host", "shape").agg(
-        F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")
+        F.count("verdict").alias("labelled"),
+        F.count_if(F.col("verdict") == "block").alias("blocked"),
+        (F.count("verdict") == F.count(F.lit(1))).alias("decided"),
     )
-    tree = staged(counts, "url-shapes").withColumn("segments", F.split("shape", "/")).withColumn("template", F.lit(""))
-    for depth in range(2, TREE_DEPTH + 2):  # the first segment is empty: paths start with a slash
-        segment = F.try_element_at("segments", F.lit(depth))
-        branches = tree.groupBy("host", "template").agg(F.count_distinct(segment).alias("branches"))
-        general = F.when(segment.isNull(), "").when(F.col("branches") > MOST_BRANCHES, "/*").otherwise(F.concat(F.lit("/"), segment))
-        tree = tree.join(branches, ["host", "template"]).withColumn("template", F.concat("template", general)).drop("branches")
-    tree = tree.withColumn("template", F.concat("template", F.when(F.size("segments") > TREE_DEPTH + 1, "/**").otherwise("")))
-    smoothed = (F.sum("blocked") + PRIOR_WEIGHT / 2) / (F.sum("labelled") + PRIOR_WEIGHT)
-    templates = tree.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), smoothed.alias("purity"))
+    segments = F.split("shape", "/")  # the first segment is empty: paths start with a slash
+    deeper = F.when(F.size(segments) > TREE_DEPTH + 1, "/**").otherwise("")
+    tree = staged(counts, "url-shapes").withColumn("template", F.concat(F.array_join(F.slice(segments, 1, TREE_DEPTH + 1), "/"), deeper))
+    group = ["host", "template", "decided"]
+    templates = tree.groupBy(*group).agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), _likeness().alias("alike"))
     # Branches of a host with labels of their own and about the same share of blocked ones are one.
-    alike = F.when(F.col("labelled") > 0, F.round(F.col("purity") * 5)).otherwise(-1)
-    templates = staged(templates.withColumn("alike", alike), "url-templates")
-    merged = templates.groupBy("host", "alike").agg(smoothed.alias("purity"))
-    templates = templates.drop("purity").join(merged, ["host", "alike"]).select("host", "template", "purity")
-    return tree.select("host", "shape", "template").join(templates, ["host", "template"])
+    templates = staged(templates, "url-templates")
+    merged = templates.groupBy("host", "decided", "alike").agg(_smoothed().alias("purity"))
+    templates = templates.join(merged, ["host", "decided", "alike"]).select(*group, "purity")
+    return tree.select("shape", *group).join(templates, group).select("host", "shape", "template", "purity")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

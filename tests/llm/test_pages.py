@@ -97,6 +97,17 @@ def test_templates_reject_where_labels_are_blocked(spark):
     assert found["/win/#"] > 0.9 and found["/news/#"] < 0.5
 
 
+def test_blocked_branches_do_not_speak_for_others_however_large_a_host(spark):
+    # Made-up addresses: a rule blocks one branch of each host, at the top or far below; nothing is known of the rest.
+    rules = (url_filter.Rule("a.example", "/de/", "block"), url_filter.Rule("b.example", "/1/2/3/4/5/", "block"))
+    urls = [f"http://a.example/de/{i}" for i in range(60)] + [f"http://a.example/topic{chr(97 + i)}/{i}" for i in range(26)] + [f"http://a.example/{'x' * i}/1" for i in range(1, 9)]
+    urls += [f"http://b.example/1/2/3/4/5/{i}" for i in range(60)] + [f"http://b.example/1/2/3/4/{c}/x" for c in "cdefg"]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(found) == len(urls)
+    assert all((r.verdict == "block") == (r.rule is not None) for r in found)
+    assert {r.template for r in found if r.host == "a.example" and r.rule is None}.isdisjoint({r.template for r in found if r.rule})
+
+
 def test_conversations_are_found_from_quotes(spark):
     # A made-up mail thread: 3 answers 1, 4 answers 3 and quotes what 3 quoted.
     rows = [
