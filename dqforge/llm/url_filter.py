@@ -1,11 +1,12 @@
 """URL filtering by rules and by path templates learned from them.
 
 Rules decide every address they fit. The others are judged by a tree of path
-templates per host: branches whose labelled addresses are blocked about as often
-are merged, however many a host has, and a template is rejected if the smoothed
-share of blocked addresses among its labelled ones is high. Labels come from the
-addresses that rules decide; where a rule decides all addresses of a shape, its
-labels say nothing about shapes without labels.
+templates per host. A path segment below which hardly any different addresses
+lie is variable and becomes a wildcard; what is left are templates. Branches of
+one node whose labelled addresses are blocked about as often as all of the
+node's are merged, and a template is rejected if the smoothed share of blocked
+addresses among its labelled ones is high. Labels come from the addresses that
+rules decide and from any that are given; a template without labels is allowed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from pyspark.sql import functions as F
 from dqforge.llm.shared import staged, table
 
 # Segments up to this depth form the tree; what lies deeper is one wildcard.
-TREE_DEPTH = 4
+TREE_DEPTH = 6
+# A segment with fewer different addresses below it is variable.
+LEAST_ADDRESSES = 5
+# Branches that differ by less than so many standard errors are alike.
+ALIKE_WITHIN = 2.0
 # Unlabelled evidence: so many addresses, blocked as often as allowed.
 PRIOR_WEIGHT = 4.0
 REJECTED_FROM = 0.9
@@ -62,50 +67,65 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-def _smoothed() -> Column:
-    return (F.sum("blocked") + PRIOR_WEIGHT / 2) / (F.sum("labelled") + PRIOR_WEIGHT)
+def _smoothed(blocked: Column, labelled: Column) -> Column:
+    return (blocked + PRIOR_WEIGHT / 2) / (labelled + PRIOR_WEIGHT)
 
 
-def _likeness() -> Column:
-    """Groups with the same number are blocked about as often; those without labels are alike among themselves."""
-    return F.when(F.sum("labelled") > 0, F.round(_smoothed() * 5)).otherwise(-1)
+def _generalised(addresses: DataFrame) -> DataFrame:
+    """Different addresses (host, path, blocked, labelled) with their template and the branch above it."""
+    segments = F.slice(F.split("path", "/"), 2, 2**31 - 1)  # the first segment is empty: paths start with a slash
+    tree = staged(addresses.withColumns({"segments": segments, "above": F.lit(""), "template": F.lit("")}), "url-tree")
+    for depth in range(TREE_DEPTH):
+        # Whether a segment varies is decided below its own branch, after the segments before it were generalised.
+        tree = tree.withColumn("value", F.get("segments", F.lit(depth)))
+        usual = tree.where("value IS NOT NULL").groupBy("host", "template", "value").count().where(F.col("count") >= LEAST_ADDRESSES)
+        step = F.when(F.col("value").isNull(), "").when(F.col("count").isNull(), "/*").otherwise(F.concat(F.lit("/"), "value"))
+        above = F.when(F.col("value").isNull(), F.col("above")).otherwise(F.col("template"))
+        tree = tree.join(usual, ["host", "template", "value"], "left").select(
+            "host", "path", "blocked", "labelled", "segments", above.alias("above"), F.concat("template", step).alias("template")
+        )
+        tree = staged(tree, "url-tree")
+    return tree.withColumn("template", F.when(F.size("segments") > TREE_DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
 
 
 def learn_templates(addresses: DataFrame) -> DataFrame:
-    """(host, shape, template, purity) from rows of (host, shape, verdict or null).
+    """(host, path, template, purity) from rows of (host, path, verdict or null).
 
-    A shape is a path whose runs of digits are ``#``. Only counts per host and
-    shape are shuffled, however many addresses a host has.
+    Rows that repeat an address count once; it is blocked if any of them is.
     """
-    counts = addresses.groupBy("host", "shape").agg(
-        F.count("verdict").alias("labelled"),
-        F.count_if(F.col("verdict") == "block").alias("blocked"),
-        (F.count("verdict") == F.count(F.lit(1))).alias("decided"),
-    )
-    segments = F.split("shape", "/")  # the first segment is empty: paths start with a slash
-    deeper = F.when(F.size(segments) > TREE_DEPTH + 1, "/**").otherwise("")
-    tree = staged(counts, "url-shapes").withColumn("template", F.concat(F.array_join(F.slice(segments, 1, TREE_DEPTH + 1), "/"), deeper))
-    group = ["host", "template", "decided"]
-    templates = tree.groupBy(*group).agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"), _likeness().alias("alike"))
-    # Branches of a host with labels of their own and about the same share of blocked ones are one.
-    templates = staged(templates, "url-templates")
-    merged = templates.groupBy("host", "decided", "alike").agg(_smoothed().alias("purity"))
-    templates = templates.join(merged, ["host", "decided", "alike"]).select(*group, "purity")
-    return tree.select("shape", *group).join(templates, group).select("host", "shape", "template", "purity")
-
-
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    blocked = F.max(F.when(F.col("verdict") == "block", 1).otherwise(0))
+    different = addresses.groupBy("host", "path").agg(blocked.alias("blocked"), F.max(F.col("verdict").isNotNull().cast("int")).alias("labelled"))
+    tree = _generalised(different)
+    sums = [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")]
+    templates = staged(tree.groupBy("host", "above", "template").agg(*sums), "url-templates")
+    nodes = templates.groupBy("host", "above").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
+    usual = _smoothed(F.col("all_blocked"), F.col("all_labelled"))
+    error = F.sqrt(usual * (1 - usual) / F.col("labelled"))
+    alike = (F.col("labelled") > 0) & (F.abs(_smoothed(F.col("blocked"), F.col("labelled")) - usual) <= ALIKE_WITHIN * error)
+    # Branches that aren't alike stay alone, and so do those without labels.
+    branch = F.when(alike, "").otherwise(F.col("template"))
+    templates = staged(templates.join(nodes, ["host", "above"]).select("host", "above", "template", branch.alias("branch"), "blocked", "labelled"), "url-templates")
+    merged = templates.groupBy("host", "above", "branch").agg(_smoothed(F.sum("blocked"), F.sum("labelled")).alias("purity"))
+    judged = templates.join(merged, ["host", "above", "branch"]).select("host", "above", "template", "purity")
+    return tree.join(judged, ["host", "above", "template"]).select("host", "path", "template", "purity")
+
+
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """Judge every address: page_id, host, path, rule, verdict, template, purity.
 
     ``rule`` is the longest rule that fits, or null; then the template decides.
-    A null url, or one without ``://``, has an empty host and path. Rows are
-    judged one by one: repeated rows and null ids come back as they are.
+    ``labelled`` may add known addresses to learn from: url and verdict, ``block``
+    or ``allow``. A null url, or one without ``://``, has an empty host and path.
+    Rows are judged one by one: repeated rows and null ids come back as they are.
     """
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    rows = rows.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("shape", F.regexp_replace("path", r"\d+", "#"))
-    learned = staged(learn_templates(rows.select("host", "shape", F.col("found.verdict").alias("verdict"))), "url-tree")
+    rows = rows.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
+    known = rows.select("host", "path", F.col("found.verdict").alias("verdict"))
+    if labelled is not None:
+        known = known.unionByName(labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "verdict"))
+    learned = staged(learn_templates(known), "url-verdicts")
     verdict = F.coalesce("found.verdict", F.when(F.col("purity") >= REJECTED_FROM, "block").otherwise("allow"))
-    return rows.join(learned, ["host", "shape"], "left").select(
+    return rows.join(learned, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("found.name").alias("rule"), verdict.alias("verdict"), "template", "purity"
     )
 
