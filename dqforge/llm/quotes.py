@@ -3,8 +3,9 @@
 A line that starts with ``>`` is quoted, once for each mark. Every quoted line
 is looked up among the lines that its conversation's earlier messages wrote
 themselves. The message that most lines of the first quote level come from is
-the one replied to. Without their quotes, the messages then form threads in
-which every reply follows its original.
+the one replied to; if none of them is found, the next level tells. Without
+their quotes, the messages then form threads in which every reply follows its
+original.
 """
 
 from __future__ import annotations
@@ -41,45 +42,41 @@ def _own_text(lines: Column) -> Column:
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, reply_to, quoted_lines, linked_lines) of each message that quotes.
+    """(number, source, quoted_lines, linked_lines) of each message that quotes; ``source`` is (turn, number) of the one replied to.
 
-    ``messages`` has conv_id, turn and text, one row per conversation and turn.
-    Of several messages that wrote a line, the latest before the quote counts.
+    ``messages`` has number (its own for each row), conv_id, turn and text. Of
+    several messages that wrote a line, the latest before the quote counts.
     """
-    lines = messages.select("conv_id", "turn", F.inline(_lines(F.col("text")))).select(
-        "conv_id", "turn", "level", F.xxhash64(_normalised(F.col("line"))).alias("code"), (F.length(_normalised(F.col("line"))) > 0).alias("written")
-    )
-    lines = lines.where("written").groupBy("conv_id", "turn", "level", "code").agg(F.count(F.lit(1)).alias("times"))
+    lines = messages.select("conv_id", "turn", "number", F.inline(_lines(F.col("text")))).withColumn("line", _normalised(F.col("line")))
+    lines = lines.where("line != ''").groupBy("conv_id", "turn", "number", "level", F.xxhash64("line").alias("code")).agg(F.count(F.lit(1)).alias("times"))
     earlier = Window.partitionBy("conv_id", "code").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    # An as-of lookup: the last turn before this one that wrote the same line itself.
-    source = F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(earlier)
+    # An as-of lookup: the last message of an earlier turn that wrote the same line itself.
+    source = F.max(F.when(F.col("level") == 0, F.struct("turn", "number"))).over(earlier)
     quoted = lines.withColumn("source", source).where("level > 0")
-    votes = quoted.groupBy("conv_id", "turn", "level", "source").agg(F.sum("times").alias("lines"))
-    first = F.when((F.col("level") == 1) & F.col("source").isNotNull(), F.struct("lines", "source"))
-    return votes.groupBy("conv_id", "turn").agg(
-        F.max(first)["source"].alias("reply_to"),
+    votes = quoted.groupBy("number", "level", "source").agg(F.sum("times").alias("lines"))
+    known = F.when(F.col("source").isNotNull(), F.struct((-F.col("level")).alias("nearest"), "lines", "source"))
+    return votes.groupBy("number").agg(
+        F.max(known)["source"].alias("source"),
         F.sum("lines").alias("quoted_lines"),
         F.coalesce(F.sum(F.when(F.col("source").isNotNull(), F.col("lines"))), F.lit(0)).alias("linked_lines"),
     )
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """(conv_id, turn, thread, depth): the first message of each one's thread, and the replies between them.
+    """(number, thread, depth): the turn of the first message of each one's thread, and the replies between them.
 
     Each round doubles the distance that a message looks back. Only messages
     that haven't reached their thread's start take part in the next round.
     """
-    starts = F.col("reply_to").isNull()
-    links = staged(
-        replies.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("up"), (~starts).cast("int").alias("depth"), starts.alias("done")),
-        "reply-links",
-    )
+    starts = F.col("source").isNull()
+    up = F.coalesce("source", F.struct("turn", "number"))
+    links = staged(replies.select("number", up.alias("up"), (~starts).cast("int").alias("depth"), starts.alias("done")), "reply-links")
     while not links.where("NOT done").isEmpty():
-        above = links.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("done").alias("last"))
-        farther = links.where("NOT done").join(above, ["conv_id", "up"])
-        farther = farther.select("conv_id", "turn", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("last").alias("done"))
+        above = links.select(F.col("number").alias("at"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("done").alias("last"))
+        farther = links.where("NOT done").join(above, F.col("up.number") == F.col("at"))
+        farther = farther.select("number", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("last").alias("done"))
         links = staged(links.where("done").unionByName(farther), "reply-links")
-    return links.select("conv_id", "turn", F.col("up").alias("thread"), "depth")
+    return links.select("number", F.col("up.turn").alias("thread"), "depth")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -87,22 +84,22 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     ``messages`` has conv_id, turn (its order in time), role and text. Gives
     conv_id, turn, role, text, reply_to, thread, depth, quoted_lines,
-    linked_lines. Sorted by conv_id, thread and turn, every reply follows its
-    original. A message whose quotes match nothing starts a thread. A null text
-    counts as empty. Of rows that repeat a conversation and turn one stays (the
-    one with the greatest role and text); rows without either are left out.
-    Other columns are ignored.
+    linked_lines: one row per message, always. Sorted by conv_id, thread and
+    turn, every reply follows its original. A message whose quotes match nothing
+    starts a thread. Rows that repeat a turn are messages of their own, none
+    earlier than the others. A message without a conversation or turn is never
+    linked and has no thread. A null text counts as empty. Other columns are ignored.
     """
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.where("conv_id IS NOT NULL AND turn IS NOT NULL").groupBy("conv_id", "turn").agg(F.max(F.struct("role", "text")).alias("m"))
-    rows = staged(rows.select("conv_id", "turn", "m.*"), "messages")
-    replies = staged(rows.select("conv_id", "turn").join(link_replies(rows), ["conv_id", "turn"], "left"), "replies")
+    rows = staged(rows.withColumn("number", F.monotonically_increasing_id()), "messages")
+    placed = rows.where("conv_id IS NOT NULL AND turn IS NOT NULL")
+    replies = staged(placed.select("turn", "number").join(link_replies(placed), "number", "left"), "replies")
     return (
         rows.withColumn("text", _own_text(_lines(F.col("text"))))
-        .join(replies, ["conv_id", "turn"])
-        .join(_threads(replies), ["conv_id", "turn"])
+        .join(replies.drop("turn"), "number", "left")
+        .join(_threads(replies), "number", "left")
         .select(
-            "conv_id", "turn", "role", "text", "reply_to", "thread", "depth",
+            "conv_id", "turn", "role", "text", F.col("source.turn").alias("reply_to"), "thread", F.coalesce("depth", F.lit(0)).alias("depth"),
             F.coalesce("quoted_lines", F.lit(0)).alias("quoted_lines"), F.coalesce("linked_lines", F.lit(0)).alias("linked_lines"),
         )
     )
