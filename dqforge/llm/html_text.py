@@ -49,6 +49,11 @@ SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead "
     "comment comments cookie cookies consent notice newsletter subscribe share sharing social related promo popup modal sponsored".split()
 )
+# Words that say where or how an element is shown; with these only, a listed name still means what it says.
+PLACING_NAMES = frozenset(
+    "area bar block bottom box center column container content fixed floating global group header inner item items left link links list main "
+    "mobile outer overlay page panel post primary right secondary section site sticky top widget wrap wrapper".split()
+)
 RAW = frozenset(("script", "style", "textarea", "title", "noscript", "iframe"))
 CLOSES_ITSELF = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
@@ -57,18 +62,32 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class Node:
-    """An element: its tag, whether it can hold content, its path from the root, and what it contains."""
+    """An element: its tag and names, whether it can hold content, a code for its path from the root, and what it contains."""
 
-    __slots__ = ("tag", "skipped", "path", "parts", "depth")
+    __slots__ = ("tag", "step", "skipped", "path", "parts", "depth", "in_content")
 
-    def __init__(self, tag: str, skipped: bool, path: str, depth: int):
-        self.tag, self.skipped, self.path, self.depth = tag, skipped, path, depth
+    def __init__(self, tag: str, step: str, skipped: bool, above: Node | None):
+        self.tag, self.step, self.skipped = tag, step, skipped
+        self.path = text_code(above.path, step) if above else 0
+        self.depth = above.depth + 1 if above else 0
+        self.in_content = tag in CONTENT or bool(above and above.in_content)
         self.parts: list[Node | str] = []
 
 
+def text_code(path: int, text: str) -> int:
+    """A 64-bit code for a text, or the name of an element, in its place."""
+    return int.from_bytes(hashlib.blake2b(f"{path} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _never_content(name: str) -> bool:
+    """Whether a class or id stands for menus, adverts and the like: all of its words must, but for those about its place."""
+    words = [w for w in re.split(r"[_-]+", name) if w and not w.isdigit() and w not in PLACING_NAMES]
+    return bool(words) and SKIPPED_NAMES.issuperset(words)
+
+
 def parse(page: str) -> Node:
     """The element tree of a page, however broken; text is decoded later."""
-    root = Node("", False, "", 0)
+    root = Node("", "", False, None)
     open_: list[Node] = [root]
     at, size = 0, len(page)
     while at < size:
@@ -97,12 +116,12 @@ def parse(page: str) -> Node:
                     break
                 if open_[i].tag not in INLINE:
                     break
-        names = {w for m in _NAMES.finditer(found[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in found[3] else ()
+        names = sorted({w for m in _NAMES.finditer(found[3]) for w in (m[1] or m[2] or m[3] or "").lower().split()}) if "=" in found[3] else ()
         above = open_[-1]
-        skipped = tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(names) or (tag == "header" and not any(n.tag in CONTENT for n in open_))
+        skipped = tag in SKIPPED or any(map(_never_content, names)) or (tag == "header" and not above.in_content)
         if tag in CONTENT or tag in ("html", "body"):
             skipped = False
-        node = Node(tag, skipped, f"{above.path}/{tag}" + "".join("." + n for n in sorted(names) if n and not n.isdigit()), above.depth + 1)
+        node = Node(tag, re.sub(r"\d+", "#", ".".join((tag, *names))), skipped, above)
         above.parts.append(node)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
@@ -112,16 +131,11 @@ def parse(page: str) -> Node:
     return root
 
 
-def text_code(path: str, text: str) -> int:
-    """A 64-bit code for a text in its place."""
-    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-
-
-def placed_blocks(top: Node) -> list[tuple[str, str]]:
-    """(path, text) of the text blocks below an element in page order, without what can't be content."""
-    found: list[tuple[str, str]] = []
+def placed_blocks(top: Node) -> list[tuple[Node, str]]:
+    """(element, text) of the text blocks below an element in page order, without what can't be content."""
+    found: list[tuple[Node, str]] = []
     line: list[str] = []
-    places = [top.path]
+    places = [top]
 
     def end() -> None:
         text = " ".join("".join(line).split())
@@ -148,7 +162,7 @@ def placed_blocks(top: Node) -> list[tuple[str, str]]:
         else:
             if part.tag not in INLINE:
                 end()
-                places.append(part.path)
+                places.append(part)
             stack.append(iter(part.parts))
             inline.append(part.tag in INLINE)
     end()
@@ -157,7 +171,7 @@ def placed_blocks(top: Node) -> list[tuple[str, str]]:
 
 def blocks(top: Node, constants: frozenset[int] = frozenset()) -> list[str]:
     """The text blocks below an element, without constant texts of the template."""
-    return [text for path, text in placed_blocks(top) if not constants or text_code(path, text) not in constants]
+    return [text for place, text in placed_blocks(top) if not constants or text_code(place.path, text) not in constants]
 
 
 def layout_of(tree: Node) -> int:
@@ -168,7 +182,7 @@ def layout_of(tree: Node) -> int:
         paths.add(node.path)
         if node.depth < LAYOUT_DEPTH:
             stack.extend(c for c in _children(node) if c.tag not in INLINE and c.tag not in PIECES and c.tag not in VOID)
-    return text_code("", "\n".join(sorted(paths)))
+    return text_code(0, " ".join(map(str, sorted(paths))))
 
 
 def _elements(top: Node) -> Iterator[Node]:
@@ -188,7 +202,7 @@ def match_trees(one: Node, other: Node, limit: int = ALIGNED_NODES) -> list[tupl
     known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
 
     def weigh(a: Node, b: Node, depth: int) -> int:
-        if a.path.rpartition("/")[2] != b.path.rpartition("/")[2]:
+        if a.step != b.step:
             return 0
         if (id(a), id(b)) in known:
             return known[id(a), id(b)][0]
@@ -229,15 +243,11 @@ def _own_text(node: Node) -> str:
     return " ".join(html.unescape("".join(p for p in node.parts if isinstance(p, str))).split())
 
 
-def _in_content(path: str) -> bool:
-    return any(step.partition(".")[0] in CONTENT for step in path.split("/"))
-
-
-def induce(pages: list[str]) -> str:
-    """The path of the content element of pages of one layout; empty if they don't tell."""
+def induce(pages: list[str]) -> int:
+    """The path of the content element of pages of one layout; 0 if they don't tell."""
     trees = [parse(page) for page in dict.fromkeys(pages)]
     if len(trees) < 2:
-        return ""
+        return 0
     first, seen = trees[0], {}
     for other in trees[1:]:
         for a, b in match_trees(first, other):
@@ -256,7 +266,7 @@ def induce(pages: list[str]) -> str:
     return content.path
 
 
-def extract(page: str, content: str = "", constants: frozenset[int] = frozenset()) -> str:
+def extract(page: str, content: int = 0, constants: frozenset[int] = frozenset()) -> str:
     """The main text of one page, read through its layout's wrapper.
 
     Blocks are joined by an empty line. A page that the wrapper
@@ -280,7 +290,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch.column("html"):
             tree = parse(value.as_py())
             layouts.append(layout_of(tree))
-            found = {text_code(path, text): text_code(path, "") for path, text in placed_blocks(tree) if not _in_content(path)}
+            found = {text_code(place.path, text): text_code(place.path, "") for place, text in placed_blocks(tree) if not place.in_content}
             places.append(list(found.values()))
             texts.append(list(found))
         columns = [pa.array(layouts, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (places, texts))]
@@ -310,7 +320,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         content = induce(rows.sort_values("place")["html"].tolist())
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "layout": [rows["layout"].iloc[0]], "content": [content]})
 
-    contents = sample.groupBy("host", "layout").applyInPandas(wrap, "host string, layout long, content string")
+    contents = sample.groupBy("host", "layout").applyInPandas(wrap, "host string, layout long, content long")
     return contents.join(constants, "host", "left")
 
 
@@ -331,7 +341,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, constants = batch.column("content").to_pylist(), batch.column("constants").to_pylist()
-            texts = [extract(v.as_py() or "", contents[i] or "", frozenset(constants[i] or ())) for i, v in enumerate(batch.column("html"))]
+            texts = [extract(v.as_py() or "", contents[i] or 0, frozenset(constants[i] or ())) for i, v in enumerate(batch.column("html"))]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
