@@ -1,11 +1,12 @@
 """Secret scanning with a random forest that removes false positives.
 
-Long strings of letters and digits are cheap to find but mostly harmless:
-commit ids, checksums, part numbers. Each candidate is described by its length,
-how its characters follow each other, how much of it dictionary words cover,
-where it was found and the words around it; a forest trained on labelled
-findings then tells credentials from the rest. Everything runs as DataFrame
-operations.
+Two kinds of strings are candidates: long ones with a digit, wherever they
+stand, and anything of six characters or more that is assigned to a name like
+``password``. Most are harmless: commit ids, checksums, part numbers,
+placeholders. Each candidate is described by its length, how its characters
+follow each other, how much of it dictionary words cover, where it was found and
+the words around it; a forest trained on labelled findings then tells
+credentials from the rest. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -16,8 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A candidate has at least 16 characters, a digit among them.
-_VALUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# A long candidate has at least 16 characters, a digit among them; dots may join its parts, and it may be padded with ``=``.
+_LONG = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_.-]*+[0-9])(?=[A-Za-z0-9+/_.-]{16})[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+={0,2}"
+# What follows a name like these and ``=`` or ``:`` is a candidate whatever it looks like.
+_NAMED = (
+    r"(?<=[:=]\s{0,2}[\"']?)(?<=(?i:passphrase|password|passwd|pwd|secret|token|key|credentials?|auth|bearer)[\"']?\s{0,2}[:=]\s{0,2}[\"']?)"
+    r"(?![\"'\s:=])[^\s\"'<>,;]{5,}[^\s\"'<>,;.:!?)]"
+)
+_VALUE = rf"(?:{_NAMED}|{_LONG})"
 # Up to two words before it belong to the match; the word after it is only looked at.
 _FINDING = rf"(?<![\w.-])((?:[\w.-]{{1,40}}+[^\w.-]{{1,5}}+){{0,2}}?)({_VALUE})(?=[^A-Za-z]{{0,4}}([A-Za-z]{{0,20}}))"
 
@@ -43,20 +50,11 @@ KEPT_FROM = 0.5
 def find_candidates(documents: DataFrame, text: str = "text", path: str = "source", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Every candidate of every whole text: the kept columns, value, before, after, path."""
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    found = F.arrays_zip(
-        F.regexp_extract_all(content, F.lit(_FINDING), F.lit(0)).alias("match"), F.regexp_extract_all(content, F.lit(_FINDING), F.lit(3)).alias("after")
-    )
+    parts = [F.regexp_extract_all(content, F.lit(_FINDING), F.lit(i)).alias(name) for i, name in enumerate(("before", "value", "after"), 1)]
     # Most texts have no candidate; the search for neighbouring words runs only on those that do.
     documents = documents.where(content.rlike(_VALUE))
-    rows = documents.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)), F.col(path).cast("string").alias("path"), F.inline(found))
-    value = F.regexp_extract("match", rf"({_VALUE})$", 1)
-    return rows.withColumn("value", value).select(
-        *(F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)),
-        "value",
-        F.substring("match", F.lit(1), F.length("match") - F.length("value")).alias("before"),
-        "after",
-        F.coalesce("path", F.lit("")).alias("path"),
-    )
+    rows = documents.select(*(F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)), F.col(path).cast("string").alias("path"), F.inline(F.arrays_zip(*parts)))
+    return rows.select(*(F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)), "value", "before", "after", F.coalesce("path", F.lit("")).alias("path"))
 
 
 def _share(value: Column, pattern: str) -> Column:
@@ -101,22 +99,28 @@ def _assembled(candidates: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"f_{n}" for n in FEATURES], outputCol="features").transform(with_features(candidates))
 
 
-def train(labelled: DataFrame, trees: int = TREES, depth: int = DEPTH) -> RandomForestClassificationModel:
+def train(labelled: DataFrame, trees: int = TREES, depth: int = DEPTH) -> RandomForestClassificationModel | None:
     """Fit the forest on labelled texts: text, source (its path) and is_secret.
 
-    Every candidate in a text takes the text's label. Both labels must occur.
+    Every candidate in a text takes the text's label. There is no model unless both labels occur.
     """
     rows = _assembled(find_candidates(labelled.where("is_secret IS NOT NULL"), keep=("is_secret",))).withColumn("label", F.col("is_secret").cast("double"))
+    if rows.select("label").distinct().count() < 2:
+        return None
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows.select("features", "label"))
 
 
-def scan(documents: DataFrame, model: RandomForestClassificationModel, key: str = "doc_id") -> DataFrame:
+def scan(documents: DataFrame, model: RandomForestClassificationModel | None, key: str = "doc_id") -> DataFrame:
     """Judge every candidate of every whole text.
 
     Gives doc_id, value, before, probability, is_secret. A null or empty text
     has no candidates, and a value that occurs twice gives two rows. Rows are
-    independent: repeated rows and null ids come back as they are.
+    independent: repeated rows and null ids come back as they are. Without a
+    model, candidates are listed with a null probability and judgement.
     """
-    judged = model.transform(_assembled(find_candidates(documents, keep=(key,))))
-    probability = vector_to_array("probability")[1]
-    return judged.select(F.col(key).alias("doc_id"), "value", "before", probability.alias("probability"), (probability >= KEPT_FROM).alias("is_secret"))
+    candidates = find_candidates(documents, keep=(key,))
+    if model is None:
+        probability = F.lit(None).cast("double")
+    else:
+        candidates, probability = model.transform(_assembled(candidates)), vector_to_array("probability")[1]
+    return candidates.select(F.col(key).alias("doc_id"), "value", "before", probability.alias("probability"), (probability >= KEPT_FROM).alias("is_secret"))
