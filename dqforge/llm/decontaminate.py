@@ -39,8 +39,9 @@ BLOCKS = 4
 # Windows inside an unchanged run are equal, so a whole block is too.
 EQUAL_RADIUS = BLOCKS - 1
 
-# Items are searched for in packs of about this many characters; more items mean more packs, each a pass over the corpus.
-PACK_CHARACTERS = 20_000_000
+# Items are searched for in packs of about this many characters, as their index takes about 150 bytes for each.
+# More items mean more packs, each a pass over the corpus.
+PACK_CHARACTERS = 2_000_000
 
 # Words of documents that are fingerprinted together.
 BATCH_WORDS = 200_000
@@ -107,10 +108,14 @@ class BenchmarkIndex:
         self.similarity = similarity
         self.items, self.shingles = [], []
         by_size: dict[tuple[int, int, int], list] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
         for item, text in items:
-            shingles = shingle_codes(word_codes(text))
-            if not len(shingles):
+            words = word_codes(text)
+            if len(words) < SHINGLE_WORDS:
+                if len(words):
+                    self.short.setdefault(len(words), {}).setdefault(int(shingle_codes(words, len(words))[0]), []).append(item)
                 continue
+            shingles = shingle_codes(words)
             totals = bit_totals(shingles)
             size, step = _fitting(len(shingles))
             prints = fingerprints(totals, size, 1)
@@ -123,15 +128,14 @@ class BenchmarkIndex:
         self.tables = []
         for (size, step, within), rows in by_size.items():
             near = [sum(1 << b for b in bits) for k in range(within // BLOCKS + 1) for bits in itertools.combinations(range(16), k)]
-            near = np.array(near, np.int64)
+            near = np.array(near, np.uint16)
             prints = np.array([r[0] for r in rows], np.uint64)
             blocks = []
             for block in range(BLOCKS):
-                own = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
+                own = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.uint16)
                 values = (own[:, None] ^ near[None, :]).ravel()
-                order = np.argsort(values, kind="stable")
-                ends = np.searchsorted(values[order], np.arange(65537))
-                blocks.append((ends, order // len(near)))
+                ends = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=65536))])
+                blocks.append((ends, (np.argsort(values, kind="stable") // len(near)).astype(np.int32)))
             self.tables.append((size, step, prints, within, [r[1] for r in rows], [r[2] for r in rows], blocks))
 
     def search(self, shingles: np.ndarray) -> set[tuple[int, int]]:
@@ -150,6 +154,16 @@ class BenchmarkIndex:
                     found.add((owners[entry], window * step - offsets[entry]))
         return found
 
+    def short_items(self, words: np.ndarray) -> list[tuple[int, int]]:
+        """(item, first word) of each item shorter than a shingle that a text contains."""
+        found = []
+        for width, known in self.short.items():
+            if len(words) >= width:
+                own = shingle_codes(words, width)
+                for code in np.unique(own[np.isin(own, np.array(list(known), np.uint64))]):
+                    found += [(item, int(np.argmax(own == code))) for item in known[int(code)]]
+        return found
+
     def best_passage(self, item: int, shingles: np.ndarray, near: int) -> tuple[float, int]:
         """(similarity, start) of the passage most like an item, among those of its length that overlap the one at ``near``.
 
@@ -195,8 +209,8 @@ def find_leaks(
     """Benchmark items that documents contain: doc_id, item_id, similarity, first_word.
 
     One row per document and item, with the most similar passage and the
-    position of its first word. Items and documents without words match
-    nothing; items of equal text each give a row; rows that repeat a document
+    position of its first word. Items of fewer than five words must occur as
+    they are. Items and documents without words match nothing; items of equal text each give a row; rows that repeat a document
     are reported each. Other columns are ignored. Items reach the executors in
     packs of bounded size, one pass over the documents for each.
     """
@@ -214,10 +228,10 @@ def find_leaks(
         def leaks(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = BenchmarkIndex(shared.value, similarity=similarity)
 
-            def search(group: list[tuple[int, np.ndarray]]) -> list[tuple]:
-                ends = np.cumsum([len(s) for _, s in group])
+            def search(group: list[tuple[int, np.ndarray, list]]) -> list[tuple]:
+                ends = np.cumsum([len(s) for _, s, _ in group])
                 best: dict[tuple[int, int], tuple] = {}
-                for item, start in index.search(np.concatenate([s for _, s in group])):
+                for item, start in index.search(np.concatenate([s for _, s, _ in group])):
                     length = index.shingles[item].total()
                     # Near a border between documents, the passage may lie in any of them.
                     first, last = (int(np.searchsorted(ends, min(max(p, 0), ends[-1] - 1), "right")) for p in (start, start + length - 1))
@@ -226,14 +240,16 @@ def find_leaks(
                         alike, begin = index.best_passage(item, shingles, start - int(ends[at]) + len(shingles))
                         if alike >= similarity and (-alike, begin) < best.get((at, item), (0, 0)):
                             best[(at, item)] = (-alike, begin)
-                return [(group[at][0], index.items[item], -s, begin) for (at, item), (s, begin) in sorted(best.items())]
+                short = [(k, item, 1.0, first) for k, _, held in group for item, first in held]
+                return short + [(group[at][0], index.items[item], -s, begin) for (at, item), (s, begin) in sorted(best.items())]
 
-            def groups() -> Iterator[list[tuple[int, np.ndarray]]]:
+            def groups() -> Iterator[list[tuple[int, np.ndarray, list]]]:
                 group, words = [], 0
                 for k, value in rows_of(batches, "key", "text"):
-                    shingles = shingle_codes(word_codes(value))
+                    codes = word_codes(value)
+                    shingles = shingle_codes(codes)
                     if len(shingles):
-                        group.append((k, shingles))
+                        group.append((k, shingles, index.short_items(codes)))
                         words += len(shingles)
                     if words >= BATCH_WORDS:
                         yield group

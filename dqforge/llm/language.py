@@ -11,7 +11,6 @@ matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ TRAINING_TEXTS = 400
 LANDMARKS = 300
 RIDGE = 1e-3
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = (2654435761, 2246822519, 3266489917)
 
 
@@ -155,7 +153,7 @@ def classify(documents: DataFrame, model: LanguageModel | None, key: str = "doc_
             [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.float64()))], names=["key", "lang_pred", "score"]
         )
         for k, value in rows_of(batches, "key", "text"):
-            if shared.value is None or not value or not _LETTER.search(value):
+            if shared.value is None or not any(map(str.isalpha, value or "")):
                 out.append((k, UNDETERMINED, 0.0))
             else:
                 keys.append(k)

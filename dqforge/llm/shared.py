@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 import zlib
 from collections.abc import Callable, Iterator
@@ -21,6 +22,11 @@ BATCH_BYTES = "8m"
 # ASCII characters that are neither letters nor digits separate words.
 _SEPARATORS = bytes(i if i >= 128 or chr(i) in string.ascii_letters + string.digits else 32 for i in range(256))
 
+# Beyond ASCII, spaces and punctuation separate words, too.
+_WIDE_SEPARATORS = re.compile("[\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u00d7\u00f7\u2000-\u206f\u2190-\u2bff\u3000-\u3004\u3008-\u3020\u3030\u30fb\ufe30-\ufe6f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese. Each character is a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` below the shared checkpoint folder and read it back.
@@ -54,10 +60,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def word_codes(text: str | None) -> np.ndarray:
     """One 32-bit code per word of the whole text.
 
-    Words are runs of letters and digits, in lower case; every non-ASCII
-    character counts as a letter. A null or empty text has none.
+    Words are runs of letters and digits, in lower case, or single characters
+    of a script that is written without spaces. A null or empty text has none.
     """
-    words = (text or "").lower().encode("utf-8", "replace").translate(_SEPARATORS).split()
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", _WIDE_SEPARATORS.sub(" ", text))
+    words = text.lower().encode("utf-8", "replace").translate(_SEPARATORS).split()
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
 
 
