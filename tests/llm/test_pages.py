@@ -3,6 +3,9 @@
 import base64
 import hashlib
 import os
+import random
+import tracemalloc
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -91,10 +94,55 @@ def test_url_verdicts(spark, odd):
 
 
 def test_templates_reject_where_labels_are_blocked(spark):
-    # Made-up addresses: one branch of a host is nearly always blocked, another never.
-    rows = [("h", f"/win/{'#' * (i % 3 + 1)}", "block") for i in range(60)] + [("h", "/win/#/more", None), ("h", "/news/#", "allow"), ("h", "/news/#", "allow")]
-    found = {r.template: r.purity for r in url_filter.learn_templates(spark.createDataFrame(rows, "host string, shape string, verdict string")).collect()}
-    assert found["/win/#"] > 0.9 and found["/news/#"] < 0.5
+    # Made-up addresses: known ones of one branch are nearly always blocked, those of another never.
+    known = [(f"http://h.example/win/{i}/{i * 3}", "block") for i in range(60)] + [(f"http://h.example/news/{i}", "allow") for i in range(9)]
+    urls = ["http://h.example/win/999/5", "http://h.example/news/77", "http://h.example/other/1", "http://i.example/win/1/a"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages, labelled=spark.createDataFrame(known, "url string, verdict string")).collect()}
+    assert [found[i].verdict for i in range(4)] == ["block", "allow", "allow", "allow"]
+    assert found[0].template == "/win/*/*" and found[0].purity > 0.9 and found[1].purity < 0.5
+    assert found[0].rule is None
+
+
+def templates_of(rows):
+    """The tree of path templates, one address at a time."""
+    known = {}
+    for host, path, verdict in rows:
+        blocked, labelled = known.get((host, path), (0, 0))
+        known[host, path] = max(blocked, int(verdict == "block")), max(labelled, int(verdict is not None))
+    placed = {key: ("", "") for key in known}
+    for depth in range(url_filter.TREE_DEPTH):
+        value = {key: (key[1].split("/")[1:] + [None] * 9)[depth] for key in known}
+        below = Counter((key[0], placed[key][1], value[key]) for key in known)
+        for key, (_, template) in list(placed.items()):
+            if value[key] is not None:
+                usual = below[key[0], template, value[key]] >= url_filter.LEAST_ADDRESSES
+                placed[key] = template, template + "/" + (value[key] if usual else "*")
+    smoothed = lambda pairs: (sum(b for b, _ in pairs) + 2) / (sum(n for _, n in pairs) + 4)
+    branches, nodes = defaultdict(list), defaultdict(set)
+    for key, (above, template) in placed.items():
+        branches[key[0], above, template].append(known[key])
+        nodes[key[0], above].add(template)
+    purity = {}
+    for (host, above), templates in nodes.items():
+        usual = smoothed([pair for t in templates for pair in branches[host, above, t]])
+        labels = {t: sum(n for _, n in branches[host, above, t]) for t in templates}
+        alike = [t for t in templates if labels[t] and abs(smoothed(branches[host, above, t]) - usual) <= 2 * (usual * (1 - usual) / labels[t]) ** 0.5]
+        merged = smoothed([pair for t in alike for pair in branches[host, above, t]])
+        purity |= {(host, t): merged if t in alike else smoothed(branches[host, above, t]) for t in templates}
+    return {key: (template, purity[key[0], template]) for key, (_, template) in placed.items()}
+
+
+def test_templates_match_brute_force(spark):
+    r = random.Random(2)
+    rows = []
+    for _ in range(1500):
+        path = "/" + "/".join(r.choice(["a", "b", "shop", str(r.randrange(40)), str(r.randrange(999))]) for _ in range(r.randrange(4)))
+        rows.append((r.choice("hij"), path, r.choice([None, "allow", "block" if "/b" in path else "allow"])))
+    found = url_filter.learn_templates(spark.createDataFrame(rows, "host string, path string, verdict string")).collect()
+    expected = templates_of(rows)
+    assert {(row.host, row.path): row.template for row in found} == {key: template for key, (template, _) in expected.items()}
+    assert all(abs(row.purity - expected[row.host, row.path][1]) < 1e-9 for row in found) and len(found) == len(expected)
 
 
 def test_blocked_branches_do_not_speak_for_others_however_large_a_host(spark):
@@ -121,11 +169,61 @@ def test_conversations_are_found_from_quotes(spark):
         (None, 1, "x", "lost"),
     ]
     found = {(r.conv_id, r.turn): r for r in quotes.build_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert len(found) == 6
+    assert len(found) == 7
     assert [(found[1, t].reply_to, found[1, t].thread, found[1, t].depth) for t in range(1, 6)] == [(None, 1, 0), (None, 2, 0), (1, 1, 1), (3, 1, 2), (None, 5, 0)]
     assert found[1, 3].text == "Yes, gladly." and found[1, 4].text == "Fine" and found[2, 1].text == ""
 
 
+def test_conversations_keep_every_message(spark):
+    # Made-up messages that quote earlier turns, some far back, some twice in one turn.
+    r = random.Random(5)
+    rows, expected = [], []
+    for conversation in range(12):
+        lines = []
+        for turn in range(12):
+            for copy in range(1 + (turn % 5 == 3)):
+                own = f"{r.choice('abcdef')} said {conversation} {turn} {copy}"
+                at = r.choice([None, *range(turn)])
+                quote = "" if at is None else "> " + r.choice([x for t, x in lines if t == at]) + "\n\n"
+                rows.append((conversation, turn, "x", quote + own))
+                expected.append((conversation, turn, own, at))
+                lines.append((turn, own))
+    rows += [(1, None, "x", "> nothing\nno turn"), (None, 1, "x", "no conversation"), (None, None, None, None), rows[5], rows[5]]
+    expected += [(1, None, "no turn", None), (None, 1, "no conversation", None), (None, None, "", None), expected[5], expected[5]]
+    found = quotes.build_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("number", F.lit(1))).collect()
+    assert Counter((m.conv_id, m.turn, m.text, m.reply_to) for m in found) == Counter(expected)
+    assert all((m.thread is None) == (m.conv_id is None or m.turn is None) for m in found)
+
+
+def test_deeper_quotes_tell_if_the_first_level_is_unknown(spark):
+    # A made-up thread whose second message is missing.
+    rows = [(1, 1, "a", "First"), (1, 3, "c", "> > First\n> Lost\n\nThird")]
+    found = quotes.build_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {m.turn: m.reply_to for m in found.collect()} == {1: None, 3: 1}
+    assert quotes.build_conversations(found.limit(0)).count() == 0
+
+
+def test_article_text_is_kept_whatever_its_class_contains():
+    page = """<article><p class="social-policy">One</p><section id="menu-of-the-week">Two</section><div class="ad-free-zone x">Three</div>
+    <div class="story cookie-notice">No</div><div id=sidebar_left-2>No</div><p class="comment-list">No</p></article>"""
+    assert html_text.extract(page) == "One\n\nTwo\n\nThree"
+
+
+def test_unclosed_tags_take_memory_in_proportion():
+    page = "<font size=2>word " * 60_000
+    tracemalloc.start()
+    assert len(html_text.extract(page).split()) == 60_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+
+
+def test_pages_with_clashing_columns_and_without_rows(spark):
+    pages = spark.createDataFrame([(1, "http://h/1", "<p>x</p>", 5, 6)], "page_id long, url string, html string, host int, content int")
+    assert [r.text for r in html_text.extract_pages(pages).collect()] == ["x"]
+    assert html_text.extract_pages(pages.limit(0)).count() == url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_pipeline_on_odd_tables(spark, odd):
     import corpus_pipeline
 

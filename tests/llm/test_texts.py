@@ -9,7 +9,7 @@ import pytest
 from helpers import documents, words
 from pyspark.sql import functions as F
 
-from dqforge.llm import bpe, decontaminate, language, secrets
+from dqforge.llm import bpe, decontaminate, language, secrets, shared
 
 
 def test_language_accuracy_on_held_out_documents(spark, sf001):
@@ -20,11 +20,11 @@ def test_language_accuracy_on_held_out_documents(spark, sf001):
 
 
 def test_language_of_odd_texts(spark):
-    rows = [(1, None), (2, ""), (3, "123 !?"), (None, "words here"), (5, "x"), (5, "x"), (6, "日本語"), (7, "word " * 50_000)]
+    rows = [(1, None), (2, ""), (3, "123 !?"), (None, "words here"), (5, "x"), (5, "x"), (4, "½ ² !"), (6, "日本語"), (7, "word " * 50_000)]
     table = documents(spark, rows)
     found = language.classify(table, language.train(table)).collect()
     assert len(found) == len(rows)
-    assert all((r.lang_pred == "und") == (r.doc_id in (1, 2, 3)) and 0 <= r.score <= 1 for r in found)
+    assert all((r.lang_pred == "und") == (r.doc_id in (1, 2, 3, 4)) and 0 <= r.score <= 1 for r in found)
     unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language.classify(unlabelled, language.train(unlabelled)).collect()} == {"und"}
     assert language.classify(table.limit(0), None).count() == 0
@@ -45,9 +45,7 @@ def test_benchmark_passages_are_found_wherever_they_start(spark):
     rows += [(500, None), (501, ""), (502, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(spark, rows), benchmark).collect()}
-    assert found >= {(d, i) for d, i in expected if i > 1}
-    # The shortest items are matched with the shingles around them, which may be too few to be alike.
-    assert all(pair in expected for pair in found)
+    assert found == expected
     assert decontaminate.find_leaks(documents(spark, rows), benchmark.limit(0)).count() == 0
 
 
@@ -132,3 +130,62 @@ def test_secrets_are_told_from_harmless_strings(spark):
     texts = [(i, text(secret() if i % 2 else harmless())) for i in range(100)] + [(900, None), (901, ""), (902, "plain words only")]
     found = secrets.scan(documents(spark, texts), model).collect()
     assert len(found) == 100 and sum(r.is_secret == bool(r.doc_id % 2) for r in found) >= 97
+
+
+def test_short_benchmark_items_are_found_as_they_are(spark):
+    r = random.Random(13)
+    items = [(n, " ".join(words(r, n)) + str(n)) for n in range(1, 5)] + [(9, None)]
+    rows = [(10 * n + at, " ".join([*words(r, at), text.upper(), *words(r, 3 - at)])) for n, text in items if text for at in range(4)]
+    rows += [(99, items[3][1].replace(" ", " other "))]
+    found = decontaminate.find_leaks(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(row.doc_id, row.item_id, row.first_word) for row in found.collect()} == {(10 * n + at, n, at) for n in range(1, 5) for at in range(4)}
+
+
+def test_words_beyond_ascii():
+    count = lambda text: len(shared.word_codes(text))
+    assert count("Äpfel, «naïve»… – so！") == 3 and count("漢字かな、x") == 5 and count("привет мир") == 2 and count(None) == 0
+    text = "".join(chr(0x4E00 + i * 7 % 3000) for i in range(300))
+    one, two = (set(shared.shingle_codes(shared.word_codes(t)).tolist()) for t in (text, text[:150] + "x" + text[151:]))
+    assert len(one & two) >= 0.8 * len(one | two)
+
+
+def test_secret_candidates_and_their_borders(spark):
+    # Made-up credentials of different looks.
+    cases = {
+        "password=hunter2abcdef12345": ("password=", "hunter2abcdef12345"),
+        "the api_key = \"abcdefghijklmnopqrstuvwx\".": ('api_key = "', "abcdefghijklmnopqrstuvwx"),
+        "pwd: s3cr3t!, then": ("pwd: ", "s3cr3t"),
+        "Bearer eyJhbGciOi.eyJzdWIiOjEy.SflKxwRJSM-eKKF2": ("Bearer ", "eyJhbGciOi.eyJzdWIiOjEy.SflKxwRJSM-eKKF2"),
+        "use SG.abcDEF123456.ghiJKL789 here": ("use ", "SG.abcDEF123456.ghiJKL789"),
+        "padded QWxhZGRpbjpvcGVuIHNlc2FtZQ1== end": ("padded ", "QWxhZGRpbjpvcGVuIHNlc2FtZQ1=="),
+    }
+    found = secrets.find_candidates(documents(spark, enumerate(cases))).collect()
+    assert {(row.doc_id, row.before[-len(b) :], row.value) for row, (b, _) in zip(sorted(found), cases.values())} == {(i, *c) for i, c in enumerate(cases.values())}
+    assert secrets.find_candidates(documents(spark, [(1, "The key: it is here. A long-hyphenated-word-without-digits."), (2, None)])).count() == 0
+
+
+def test_secrets_in_lines_unlike_the_training_lines(spark):
+    r = random.Random(10)
+    made = lambda n, chars: "".join(r.choice(chars) for _ in range(n))
+    letters, hexes = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", "0123456789abcdef"
+    text = lambda finding: " ".join([*words(r, 4), finding, *words(r, 4)])
+    # Made-up lines; those to judge differ in names, punctuation and length from those learned from.
+    rows = []
+    for _ in range(80):
+        learned = [(f'token = "{made(40, hexes)}"', True), (f"password={made(12, letters)}", True), (f"api_key: {made(32, letters)}", True)]
+        learned += [(f"commit {made(40, hexes)}", False), (f"order number {made(16, hexes[:10])}", False), ("password: changeme-example", False), ("token = your-token-value", False)]
+        rows += [(text(line), "src", label) for line, label in learned]
+    model = secrets.train(spark.createDataFrame(rows, "text string, source string, is_secret boolean"), trees=20)
+    judged = [f"pwd : '{made(9, letters)}'" for _ in range(50)] + [f"client secret={made(24, letters)}" for _ in range(50)]
+    judged += [f"revision {made(40, hexes)}" for _ in range(50)] + [f"invoice no. {made(18, hexes[:10])}" for _ in range(25)] + ["secret: example-value-here"] * 25
+    found = {row.doc_id: row.is_secret for row in secrets.scan(documents(spark, [(i, text(line)) for i, line in enumerate(judged)]), model).collect()}
+    right = sum(bool(found.get(i)) for i in range(100))
+    wrong = sum(bool(found.get(i)) for i in range(100, 200))
+    assert right >= 95 and right / (right + wrong) >= 0.95, (right, wrong)
+
+
+def test_secrets_without_documents_or_labels(spark):
+    empty = documents(spark, [])
+    model = secrets.train(empty.withColumn("is_secret", F.lit(True)))
+    assert model is None and secrets.scan(empty, model).count() == 0
+    assert [row.is_secret for row in secrets.scan(documents(spark, [(1, "token=abcdef12")]), model).collect()] == [None]
