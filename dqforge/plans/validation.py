@@ -230,11 +230,13 @@ def _rule_counts_sql(orders: str, items: str, customers: str) -> str:
     )
 
 
+RULE_ROWS_SQL = _rule_rows_sql("shop_orders", "order_items", "customers")
+
 RULE_COUNTS_SQL = _rule_counts_sql("shop_orders", "order_items", "customers")
 
 RULE_VIOLATIONS_SQL = " UNION ALL ".join(
     f"SELECT '{rule}' AS rule_name, '{label}' AS table_name, CAST({key} AS BIGINT) AS row_key {clause}"
-    for rule, (label, clause, key) in _rule_rows_sql("shop_orders", "order_items", "customers").items()
+    for rule, (label, clause, key) in RULE_ROWS_SQL.items()
 )
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(

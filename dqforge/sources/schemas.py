@@ -56,6 +56,15 @@ MANIFEST_V1 = T.StructType(
     ]
 )
 
+SETTLEMENTS = T.StructType(
+    [
+        T.StructField("settlement_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("settled_at", T.TimestampNTZType()),
+    ]
+)
+
 # The manifest this library writes: measured counts as bigint plus the number
 # of keys each defect asked for.
 MANIFEST = T.StructType(

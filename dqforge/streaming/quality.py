@@ -62,8 +62,11 @@ def arriving_file(spark: SparkSession, folder: str, name: str, schema=schemas.OR
 MERGED_BATCHES = 500
 
 
-def _partials_sink(partials: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _partials_sink(partials: str, build: Callable[[DataFrame], DataFrame], small: bool = True) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        if not small:
+            build(batch).write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
+            return
         # A partial has one row per group (a day or a column), so one file per batch suffices.
         own = build(batch).coalesce(1)
         own.write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
@@ -114,11 +117,16 @@ def start_partials(
     name: str,
     available_now: bool = True,
     output_mode: str = "append",
+    small: bool = True,
 ) -> StreamingQuery:
-    """Start a query that writes ``build(batch)`` as the partial of each micro-batch."""
+    """Start a query that writes ``build(batch)`` as the partial of each micro-batch.
+
+    Partials that aren't ``small``, with a row per order rather than per day or
+    column, are spread over several files and never merged into one.
+    """
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(_partials_sink(f"{state_dir}/{name}/partials", build))
+        .foreachBatch(_partials_sink(f"{state_dir}/{name}/partials", build, small))
         .option("checkpointLocation", f"{state_dir}/{name}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
