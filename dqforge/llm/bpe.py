@@ -32,6 +32,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # Encoded pieces a task remembers; beyond it, the memory starts anew.
 REMEMBERED_PIECES = 200_000
 REMEMBERED_PAIRS = 300_000
+# Longer ones, as in texts without spaces, hardly ever come again and aren't remembered.
+REMEMBERED_LENGTH = 48
 
 # The byte-level split of text into pieces, with white space as Unicode defines it.
 PIECES = (
@@ -59,10 +61,12 @@ class Remembered(dict):
         self._codec, self._before = weakref.ref(codec), before
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
         codec = self._codec()
-        ids = self[text] = b"".join(map(codec._encoded, codec._pieces.findall(self._before + text)))
+        ids = b"".join(map(codec._encoded, codec._pieces.findall(self._before + text)))
+        if len(text) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[text] = ids
         return ids
 
 
@@ -160,10 +164,12 @@ class BytePairCodec:
     def _encoded(self, piece: str) -> bytes:
         known = self._known.get(piece)
         if known is None:
-            if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
             ids = self.encode_piece(piece.encode("utf-8"))
-            known = self._known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            known = struct.pack(f"<{len(ids)}I", *ids)
+            if len(piece) <= REMEMBERED_LENGTH:
+                if len(self._known) >= REMEMBERED_PIECES:
+                    self._known.clear()
+                self._known[piece] = known
         return known
 
     def _encode_plain(self, text: str) -> bytes:

@@ -112,6 +112,15 @@ def test_tokens_equal_those_of_merging(vocabulary):
         assert codec.decode(ids) == text
 
 
+def test_long_pieces_are_not_remembered(vocabulary):
+    codec, r = bpe.BytePairCodec(vocabulary), random.Random(9)
+    for _ in range(50):
+        text = "".join(chr(0x4E00 + r.randrange(3000)) for _ in range(2000))
+        assert codec.decode(codec.encode(text)) == text
+    held = (*codec._plain, *codec._spaced, *codec._known)
+    assert sum(map(len, held)) <= len(held) * bpe.REMEMBERED_LENGTH < 1000
+
+
 def test_token_table(spark, vocabulary):
     rows = [(1, "some words"), (1, "some words"), (None, None), (3, "")]
     found = bpe.tokenize(documents(spark, rows), vocabulary).collect()
