@@ -66,9 +66,8 @@ class Node:
 
     __slots__ = ("tag", "step", "skipped", "path", "parts", "depth", "in_content")
 
-    def __init__(self, tag: str, step: str, skipped: bool, above: Node | None):
-        self.tag, self.step, self.skipped = tag, step, skipped
-        self.path = text_code(above.path, step) if above else 0
+    def __init__(self, tag: str, step: str, skipped: bool, above: Node | None, path: int = 0):
+        self.tag, self.step, self.skipped, self.path = tag, step, skipped, path
         self.depth = above.depth + 1 if above else 0
         self.in_content = tag in CONTENT or bool(above and above.in_content)
         self.parts: list[Node | str] = []
@@ -89,6 +88,7 @@ def parse(page: str) -> Node:
     """The element tree of a page, however broken; text is decoded later."""
     root = Node("", "", False, None)
     open_: list[Node] = [root]
+    paths: dict[tuple[int, str], int] = {}  # most elements have siblings of the same path
     at, size = 0, len(page)
     while at < size:
         found = _TAG.search(page, at)
@@ -121,7 +121,11 @@ def parse(page: str) -> Node:
         skipped = tag in SKIPPED or any(map(_never_content, names)) or (tag == "header" and not above.in_content)
         if tag in CONTENT or tag in ("html", "body"):
             skipped = False
-        node = Node(tag, re.sub(r"\d+", "#", ".".join((tag, *names))), skipped, above)
+        step = re.sub(r"\d+", "#", ".".join((tag, *names))) if names else tag
+        path = paths.get((above.path, step))
+        if path is None:
+            path = paths[above.path, step] = text_code(above.path, step)
+        node = Node(tag, step, skipped, above, path)
         above.parts.append(node)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
