@@ -79,6 +79,7 @@ def _generalised(addresses: DataFrame) -> DataFrame:
         # Whether a segment varies is decided below its own branch, after the segments before it were generalised.
         tree = tree.withColumn("value", F.get("segments", F.lit(depth)))
         usual = tree.where("value IS NOT NULL").groupBy("host", "template", "value").count().where(F.col("count") >= LEAST_ADDRESSES)
+        usual = staged(usual, "usual-segments")  # as a written table, it is broadcast or met by rows that Spark can split
         step = F.when(F.col("value").isNull(), "").when(F.col("count").isNull(), "/*").otherwise(F.concat(F.lit("/"), "value"))
         above = F.when(F.col("value").isNull(), F.col("above")).otherwise(F.col("template"))
         tree = tree.join(usual, ["host", "template", "value"], "left").select(
@@ -106,7 +107,7 @@ def learn_templates(addresses: DataFrame) -> DataFrame:
     branch = F.when(alike, "").otherwise(F.col("template"))
     templates = staged(templates.join(nodes, ["host", "above"]).select("host", "above", "template", branch.alias("branch"), "blocked", "labelled"), "url-templates")
     merged = templates.groupBy("host", "above", "branch").agg(_smoothed(F.sum("blocked"), F.sum("labelled")).alias("purity"))
-    judged = templates.join(merged, ["host", "above", "branch"]).select("host", "above", "template", "purity")
+    judged = staged(templates.join(merged, ["host", "above", "branch"]).select("host", "above", "template", "purity"), "url-templates")
     return tree.join(judged, ["host", "above", "template"]).select("host", "path", "template", "purity")
 
 
