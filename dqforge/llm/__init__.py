@@ -1,7 +1,7 @@
 """Operators for preparing text corpora: archiving, deduplication, filtering, extraction and tokenization.
 
 Functions that run in Python workers are shipped by value, so executors need
-only numpy, pandas, pyarrow, regex and pyahocorasick, not this package.
+only numpy, pandas, pyarrow, regex, pyahocorasick and xxhash, not this package.
 """
 
 import sys
