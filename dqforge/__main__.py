@@ -1,7 +1,7 @@
 """Run one job over a folder of tables: ``python -m dqforge JOB FOLDER [--show N | --output PATH]``.
 
 ``JOB`` is the name of a job function in ``dqforge.plans`` or
-``dqforge.streaming.quality`` (for example ``profile_tables`` or
+``dqforge.streaming`` (for example ``profile_tables`` or
 ``check_orphans``); ``--list`` prints them all. ``--namespace NAME`` instead
 injects the standard defects into the tables stored there. The result is shown, or
 written as Parquet to ``--output``. On a cluster, submit this module with the
@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dqforge.plans import cleansing, generation, history, injection, profiling, relations, storage, validation
-from dqforge.streaming import quality
+from dqforge.plans import cleansing, generation, history, injection, order_states, profiling, relations, segments, storage, validation
+from dqforge.streaming import quality, settlement
 
-MODULES = (cleansing, injection, validation, profiling, relations, history, generation, storage, quality)
+MODULES = (cleansing, injection, validation, profiling, relations, segments, order_states, history, generation, storage, quality, settlement)
 
 
 def jobs() -> dict[str, object]:
