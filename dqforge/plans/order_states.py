@@ -1,10 +1,11 @@
-"""What was known of orders when money was settled for them, and how many a customer had open at once."""
+"""Orders along time: their state when money was settled, how many a customer had open at once, and whether numbers rise with dates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqforge.operators.inversions import larger_values_before
 from dqforge.operators.timeline import most_open_at_once, with_state_as_of
 from dqforge.plans.common import table
 
@@ -34,6 +35,17 @@ def open_orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return most_open_at_once(orders, "customer_id", "order_date", "shipped_date")
 
 
+def order_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each order, how many lower-numbered orders are dated later, to check that order numbers rise with time.
+
+    An order without a date has no number of conflicts, and is none for others.
+    """
+    since_1970 = (F.col("o_orderdate") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second")
+    date = (since_1970.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    orders = table(spark, folder, "orders").select("o_orderkey", date.alias("date"))
+    return larger_values_before(orders, "o_orderkey", "date").withColumnRenamed("found", "conflicts")
+
+
 STATE_AT_SETTLEMENT_SQL = """
 WITH own AS (SELECT DISTINCT settlement_id, order_id, settled_at FROM settlements)
 SELECT settlement_id, own.order_id, settled_at, max(load_ts) AS known_since, arg_max_null(status, load_ts) AS status
@@ -54,3 +66,12 @@ WITH latest AS (
 SELECT customer_id, max(n) AS most_open, arg_min(order_date, (-n, order_date)) AS first_reached_at
 FROM counted GROUP BY customer_id
 """
+
+ORDER_DATE_CONFLICTS_SQL = """
+SELECT o_orderkey, CASE WHEN o_orderdate IS NOT NULL THEN coalesce(n, 0) END AS conflicts
+FROM orders LEFT JOIN (
+    SELECT a.o_orderkey AS later_key, count(*) AS n
+    FROM orders a JOIN orders b ON b.o_orderkey < a.o_orderkey AND b.o_orderdate > a.o_orderdate
+    GROUP BY a.o_orderkey
+) ON later_key = o_orderkey
+"""
