@@ -58,6 +58,8 @@ class Rule:
     column_name: str
     rule_name: str
     rule_sql: str
+    # For a reference, the table and column that hold its values, as table.column.
+    refers_to: str | None = None
 
 
 def quoted(name: str) -> str:
@@ -192,15 +194,18 @@ def author_rules(tables: Mapping[str, DataFrame], support: float = DEFAULT_SUPPO
     return measured.withColumn("failing_share", share).withColumn("proposed", F.col("failing_share") <= F.lit(1 - support + 1e-12))
 
 
-def caught_rows(frame: DataFrame, marked: Column, rules: Sequence[Rule]) -> DataFrame:
+def caught_rows(frame: DataFrame, marked: Column, rules: Sequence[Rule], tables: Mapping[str, DataFrame] = {}) -> DataFrame:
     """One row ``(marked_rows, caught_rows)``: marked rows of a table, and those of them that fail any of its rules.
 
     Marked rows are counted by the values of the unique columns before these
     are looked up among the table's repeated values, so a hot value is one row.
+    Values of references are looked up likewise, in the one of ``tables`` that they refer to.
     """
     unique = [r.column_name for r in rules if r.rule_name == "unique"]
-    fails = [~F.coalesce(F.expr(r.rule_sql), F.lit(True)) for r in rules if r.rule_name != "unique"]
+    references = [r for r in rules if r.refers_to]
+    fails = [~F.coalesce(F.expr(r.rule_sql), F.lit(True)) for r in rules if r.rule_name != "unique" and not r.refers_to]
     values = [F.col(quoted(c)).alias(f"__value{i}") for i, c in enumerate(unique)]
+    values += [F.col(quoted(r.column_name)).alias(f"__reference{i}") for i, r in enumerate(references)]
     found = frame.where(marked).select(*values, reduce(or_, fails, F.lit(False)).alias("__caught"))
     found = found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("__rows"))
     caught = F.col("__caught")
@@ -208,6 +213,11 @@ def caught_rows(frame: DataFrame, marked: Column, rules: Sequence[Rule]) -> Data
         again = frame.groupBy(F.col(quoted(column)).alias(f"__again{i}")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n")
         found = found.join(again, F.col(f"__value{i}") == F.col(f"__again{i}"), "left")
         caught = caught | F.col(f"__again{i}").isNotNull()
+    for i, rule in enumerate(references):
+        table, column = rule.refers_to.split(".", 1)
+        known = tables[table].select(F.col(quoted(column)).alias(f"__known{i}")).distinct()
+        found = found.join(known, F.col(f"__reference{i}") == F.col(f"__known{i}"), "left")
+        caught = caught | (F.col(f"__reference{i}").isNotNull() & F.col(f"__known{i}").isNull())
     zero = F.lit(0).cast("bigint")
     return found.agg(
         F.coalesce(F.sum("__rows"), zero).alias("marked_rows"), F.coalesce(F.sum(F.when(caught, F.col("__rows"))), zero).alias("caught_rows")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from dqforge.operators import profile as P
 from dqforge.plans.cleansing import cleanse
 from dqforge.plans.common import retail_tables, table, union_all
 from dqforge.plans.injection import DEFECT_SUITE_CTES
+from dqforge.plans.relations import reference_rules
 from dqforge.sources.schemas import RETAIL_TABLES
 from dqforge.sources.tables import scan_catalog_tables
 
@@ -77,8 +79,12 @@ def top_values_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def author_rules_from_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidate rules for every column of the retail tables, each with the rows it already fails."""
-    return R.author_rules(retail_tables(spark, folder))
+    """Candidate rules for every column of the retail tables, and for references between them, each with the rows it already fails."""
+    return candidate_rules(retail_tables(spark, folder))
+
+
+def candidate_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return R.author_rules(tables).unionByName(reference_rules(tables), allowMissingColumns=True)
 
 
 def score_authored_rules(spark: SparkSession, folder: str, namespace: str = "dq_scoring", seed: int = SEED) -> DataFrame:
@@ -90,15 +96,15 @@ def score_authored_rules(spark: SparkSession, folder: str, namespace: str = "dq_
     """
     cleanse(spark, retail_tables(spark, folder), namespace)
     clean = scan_catalog_tables(spark, namespace, RETAIL_TABLES)
-    proposed = R.author_rules(clean).where("proposed").select("table_name", "column_name", "rule_name", "rule_sql")
+    proposed = candidate_rules(clean).where("proposed").select("table_name", "column_name", "rule_name", "rule_sql", "refers_to")
     rules = [R.Rule(*r) for r in proposed.collect()]
     run = D.inject_defects(clean, seed=seed)
     parts = []
     for spec in run.specs:
         own = [r for r in rules if r.table_name == spec.table]
         hit = run.targets[spec.defect_id].hit(spec.key)
-        before = R.caught_rows(clean[spec.table], hit, own).select(F.col("caught_rows").alias("caught_before"))
-        after = R.caught_rows(run.tables[spec.table], hit, own)
+        before = R.caught_rows(clean[spec.table], hit, own, clean).select(F.col("caught_rows").alias("caught_before"))
+        after = R.caught_rows(run.tables[spec.table], hit, own, run.tables)
         names = [F.lit(v).alias(c) for c, v in (("defect_id", spec.defect_id), ("defect_type", spec.defect_type), ("table_name", spec.table))]
         parts.append(after.join(before).select(*names, F.col("marked_rows").alias("affected_rows"), "caught_rows", "caught_before"))
     return union_all(parts)

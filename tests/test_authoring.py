@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from dqforge.operators import authoring as R
 from dqforge.plans import profiling
 from dqforge.plans.common import retail_tables
+from dqforge.plans.relations import reference_rules
 
 
 def test_rules_are_measured_exactly(spark, odd):
@@ -70,9 +71,22 @@ def test_marked_rows_are_caught_by_any_rule(spark):
     assert tuple(R.caught_rows(frame, F.lit(True), []).first()) == (7, 0)
 
 
+def test_references_between_tables_are_proposed(spark):
+    people = spark.createDataFrame([(i,) for i in range(100, 200)] + [(None,)], "id long")
+    visits = spark.createDataFrame([(100 + i % 100, i) for i in range(997)] + [(5, 1), (5, 2), (None, 3)], "person long, number long")
+    tables = {"people": people, "visits": visits}
+    found = {(r.column_name, r.refers_to): r for r in reference_rules(tables).collect()}
+    rule = found["person", "people.id"]
+    assert (rule.checked_rows, rule.failing_rows, rule.proposed) == (1000, 2, True) and ("number", "people.id") not in found
+    own = [R.Rule(*[rule[c] for c in ("table_name", "column_name", "rule_name", "rule_sql", "refers_to")])]
+    assert tuple(R.caught_rows(visits, F.lit(True), own, tables).first()) == (1000, 2)
+    people.createOrReplaceTempView("people")
+    assert visits.where(f"NOT ({rule.rule_sql})").count() == 2
+    assert reference_rules({"people": people}).count() == 0
+
+
 def test_authored_rules_catch_injected_defects(spark, sf001):
     found = {r.defect_type: r for r in profiling.score_authored_rules(spark, sf001).collect()}
     assert len(found) == 8
-    # No rule is proposed for references between tables.
-    for kind in set(found) - {"orphan_customer_id"}:
+    for kind in found:
         assert found[kind].caught_rows == found[kind].affected_rows > found[kind].caught_before, found[kind]
