@@ -6,7 +6,9 @@ forest. Texts are compared with their neighbours in each trie as long as they
 share a prefix, and the prefix that counts is shortened until a pair of the
 wanted similarity shares one in some trie with the target recall. Neighbours
 whose signatures agree enough form clusters, and inside a cluster every pair is
-verified on the shingles themselves.
+verified on the shingles themselves. A cluster too large for one block is first
+split into texts that share rare shingles, so that common boilerplate alone
+doesn't cause comparisons.
 
 Two texts that are both similar enough to a third have at least 1 - 2 (1 - s)
 of their shingles in common, so the signatures of neighbours need to agree only
@@ -161,6 +163,51 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _in_blocks(clusters: DataFrame) -> DataFrame:
+    """The clusters' (key, root, size) with the number of blocks that each cluster takes."""
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    return clusters.join(clusters.groupBy("root").agg(blocks.alias("blocks")), "root").select("key", "root", "size", "blocks")
+
+
+def _sharing_rare_shingles(documents: DataFrame, clusters: DataFrame, similarity: float, key: str, text: str) -> DataFrame:
+    """Split clusters, given as (key, root, size), without parting any two similar texts.
+
+    Similar texts share so much that, with each one's shingles ordered by how
+    many texts of the cluster hold them, at least one of the rarest ones is
+    common to both: of ``size`` shingles, one of the first ``size`` less the
+    necessary overlap plus one. Texts are connected by these only. A text that
+    shares none of them is similar to no other and left out.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("key", "root", "size")]
+            for *row, value in zip(*columns, batch.column("text")):
+                codes = np.unique(shingle_codes(word_codes(value.as_py()))).view(np.int64)
+                for first in range(0, len(codes), 100_000):
+                    part = codes[first : first + 100_000]
+                    repeated = [pa.array(np.full(len(part), v, t)) for v, t in zip(row, (np.int64, np.int64, np.int32))]
+                    yield pa.RecordBatch.from_arrays([*repeated, pa.array(part)], names=["key", "root", "size", "shingle"])
+
+    rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    texts = rows.join(clusters, "key").select("key", "root", "size", "text")
+    shingles = staged(map_texts(texts, read, "key long, root long, size int, shingle long"), "cluster-shingles")
+    # Written before it is joined, so that adaptive execution can split a shingle that very many texts hold.
+    shared = staged(
+        shingles.groupBy("root", "shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("key").alias("first")).where("texts > 1"),
+        "shared-shingles",
+    )
+    ranked = shingles.join(shared, ["root", "shingle"]).groupBy("key", "size").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "shingle", "first"))).alias("ranked")
+    )
+    # Shingles that no other text holds are the rarest; they take up places but connect nothing.
+    alone = F.col("size") - F.size("ranked")
+    rarest = F.col("size") - F.ceil(F.col("size") * similarity - 1e-3).cast("int") + 1 - alone
+    others = F.array_distinct(F.transform(F.slice("ranked", 1, F.greatest(rarest, F.lit(0))), lambda s: s["first"]))
+    pairs = ranked.select("key", F.explode(others).alias("first")).where("key != first")
+    return connected_components(pairs).withColumnRenamed("node", "key").join(clusters.select("key", "size"), "key").select("key", "root", "size")
+
+
 def _verified(documents: DataFrame, clusters: DataFrame, similarity: float, key: str, text: str) -> DataFrame:
     """(node, root, links, blocks) from comparing all pairs inside each cluster on their shingles."""
 
@@ -193,12 +240,8 @@ def _verified(documents: DataFrame, clusters: DataFrame, similarity: float, key:
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
-    totals = clusters.groupBy("root").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
     members = staged(
-        clusters.join(totals, "root").select("key", "root", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block")),
-        "cluster-members",
+        clusters.select("key", "root", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block")), "cluster-members"
     )
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     texts = rows.join(members, "key").select("key", "root", "block", "blocks", "text")
@@ -232,7 +275,12 @@ def find_near_copies(
     least = max(0.0, 1 - 2 * (1 - similarity) - 0.1)
     clusters = connected_components(_agreeing(pairs, texts, least))
     clusters = clusters.join(texts.select(F.col("key").alias("node"), "size"), "node").select(F.col("node").alias("key"), "root", "size")
-    found = staged(_verified(documents, staged(clusters, "clusters"), similarity, key, text), "verified-links")
+    clusters = staged(_in_blocks(staged(clusters, "clusters")), "sized-clusters")
+    large = clusters.where("blocks > 1").drop("blocks")
+    if not large.isEmpty():
+        parts = _in_blocks(staged(_sharing_rare_shingles(documents, large, similarity, key, text), "cluster-parts"))
+        clusters = clusters.where("blocks = 1").unionByName(parts)
+    found = staged(_verified(documents, clusters, similarity, key, text), "verified-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"), F.max("blocks").alias("blocks"))
     split = found.where("blocks > 1").select("node", "root")
     if not split.isEmpty():

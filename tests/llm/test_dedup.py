@@ -71,3 +71,37 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
         assert found[i].n_links == sum(alike(own, other) for other in set(sets) - {own})
         for j in range(i):
             assert (found[i].class_id == found[j].class_id) == (roots.get(i, -i - 1) == roots.get(j, -j - 1))
+
+
+def test_common_boilerplate_causes_no_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 50)
+    r = random.Random(6)
+    notice = words(r, 140)  # held by all texts, whose own words are made up
+    texts = [" ".join(notice + words(r, 60)) for _ in range(400)]
+    texts += [texts[i] + " edited" for i in range(0, 60, 3)]
+    compared = []
+    verified = near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda d, clusters, *rest: compared.extend(clusters.collect()) or verified(d, clusters, *rest))
+    found = {row.doc_id: row for row in near_dedup.find_near_copies(documents(spark, enumerate(texts))).collect()}
+    assert len(compared) <= 40 and {row.blocks for row in compared} == {1}
+    for i in range(400):
+        copied = i < 60 and i % 3 == 0
+        assert found[i].n_links == copied
+        assert not copied or found[i].class_id == found[400 + i // 3].class_id
+    assert len({row.class_id for row in found.values()}) == 400
+
+
+def test_recall_among_texts_that_share_lines(spark):
+    r = random.Random(7)
+    lines = [" ".join(words(r, 12)) for _ in range(60)]
+    texts = []
+    for _ in range(1500):  # made-up pages: a third of each comes from one pool of lines
+        own = words(r, 100)
+        texts.append(" ".join(r.sample(lines, 4) + own))
+        own[r.randrange(100)] = own[r.randrange(100)] = "edited"
+        texts.append(" ".join(texts[-1].split()[:48] + own))
+    found = {row.doc_id: row.class_id for row in near_dedup.find_near_copies(documents(spark, enumerate(texts))).collect()}
+    sets = [set(shingle_codes(word_codes(t)).tolist()) for t in texts]
+    alike = [i for i in range(0, 3000, 2) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])]
+    assert len(alike) > 1000
+    assert sum(found[i] == found[i + 1] for i in alike) >= 0.998 * len(alike)
