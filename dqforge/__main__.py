@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dqforge.plans import cleansing, events, generation, history, injection, order_states, profiling, relations, segments, storage, validation
+from dqforge.plans import cleansing, events, formats, generation, history, injection, order_states, profiling, relations, segments, storage, validation
 from dqforge.streaming import quality, settlement
 
-MODULES = (cleansing, injection, validation, profiling, relations, segments, order_states, events, history, generation, storage, quality, settlement)
+MODULES = (cleansing, injection, validation, profiling, relations, segments, order_states, events, formats, history, generation, storage, quality, settlement)
 
 
 def jobs() -> dict[str, object]:

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqforge.functions.rules import ntz_literal
 from dqforge.operators import defects as D
 from dqforge.operators import generate as G
 from dqforge.operators import profile as P
@@ -135,10 +136,12 @@ def load_order_delivery(spark: SparkSession, delivery: DataFrame, namespace: str
 
 def load_orders_by_year(spark: SparkSession, orders: DataFrame, namespace: str) -> DataFrame:
     """Load order rows as one delivery per calendar year of load_ts; gives the current orders."""
-    years = [r[0] for r in orders.select(F.year("load_ts").alias("year")).distinct().orderBy("year").collect()]
+    years = [r[0] for r in orders.where("load_ts IS NOT NULL").select(F.year("load_ts").alias("year")).distinct().orderBy("year").collect()]
     current = orders.limit(0)
     for year in years:
-        current = load_order_delivery(spark, orders.where(F.year("load_ts") == year), namespace)
+        # Bounds of the column itself let the scan skip the files' parts of other years.
+        first, end = (ntz_literal(dt.datetime(y, 1, 1)) for y in (year, year + 1))
+        current = load_order_delivery(spark, orders.where((F.col("load_ts") >= first) & (F.col("load_ts") < end)), namespace)
     return current
 
 
