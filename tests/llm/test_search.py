@@ -122,6 +122,14 @@ def test_collocations_match_brute_force(spark, monkeypatch):
     assert phrases.find_collocations(table.limit(0)).count() == 0
 
 
+def test_few_frequent_phrases_take_few_bytes_on_the_driver(spark):
+    texts = spark.createDataFrame([("en", b"new york " * 200)], "lang string, text binary")
+    summaries = phrases._summaries(texts, 2, 3)
+    rows = phrases._surviving(summaries, 100, phrases.PART_FILTER_BITS).collect()
+    # new, york, new york, york new and the two of three words
+    assert sum(len(row[1]) for row in rows) == 6 * 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_search_matches_sql(spark, data_root, folder):
     assert compare(search.benchmark_sources(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", search.RANKED_DOCUMENTS_SQL) == []
