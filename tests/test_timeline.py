@@ -51,6 +51,20 @@ def test_dependencies_match_brute_force(spark, monkeypatch, rows_at_once):
     assert dependencies.column_dependencies(frame.limit(0)) == dependencies.column_dependencies(frame.limit(1)) == []
 
 
+def test_rare_combinations_are_ruled_out_before_all_rows_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "PICKED_ROWS", 20_000)
+    counted, level = [], dependencies._level
+    monkeypatch.setattr(dependencies, "_level", lambda codes, pairs: counted.extend(pairs) or level(codes, pairs))
+    r = random.Random(3)
+    # Three rows an order; in a sample of rows, hardly two of one order would meet.
+    rows = [(n // 3, r.randrange(50), n // 3 % 7, r.randrange(1000)) for n in range(60_000)]
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 2000)
+    names = ["order", "product", "day", "price"]
+    found = sorted(dependencies.column_dependencies(spark.createDataFrame(rows, "order long, product long, day long, price long").toDF(*names)))
+    assert found == dependencies_of(rows, names) == [("order", "day", 0, 60_000)]
+    assert ((0,), 2) in counted and not {((0,), 1), ((0,), 3), ((0,), None), ((0, 1), None)} & set(counted)
+
+
 def test_states_as_of_a_moment_match_brute_force(spark):
     r = random.Random(2)
     states = [(r.choice([None, 1, 1, 1, 2, 3]), t, r.choice("abc")) for t in moments(r, 150)] + [(1, None, "x")]
