@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 # Executors then need only numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows of one range, which a task holds in memory. The grid has the square of the number of ranges as cells.
-RANGE_ROWS = 2_000_000
+# Rows of one range, which a task holds in memory several times over. The grid has the square of the number of ranges as cells.
+RANGE_ROWS = 500_000
 
 
 def _larger_before(values: np.ndarray) -> np.ndarray:

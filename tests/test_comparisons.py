@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 import random
+import tracemalloc
 import uuid
 
+import numpy as np
 import pytest
 
 from dqforge.operators import inversions, reconcile
@@ -20,6 +22,15 @@ def namespace(spark, scratch):
     return name
 
 
+def test_a_range_takes_little_memory():
+    values = np.random.default_rng(1).permutation(inversions.RANGE_ROWS)
+    tracemalloc.start()
+    inversions._larger_before(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64_000_000
+
+
 @pytest.mark.parametrize("range_rows", [2_000_000, 40])
 def test_larger_values_before_match_brute_force(spark, monkeypatch, range_rows):
     monkeypatch.setattr(inversions, "RANGE_ROWS", range_rows)
