@@ -67,8 +67,9 @@ def _partials_sink(partials: str, build: Callable[[DataFrame], DataFrame], small
         if not small:
             build(batch).write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
             return
-        # A partial has one row per group (a day or a column), so one file per batch suffices.
-        own = build(batch).coalesce(1)
+        # A partial has one row per group (a day or a column), so one file per batch suffices. Not coalesce:
+        # that would have one task finish the aggregates of all partitions, with memory for each.
+        own = build(batch).repartition(1)
         own.write.mode("overwrite").parquet(f"{partials}/batch={batch_id:020d}")
         if batch_id and batch_id % MERGED_BATCHES == 0:
             merge_partials(batch.sparkSession, partials, own.schema, batch_id - 1)

@@ -21,6 +21,19 @@ def _land(spark, source, landing, parts):
     return pieces
 
 
+def test_no_single_task_finishes_all_groups_of_a_batch(spark, scratch):
+    count = lambda batch: batch.groupBy("id").count().select(F.spark_partition_id().alias("task"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join such small partitions
+    try:
+        Q._partials_sink(scratch, count)(spark.range(1000), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    written = os.path.join(scratch, f"batch={0:020d}")
+    assert spark.read.parquet(written).distinct().count() > 1
+    assert len([name for name in os.listdir(written) if name.endswith(".parquet")]) == 1
+
+
 def test_null_profile_over_batches_and_restart(spark, scratch, odd):
     landing = os.path.join(scratch, "landing")
     state = os.path.join(scratch, "state")
