@@ -10,9 +10,9 @@ Two plans do all the work, whatever the number of columns:
   grouped (one slot per distinct column type), so numbers compare as numbers,
   every NaN is one value and -0.0 joins 0.0; they are turned into text only
   after grouping. Partial aggregation before the shuffle collapses hot
-  values. Distinct counts and the top values both read this one table, and
-  the top values use a ranking window whose limit Spark applies before its
-  shuffle, so no column's values are ever gathered in one task.
+  values. Distinct counts and the top values both read this one table. For the
+  top values, every task first picks its own few most frequent values of each
+  column, and only these are sorted and ranked.
 
 A full profile derives nulls and bounds from the frequency table too, so it
 scans the table once.
@@ -22,8 +22,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +39,9 @@ from dqforge.functions.render import groupable, has_bounds, render
 from dqforge.functions.rules import ntz_literal
 from dqforge.sources import schemas
 
+# Executors need numpy and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NULL_LABEL = "<NULL>"
 TOP_K = 10
 
@@ -264,8 +272,27 @@ def top_values(frame: DataFrame, counts: DataFrame, columns: Sequence[str] | Non
     return _field_top_values(_columns(frame, columns), counts, k)
 
 
+def _most_frequent(k: int):
+    """Per task, the ``k`` most frequent values of each column, from Arrow batches; equal counts by text, null first."""
+
+    def run(batches):
+        kept = None
+        for batch in batches:
+            values = pa.Table.from_batches([batch] if kept is None else [kept, batch])
+            order = pc.sort_indices(values, [(_IDX, "ascending"), (_COUNT, "descending"), (_TEXT, "ascending")], null_placement="at_start").to_numpy()
+            column = values[_IDX].to_numpy()[order]
+            place = np.arange(len(column)) - np.searchsorted(column, column)
+            kept = pa.RecordBatch.from_arrays([c.combine_chunks() for c in values.take(order[place < k]).columns], schema=batch.schema)
+        if kept is not None:
+            yield kept
+
+    return run
+
+
 def _field_top_values(fields: Sequence[T.StructField], counts: DataFrame, k: int = TOP_K) -> DataFrame:
     texted = counts.select(_IDX, _COUNT, _value_text(fields).alias(_TEXT))
+    # Sorting all distinct values would take three quarters as much memory as counting them, on top of it.
+    texted = texted.mapInArrow(_most_frequent(k), texted.schema)
     rank = F.row_number().over(Window.partitionBy(_IDX).orderBy(F.col(_COUNT).desc(), F.col(_TEXT).asc_nulls_first()))
     ranked = texted.withColumn("__rank", rank).where(F.col("__rank") <= k)
     entry = F.struct(

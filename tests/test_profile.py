@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+from collections import Counter
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -137,6 +138,25 @@ def test_top_values_limit_each_column_before_its_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+def test_only_each_tasks_most_frequent_values_are_sorted(spark):
+    # Made-up words: most occur once, so that ties are settled by text; some are null or look like a null's label.
+    words = [f"w{i}" for i in range(3000)] + ["é", "z", "Z", "\U0001f600", P.NULL_LABEL] * 3 + [None] * 3 + ["most"] * 9
+    frame = spark.createDataFrame([(w, i % 2000) for i, w in enumerate(words)], "word string, n int").repartition(5)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "50")
+    try:
+        top = P.value_distribution(frame, k=12)
+        rows = {r.column_name: [(v["value"], v["count"]) for v in r.value_distribution] for r in top.collect()}
+    finally:
+        spark.conf.set(batch, before)
+    for column, values in (("word", words), ("n", [str(i % 2000) for i in range(len(words))])):
+        ranked = sorted(Counter(values).items(), key=lambda v: (-v[1], v[0] is not None, (v[0] or "").encode()))
+        assert rows[column] == [(P.NULL_LABEL if v is None else v, n) for v, n in ranked[:12]]
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("MapInArrow") < plan.index("Aggregate [__col", plan.index("WindowGroupLimit"))
+
+
 def test_summary_is_one_aggregate_without_shuffle_of_values(spark, sf001):
     frame = spark.read.parquet(f"{sf001}/order_items.parquet")
     plan = P.summary(frame)._jdf.queryExecution().executedPlan().toString()
